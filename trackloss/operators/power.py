@@ -73,8 +73,13 @@ def expected_conditions(reference: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def stuck_conditions(smoothed: DataFrame, position: DataFrame, weather: DataFrame) -> DataFrame:
-    """Plane irradiance at each stuck angle from smoothed GHI and the sun's position."""
-    ghi = smoothed.where(F.col("kind") == "ghi").select("plant_id", "ts", F.col("value").alias("ghi"))
+    """Plane irradiance at each stuck angle from smoothed GHI and the sun's position.
+
+    Only slots with positive smoothed GHI are listed: without light the plane irradiance and
+    the power are zero, so the omitted rows add nothing to any energy sum, and the table stays
+    proportional to daylight data rather than to the calendar grid."""
+    ghi = (smoothed.where((F.col("kind") == "ghi") & (F.col("value") > 0))
+           .select("plant_id", "ts", F.col("value").alias("ghi")))
     pos = position.select("plant_id", "ts", "cos_zenith", "zenith_deg", "sun_west", "extra_irradiance")
     base = ghi.join(pos, ["plant_id", "ts"], "left").join(weather_wide(weather), ["plant_id", "ts"], "left")
     with_angle = base.select("*", angle_column())

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloss.operators import classification, power, screening, timeseries
+from trackloss.operators import (classification, losses, modelling, power, quality, reports, screening,
+                                 timeseries)
 from trackloss.plans.fleet import Fleet
 from trackloss.sources import catalog, telemetry
 from trackloss.sources.tables import Inputs
@@ -179,3 +180,193 @@ def eligible_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loss_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Fleet.shared(spark, tables_dir).loss_table
+
+
+def predict_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return losses.predict_loss(i.loss_archive, i.loss_terms).select(
+        "plant_id", "day", "csi", "angle", "loss_pct", "predicted")
+
+
+def outage_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outage losses over the stored loss table (the archive) and the configured equations."""
+    i = Inputs(spark, tables_dir)
+    return losses.outage_loss(catalog.outage_profile(i.outage_profiles), i.loss_archive, i.loss_terms)
+
+
+# -- reports --------------------------------------------------------------------------------
+def loss_by_csi_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.loss_by_csi_bin(Inputs(spark, tables_dir).loss_archive)
+
+
+def loss_by_csi_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.loss_by_csi_quantile(Inputs(spark, tables_dir).loss_archive)
+
+
+def sample_day_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sample_day_profiles(Inputs(spark, tables_dir).loss_archive)
+
+
+def loss_at_csi_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.loss_at_csi_levels(Inputs(spark, tables_dir).loss_archive)
+
+
+def daily_outage_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_outage_loss(outage_loss(spark, tables_dir))
+
+
+def outage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.outage_summary(daily_outage_loss(spark, tables_dir))
+
+
+def approx_loss_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_loss_quantiles(Inputs(spark, tables_dir).loss_archive)
+
+
+def sensor_availability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sensor_availability_summary(Fleet.shared(spark, tables_dir).status)
+
+
+def irradiance_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Fleet.shared(spark, tables_dir)
+    return reports.irradiance_overlay(f.smoothed, f.reference, f.clearsky, timeseries.data_extent(f.telemetry))
+
+
+def status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Fleet.shared(spark, tables_dir)
+    return reports.status_timeline(f.intervals, timeseries.data_extent(f.telemetry))
+
+
+# -- modelling ------------------------------------------------------------------------------
+def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    archive = Inputs(spark, tables_dir).loss_archive
+    return modelling.seasonal_split(modelling.iqr_filter(archive)).checkpoint(eager=True)
+
+
+def iqr_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.iqr_filter(Inputs(spark, tables_dir).loss_archive)
+
+
+def seasonal_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _split(spark, tables_dir)
+
+
+def linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.linear_fit(_split(spark, tables_dir))
+
+
+def polynomial_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.polynomial_fit(_split(spark, tables_dir)).drop("degree")
+
+
+def degree_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.degree_selection(_split(spark, tables_dir))
+
+
+def _fitted(spark: SparkSession, tables_dir: str):
+    split = _split(spark, tables_dir)
+    lin = modelling.linear_fit(split).checkpoint(eager=True)
+    poly = modelling.polynomial_fit(split).checkpoint(eager=True)
+    return split, lin, poly
+
+
+def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    split, lin, poly = _fitted(spark, tables_dir)
+    return modelling.regression_metrics(split, {"linear": modelling.linear_terms(lin),
+                                                "polynomial": poly.drop("degree")})
+
+
+def model_equation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, lin, poly = _fitted(spark, tables_dir)
+    return modelling.model_equation(lin, poly)
+
+
+def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    split, lin, poly = _fitted(spark, tables_dir)
+    metrics = modelling.regression_metrics(split, {"linear": modelling.linear_terms(lin),
+                                                   "polynomial": poly.drop("degree")})
+    degrees = poly.select("plant_id", "degree").distinct()
+    return modelling.model_leaderboard(metrics, degrees)
+
+
+def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The searched model per plant, saved as a term table below the working folder."""
+    from trackloss.session import new_run_dir
+    chosen = modelling.model_selection(_split(spark, tables_dir)).checkpoint(eager=True)
+    path = new_run_dir(spark, "model_selection")
+    chosen.write.mode("overwrite").partitionBy("plant_id").parquet(path + "/models")
+    return chosen
+
+
+def compare_loss_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaderboard of linear, polynomial and searched models per plant with the printed
+    polynomial equation."""
+    split, lin, poly = _fitted(spark, tables_dir)
+    metrics = modelling.regression_metrics(split, {"linear": modelling.linear_terms(lin),
+                                                   "polynomial": poly.drop("degree")})
+    searched = modelling.model_selection(split).checkpoint(eager=True)
+    s_terms = searched.select("plant_id", "csi_power", "angle_power", "coef")
+    s_metrics = modelling.regression_metrics(split, {"searched": s_terms})
+    s_rows = (s_metrics.join(searched.select("plant_id", "model", "degree").distinct()
+                             .withColumnRenamed("model", "family"), "plant_id")
+              .select("plant_id", F.col("family").alias("model"), "degree", "r2", "rmse"))
+    board = modelling.model_leaderboard(metrics, poly.select("plant_id", "degree").distinct(), s_rows)
+    eq = modelling.model_equation(None, poly.drop("degree")).select("plant_id", "equation")
+    return board.join(eq, "plant_id", "left")
+
+
+def equation_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return modelling.equation_accuracy(losses.predict_loss(i.loss_archive, i.loss_terms))
+
+
+def apply_fitted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outage losses with the freshly fitted polynomial in place of the configured equation."""
+    i = Inputs(spark, tables_dir)
+    _, _, poly = _fitted(spark, tables_dir)
+    terms = poly.drop("degree")
+    fitted_plants = terms.select("plant_id").distinct()
+    profiles = catalog.outage_profile(i.outage_profiles).join(fitted_plants, "plant_id", "left_semi")
+    return losses.outage_loss(profiles, i.loss_archive, terms)
+
+
+# -- quality and freshness ------------------------------------------------------------------
+def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reading_quality_report(Inputs(spark, tables_dir).irradiance_raw)
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return quality.late_arrival_report(i.irradiance_raw, i.weather_raw)
+
+
+def latest_reading_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.latest_reading_upsert(Inputs(spark, tables_dir).irradiance_raw)
+
+
+def incremental_loss_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return quality.incremental_loss_refresh(i.irradiance_raw, i.weather_raw)
+
+
+# -- stored builds --------------------------------------------------------------------------
+def scenario_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stuck-power scenarios still to compute when nothing is stored yet."""
+    from trackloss.sources import warehouse
+    return warehouse.missing_scenarios(Fleet.shared(spark, tables_dir).grid, None, power.ANGLES)
+
+
+def build_loss_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trackloss.plans import builds
+    from trackloss.session import new_run_dir
+    return builds.build_loss_warehouse(spark, tables_dir, new_run_dir(spark, "warehouse"))
+
+
+def warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_loss_warehouse(spark, tables_dir)
+
+
+def build_telemetry_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trackloss.plans import builds
+    from trackloss.session import new_run_dir
+    return builds.build_telemetry_tables(spark, tables_dir, new_run_dir(spark, "telemetry"))
