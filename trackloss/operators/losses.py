@@ -78,3 +78,28 @@ def outage_loss(profiles: DataFrame, losses: DataFrame, terms: DataFrame) -> Dat
     return (p.select("profile_id", "plant_id", "day", "csi", "mean_angle", "unavailable_pct",
                      out.alias("outage_loss_pct"))
             .orderBy("plant_id", "day", "mean_angle", "profile_id"))
+
+
+# Reference SQL (DuckDB) over the stored loss table (the archive) and the term table.
+PREDICT_LOSS_SQL = """
+SELECT a.plant_id, a.day, a.csi, a.angle, a.loss_pct,
+  CASE WHEN a.csi IS NULL OR a.angle IS NULL THEN NULL
+       ELSE sum(t.coef * pow(a.csi, t.csi_power) * pow(CAST(a.angle AS DOUBLE), t.angle_power)) END AS predicted
+FROM (SELECT *, row_number() OVER () AS rid FROM loss_archive) a
+JOIN loss_terms t USING (plant_id)
+GROUP BY a.rid, a.plant_id, a.day, a.csi, a.angle, a.loss_pct
+"""
+
+OUTAGE_LOSS_SQL = """
+WITH dc AS (SELECT DISTINCT plant_id, day, csi FROM loss_archive),
+f AS (SELECT o.profile_id, o.plant_id, o.day, dc.csi, o.mean_angle, o.unavailable_pct
+      FROM outage_profiles o JOIN dc USING (plant_id, day)),
+p AS (SELECT f.profile_id, f.csi,
+        CASE WHEN f.csi IS NULL OR f.mean_angle IS NULL OR count(t.coef) = 0 THEN NULL
+             ELSE sum(t.coef * pow(f.csi, t.csi_power) * pow(f.mean_angle, t.angle_power)) END AS model
+      FROM f LEFT JOIN loss_terms t USING (plant_id) GROUP BY f.profile_id, f.csi, f.mean_angle)
+SELECT f.profile_id, f.plant_id, f.day, f.csi, f.mean_angle, f.unavailable_pct,
+       p.model * f.unavailable_pct / 100 AS outage_loss_pct
+FROM f JOIN p ON f.profile_id = p.profile_id AND f.csi IS NOT DISTINCT FROM p.csi
+ORDER BY f.plant_id, f.day, f.mean_angle
+"""

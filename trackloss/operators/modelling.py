@@ -352,3 +352,38 @@ def model_selection(split_rows: DataFrame, grid: list[tuple[str, int, float]] |
     full = _fit_all(_moments(train, ["plant_id"], MAX_DEGREE), grid, with_folds=False).where(F.col("fold") == -1)
     return (full.join(chosen, ["plant_id", "model", "degree", "ridge"])
             .select("plant_id", "model", "degree", "ridge", "mean_cv_r2", "csi_power", "angle_power", "coef"))
+
+
+# Reference SQL (DuckDB) over the stored loss table; compared with the Spark jobs in the tests.
+_R2 = "(round_even(({x}) * 100, 0) / 100 + 0.0)"
+
+
+def _iqr_round_sql(source: str, col: str) -> str:
+    return f"""
+SELECT s.* FROM ({source}) s JOIN (
+  SELECT plant_id,
+    {_R2.format(x=f"quantile_cont({col}, 0.25) - 2 * (quantile_cont({col}, 0.75) - quantile_cont({col}, 0.25))")} AS lo,
+    {_R2.format(x=f"quantile_cont({col}, 0.75) + 2 * (quantile_cont({col}, 0.75) - quantile_cont({col}, 0.25))")} AS hi
+  FROM ({source}) WHERE {col} IS NOT NULL GROUP BY plant_id) f USING (plant_id)
+WHERE s.{col} >= f.lo AND s.{col} <= f.hi"""
+
+
+IQR_FILTER_SQL = _iqr_round_sql(_iqr_round_sql(_iqr_round_sql(
+    "SELECT plant_id, day, csi, angle, loss_pct FROM loss_archive", "csi"), "angle"), "loss_pct")
+
+SEASONAL_SPLIT_SQL = f"""
+SELECT plant_id, day, csi, angle, loss_pct,
+       CASE WHEN month(day) IN (2, 4, 7, 10) THEN 'test' ELSE 'train' END AS split
+FROM ({IQR_FILTER_SQL})
+"""
+
+EQUATION_ACCURACY_SQL = """
+WITH a AS (SELECT *, row_number() OVER () AS rid FROM loss_archive),
+p AS (SELECT a.rid, a.plant_id, a.loss_pct,
+        CASE WHEN a.csi IS NULL OR a.angle IS NULL THEN NULL
+             ELSE sum(t.coef * pow(a.csi, t.csi_power) * pow(CAST(a.angle AS DOUBLE), t.angle_power)) END AS predicted
+      FROM a JOIN loss_terms t USING (plant_id) GROUP BY a.rid, a.plant_id, a.loss_pct, a.csi, a.angle)
+SELECT plant_id, count(*) AS n_rows,
+       100 - (round_even(avg(round_even(abs(loss_pct - predicted) * 100, 0) / 100 + 0.0) * 100, 0) / 100 + 0.0) AS accuracy
+FROM p WHERE loss_pct IS NOT NULL AND predicted IS NOT NULL GROUP BY plant_id
+"""

@@ -96,3 +96,61 @@ def incremental_loss_refresh(irradiance_raw: DataFrame, weather_raw: DataFrame,
     reason = (F.when((F.col("t") == 1) & (F.col("w") == 1), F.lit("both"))
               .when(F.col("t") == 1, F.lit("telemetry")).otherwise(F.lit("weather")))
     return agg.select("plant_id", "day", reason.alias("reason"))
+
+
+# Reference SQL (DuckDB) for the quality reports; compared with the Spark jobs in the tests.
+_NUMERIC = (r"(regexp_full_match(trim(reading), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+            r" AND coalesce(isfinite(TRY_CAST(trim(reading) AS DOUBLE)), false))")
+_VALUE = f"CASE WHEN {_NUMERIC} THEN TRY_CAST(trim(reading) AS DOUBLE) END"
+_ON_GRID = "(minute(ts) % 10 = 0 AND date_trunc('minute', ts) = ts)"
+
+READING_QUALITY_REPORT_SQL = f"""
+SELECT plant_id, kind, col_pos, CAST(ts AS DATE) AS day,
+  count(*) AS n_rows,
+  count(*) FILTER (WHERE reading IS NULL) AS n_null,
+  count(*) FILTER (WHERE reading IS NOT NULL AND NOT {_NUMERIC}) AS n_junk,
+  count(*) FILTER (WHERE NOT {_ON_GRID}) AS n_off_grid,
+  count(*) FILTER (WHERE {_ON_GRID}) - count(DISTINCT ts) FILTER (WHERE {_ON_GRID}) AS n_repeated,
+  144 - count(DISTINCT ts) FILTER (WHERE {_ON_GRID}) AS n_missing_slots,
+  count(*) FILTER (WHERE loaded_at > CAST(ts AS DATE) + INTERVAL 48 HOUR) AS n_late
+FROM irradiance_raw GROUP BY ALL
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT source, plant_id, kind, day, count(*) AS n_rows,
+  count(*) FILTER (WHERE loaded_at > day + INTERVAL 72 HOUR) AS n_after_close,
+  max(epoch_us(loaded_at) - epoch_us(ts)) / 3.6e9 AS max_delay_hours
+FROM (SELECT 'irradiance' AS source, plant_id, kind, ts, loaded_at, CAST(ts AS DATE) AS day FROM irradiance_raw
+      UNION ALL
+      SELECT 'weather', plant_id, kind, ts, loaded_at, CAST(ts AS DATE) FROM weather_raw)
+GROUP BY ALL
+"""
+
+LATEST_READING_UPSERT_SQL = f"""
+WITH v AS (SELECT plant_id, kind, col_pos, ts, loaded_at, {_VALUE} AS value FROM irradiance_raw WHERE {_ON_GRID}),
+keys AS (SELECT DISTINCT plant_id, kind, col_pos, ts FROM v WHERE loaded_at > TIMESTAMP '2024-07-01 00:00:00'),
+new AS (SELECT plant_id, kind, col_pos, ts, value FROM v
+        QUALIFY row_number() OVER (PARTITION BY plant_id, kind, col_pos, ts ORDER BY loaded_at DESC, value DESC NULLS LAST) = 1),
+old AS (SELECT plant_id, kind, col_pos, ts, value FROM v WHERE loaded_at <= TIMESTAMP '2024-07-01 00:00:00'
+        QUALIFY row_number() OVER (PARTITION BY plant_id, kind, col_pos, ts ORDER BY loaded_at DESC, value DESC NULLS LAST) = 1)
+SELECT k.plant_id, k.kind, k.col_pos, k.ts, old.value AS old_value, new.value AS new_value,
+  CASE WHEN old.ts IS NULL THEN 'insert' WHEN old.value IS DISTINCT FROM new.value THEN 'update' ELSE 'unchanged' END AS action
+FROM keys k JOIN new USING (plant_id, kind, col_pos, ts) LEFT JOIN old USING (plant_id, kind, col_pos, ts)
+"""
+
+INCREMENTAL_LOSS_REFRESH_SQL = f"""
+WITH tel AS (SELECT plant_id, ts FROM ({LATEST_READING_UPSERT_SQL}) WHERE action <> 'unchanged'),
+wv AS (SELECT plant_id, kind, ts, loaded_at, {_VALUE} AS value FROM weather_raw WHERE {_ON_GRID}),
+wkeys AS (SELECT DISTINCT plant_id, kind, ts FROM wv WHERE loaded_at > TIMESTAMP '2024-07-01 00:00:00'),
+wnew AS (SELECT plant_id, kind, ts, value FROM wv
+         QUALIFY row_number() OVER (PARTITION BY plant_id, kind, ts ORDER BY loaded_at DESC, value DESC NULLS LAST) = 1),
+wold AS (SELECT plant_id, kind, ts, value FROM wv WHERE loaded_at <= TIMESTAMP '2024-07-01 00:00:00'
+         QUALIFY row_number() OVER (PARTITION BY plant_id, kind, ts ORDER BY loaded_at DESC, value DESC NULLS LAST) = 1),
+wea AS (SELECT k.plant_id, k.ts FROM wkeys k JOIN wnew USING (plant_id, kind, ts) LEFT JOIN wold USING (plant_id, kind, ts)
+        WHERE wold.ts IS NULL OR wold.value IS DISTINCT FROM wnew.value),
+d AS (SELECT plant_id, CAST(ts AS DATE) AS d, 1 AS t, 0 AS w FROM tel
+      UNION ALL SELECT plant_id, CAST(ts AS DATE), 0, 1 FROM wea),
+s AS (SELECT plant_id, CAST(d + o * INTERVAL 1 DAY AS DATE) AS day, t, w FROM d, (VALUES (-1), (0), (1)) AS x(o))
+SELECT plant_id, day, CASE WHEN max(t) = 1 AND max(w) = 1 THEN 'both' WHEN max(t) = 1 THEN 'telemetry' ELSE 'weather' END AS reason
+FROM s GROUP BY plant_id, day
+"""

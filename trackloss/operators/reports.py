@@ -153,3 +153,56 @@ def status_timeline(intervals: DataFrame, extent: DataFrame, date_from=None, dat
                     F.date_format("end_ts", fmt), F.lit(" <br>"), F.col("status"))
     return (j.select("plant_id", "sensor", "status", "start_ts", "end_ts", desc.alias("description"))
             .orderBy("plant_id", "sensor", "start_ts"))
+
+
+# Reference SQL (DuckDB) over the stored loss table; compared with the Spark jobs in the tests.
+_R2 = "(round_even(({x}) * 100, 0) / 100 + 0.0)"
+
+LOSS_BY_CSI_BIN_SQL = f"""
+WITH r AS (SELECT plant_id, angle, loss_pct,
+             least(floor(CAST(csi AS DECIMAL(20, 10)) * 10), 9)::INT AS b
+           FROM loss_archive WHERE angle IN (-60, 0, 60) AND csi BETWEEN 0 AND 1),
+frame AS (SELECT plant_id, a AS angle, b FROM (SELECT DISTINCT plant_id FROM loss_archive),
+          (VALUES (-60), (0), (60)) x(a), range(10) y(b)),
+s AS (SELECT plant_id, angle, b, count(*) AS n, min(loss_pct) AS mn, avg(loss_pct) AS av, max(loss_pct) AS mx
+      FROM r GROUP BY ALL)
+SELECT frame.plant_id, frame.angle,
+  '[' || printf('%.2f', frame.b / 10) || ', ' || printf('%.2f', (frame.b + 1) / 10)
+      || CASE WHEN frame.b = 9 THEN ']' ELSE ')' END AS bin,
+  coalesce(s.n, 0) AS n_rows, s.mn AS min_loss, {_R2.format(x='s.av')} AS mean_loss, s.mx AS max_loss
+FROM frame LEFT JOIN s USING (plant_id, angle, b)
+"""
+
+LOSS_BY_CSI_QUANTILE_SQL = f"""
+WITH r AS (SELECT plant_id, angle, csi, loss_pct,
+             row_number() OVER (PARTITION BY plant_id, angle ORDER BY csi NULLS LAST, day, loss_pct) AS rn,
+             ceil(count(*) OVER (PARTITION BY plant_id, angle) * 0.1) AS size
+           FROM loss_archive WHERE angle IN (-60, 0, 60))
+SELECT plant_id, angle, CAST(floor((rn - 1) / size) + 1 AS INT) AS chunk,
+  '[' || printf('%.2f', min(csi)) || ', ' || printf('%.2f', max(csi)) || ']' AS bin,
+  count(*) AS n_rows, min(loss_pct) AS min_loss, {_R2.format(x='avg(loss_pct)')} AS mean_loss, max(loss_pct) AS max_loss
+FROM r GROUP BY plant_id, angle, chunk
+"""
+
+LOSS_AT_CSI_LEVELS_SQL = """
+SELECT plant_id, round_even(csi * 10, 0) / 10 AS level, day, strftime(day, '%d/%m/%Y') AS date_label,
+       angle, loss_pct, loss_pct > 0 AS is_loss
+FROM loss_archive WHERE round_even(csi * 10, 0) / 10 IN (0.3, 0.5, 0.7, 1.0)
+"""
+
+
+DAILY_OUTAGE_LOSS_SQL_TEMPLATE = """
+SELECT plant_id, day, min(csi) AS csi, coalesce(sum(unavailable_pct), 0.0) AS unavailable_pct,
+       coalesce(sum(outage_loss_pct), 0.0) AS outage_loss_pct, count(*) AS n_records
+FROM ({outage}) GROUP BY plant_id, day
+"""
+
+OUTAGE_SUMMARY_SQL_TEMPLATE = f"""
+WITH d AS ({{daily}})
+SELECT plant_id, CAST(month(day) AS INT) AS month, count(*) AS n_days,
+       {_R2.format(x='avg(outage_loss_pct)')} AS mean_loss, {_R2.format(x='avg(unavailable_pct)')} AS mean_unavailable
+FROM d GROUP BY plant_id, month(day)
+UNION ALL
+SELECT plant_id, NULL, count(*), {_R2.format(x='avg(outage_loss_pct)')}, {_R2.format(x='avg(unavailable_pct)')}
+FROM d GROUP BY plant_id
+"""

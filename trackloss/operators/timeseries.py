@@ -125,3 +125,19 @@ def data_extent(telemetry: DataFrame) -> DataFrame:
     return e.select("plant_id", "first_ts", "last_ts",
                     F.timestamp_add("DAY", F.lit(-7), F.col("last_ts")).alias("default_from"),
                     F.col("last_ts").alias("default_to"))
+
+
+# Reference SQL (DuckDB) on the cleaned telemetry (the telemetry ingest SQL as a view named
+# ``telemetry``); compared with the Spark jobs in the tests.
+TIME_GRID_SQL_TEMPLATE = """
+WITH span AS (SELECT plant_id, CAST(min(ts) AS DATE) AS d0, CAST(max(ts) AS DATE) AS d1
+              FROM ({telemetry}) WHERE kind = 'ghi' GROUP BY plant_id),
+days AS (SELECT plant_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT plant_id, day, CAST(day AS TIMESTAMP) + k * INTERVAL 10 MINUTE AS ts FROM days, range(144) r(k)
+"""
+
+DATA_EXTENT_SQL_TEMPLATE = """
+SELECT plant_id, min(ts) AS first_ts, max(ts) AS last_ts, max(ts) - INTERVAL 7 DAY AS default_from,
+       max(ts) AS default_to
+FROM ({telemetry}) WHERE kind = 'gti' GROUP BY plant_id
+"""

@@ -87,3 +87,46 @@ def require_inputs(validation: DataFrame, required: tuple[str, ...] = ("no_gti",
     if bad:
         detail = ", ".join(f"plant {r.plant_id}: {r.problem}" for r in bad)
         raise ValueError(f"inputs missing before the build: {detail}")
+
+
+# Reference SQL (DuckDB) for the catalogue jobs; compared with the Spark jobs in the tests.
+SUBUNIT_CATALOG_SQL = """
+WITH first AS (
+  SELECT * FROM gen_units WHERE unit_order = 0
+  QUALIFY row_number() OVER (PARTITION BY plant_id, unit_key ORDER BY unit_id) = 1)
+SELECT plant_id, unit_key, inverter,
+       CAST(coalesce(list_sum(n_strings_per_input), 0) AS BIGINT) AS n_strings
+FROM first
+WHERE contains(unit_key, 'SU') AND NOT coalesce(contains(inverter, '?????'), false)
+"""
+
+PLANT_CATALOG_SQL = f"""
+WITH su AS (SELECT plant_id, sum(n_strings) AS s FROM ({SUBUNIT_CATALOG_SQL}) GROUP BY plant_id),
+eq AS (SELECT DISTINCT plant_id FROM loss_terms)
+SELECT p.plant_id, latitude, longitude, altitude, tz,
+       CAST(coalesce(su.s, p.n_strings) AS BIGINT) AS strings_total, eq.plant_id IS NOT NULL AS has_equation
+FROM plant_sites p LEFT JOIN su USING (plant_id) LEFT JOIN eq USING (plant_id)
+"""
+
+OUTAGE_PROFILE_SQL = """
+SELECT profile_id, plant_id, day, mean_angle, unavailable_pct FROM outage_profiles
+"""
+
+CATALOG_VALIDATION_SQL = f"""
+WITH cat AS ({PLANT_CATALOG_SQL}),
+k AS (SELECT plant_id, bool_or(kind = 'gti') AS g, bool_or(kind = 'ghi') AS h FROM irradiance_raw GROUP BY plant_id),
+w AS (SELECT plant_id, bool_or(kind = 'wind_speed') AS ws, bool_or(kind = 'amb_temp') AS t FROM weather_raw GROUP BY plant_id),
+j AS (SELECT p.plant_id, p.latitude, p.longitude, p.tz, cat.strings_total, cat.has_equation, k.g, k.h, w.ws, w.t
+      FROM plant_sites p LEFT JOIN cat USING (plant_id) LEFT JOIN k USING (plant_id) LEFT JOIN w USING (plant_id))
+SELECT plant_id, 'no_gti' AS problem FROM j WHERE NOT coalesce(g, false)
+UNION ALL SELECT plant_id, 'no_ghi' FROM j WHERE NOT coalesce(h, false)
+UNION ALL SELECT plant_id, 'no_weather' FROM j WHERE NOT (coalesce(ws, false) AND coalesce(t, false))
+UNION ALL SELECT plant_id, 'no_equation' FROM j WHERE NOT has_equation
+UNION ALL SELECT plant_id, 'no_strings' FROM j WHERE strings_total IS NULL OR strings_total <= 0
+UNION ALL SELECT plant_id, 'bad_location' FROM j
+  WHERE latitude IS NULL OR longitude IS NULL OR latitude NOT BETWEEN -90 AND 90
+     OR longitude NOT BETWEEN -180 AND 180 OR tz IS NULL OR trim(tz) = ''
+UNION ALL SELECT DISTINCT plant_id, 'not_in_catalog' FROM
+  (SELECT plant_id FROM irradiance_raw UNION SELECT plant_id FROM weather_raw)
+  WHERE plant_id NOT IN (SELECT plant_id FROM plant_sites)
+"""

@@ -67,3 +67,56 @@ def quarantine_rows(irradiance_raw: DataFrame, weather_raw: DataFrame) -> DataFr
         F.lit("weather").alias("source"), "plant_id", "kind",
         F.col("tag").alias("channel"), "ts", "reading", "loaded_at", "reason")
     return irr.unionByName(wea)
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names) stating the same
+# results; the test suite compares the Spark jobs with it.
+_NUMERIC_SQL = (r"CASE WHEN regexp_full_match(trim(reading), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+                r" AND isfinite(TRY_CAST(trim(reading) AS DOUBLE)) THEN TRY_CAST(trim(reading) AS DOUBLE) END")
+_ON_GRID_SQL = "(minute(ts) % 10 = 0 AND date_trunc('minute', ts) = ts)"
+
+TELEMETRY_INGEST_SQL = f"""
+SELECT plant_id, kind, col_pos, ts, value FROM (
+  SELECT plant_id, kind, col_pos, ts, loaded_at, {_NUMERIC_SQL} AS value
+  FROM irradiance_raw WHERE {_ON_GRID_SQL})
+QUALIFY row_number() OVER (PARTITION BY plant_id, kind, col_pos, ts
+                           ORDER BY loaded_at DESC, value DESC NULLS LAST) = 1
+"""
+
+WEATHER_INGEST_SQL = f"""
+SELECT plant_id, kind, ts, regexp_extract(tag, '([^\\\\]*)$', 1) AS channel, value FROM (
+  SELECT plant_id, kind, ts, tag, loaded_at, {_NUMERIC_SQL} AS value
+  FROM weather_raw WHERE {_ON_GRID_SQL})
+QUALIFY row_number() OVER (PARTITION BY plant_id, kind, ts
+                           ORDER BY loaded_at DESC, value DESC NULLS LAST, tag DESC) = 1
+"""
+
+CHANNEL_NAMES_SQL = """
+WITH c AS (
+  SELECT plant_id, kind, col_pos, source_col FROM irradiance_raw
+  QUALIFY row_number() OVER (PARTITION BY plant_id, kind, col_pos ORDER BY loaded_at DESC, source_col ASC) = 1),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY plant_id, kind ORDER BY col_pos) AS rk FROM c)
+SELECT plant_id, kind, col_pos,
+  CASE WHEN kind = 'gti' THEN
+         CASE WHEN rk <= 26 THEN chr(64 + rk::INT)
+              WHEN rk <= 702 THEN chr(64 + ((rk - 1) // 26)::INT) || chr(65 + ((rk - 1) % 26)::INT)
+              ELSE chr(64 + ((rk - 703) // 676 + 1)::INT) || chr(65 + (((rk - 703) // 26) % 26)::INT)
+                   || chr(65 + ((rk - 1) % 26)::INT) END
+       WHEN kind = 'ghi' THEN 'GHI' WHEN kind = 'ca_power' THEN 'AC' ELSE upper(kind) END AS sensor,
+  source_col
+FROM r
+"""
+
+QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT 'irradiance' AS source, plant_id, kind, CAST(col_pos AS VARCHAR) AS channel, ts, reading, loaded_at,
+         CASE WHEN NOT {_ON_GRID_SQL} THEN 'off_grid'
+              WHEN reading IS NOT NULL AND ({_NUMERIC_SQL}) IS NULL THEN 'not_numeric' END AS reason
+  FROM irradiance_raw
+  UNION ALL
+  SELECT 'weather', plant_id, kind, tag, ts, reading, loaded_at,
+         CASE WHEN NOT {_ON_GRID_SQL} THEN 'off_grid'
+              WHEN reading IS NOT NULL AND ({_NUMERIC_SQL}) IS NULL THEN 'not_numeric' END
+  FROM weather_raw)
+WHERE reason IS NOT NULL
+"""
