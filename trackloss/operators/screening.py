@@ -80,3 +80,17 @@ def screen_result(flags: DataFrame, deficit: DataFrame, screen: str) -> DataFram
     if screen == "peer_deficit":
         return deficit
     return flags.select(*GROUP, F.col(screen).alias("rejected"))
+
+
+def sensor_fault_days(flags: DataFrame, deficit: DataFrame) -> DataFrame:
+    """Per plant, sensor and day: how many half-days each screen rejected, to rank failing
+    pyranometers (a half-day can fail several screens)."""
+    d = deficit.select(*GROUP, F.col("rejected").alias("deficit"))
+    j = flags.join(d, GROUP, "left")
+    return (j.groupBy("plant_id", "kind", "sensor", "day")
+            .agg(F.count(F.lit(1)).alias("n_half_days"),
+                 F.count_if("gap").alias("n_gap"), F.count_if("flat").alias("n_flat"),
+                 F.count_if("spread").alias("n_spread"),
+                 F.count_if(F.coalesce(F.col("deficit"), F.lit(False))).alias("n_peer_deficit"),
+                 F.count_if(F.col("gap") | F.col("flat") | F.col("spread")
+                            | F.coalesce(F.col("deficit"), F.lit(False))).alias("n_rejected")))

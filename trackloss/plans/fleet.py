@@ -38,11 +38,16 @@ class Fleet:
     _instances: dict[tuple, "Fleet"] = {}
 
     def __init__(self, spark: SparkSession, tables_dir: str, loss_source: str = "computed",
-                 reuse: str | None = "checkpoint"):
+                 reuse: str | None = "checkpoint", overrides: dict[str, DataFrame] | None = None,
+                 days: DataFrame | None = None):
+        """``days`` (plant_id, day) restricts the computation to those plant-days (and needs
+        their neighbours included for the smoothing); the grid keeps the calendar of the
+        whole input so that restricted and full runs agree on those days."""
         self.spark = spark
-        self.inputs = Inputs(spark, tables_dir)
+        self.inputs = Inputs(spark, tables_dir, overrides)
         self.loss_source = loss_source
         self.reuse = reuse
+        self.days = days
         if reuse == "checkpoint":
             work_dir(spark)
 
@@ -61,9 +66,15 @@ class Fleet:
         return df
 
     # -- cleaned inputs -------------------------------------------------------------------
+    def _on_days(self, raw: DataFrame) -> DataFrame:
+        if self.days is None:
+            return raw
+        return (raw.withColumn("day", F.to_date("ts"))
+                .join(self.days.select("plant_id", "day"), ["plant_id", "day"], "left_semi").drop("day"))
+
     @cached_property
     def telemetry(self) -> DataFrame:
-        return self._keep(telemetry.telemetry_ingest(self.inputs.irradiance_raw))
+        return self._keep(telemetry.telemetry_ingest(self._on_days(self.inputs.irradiance_raw)))
 
     @cached_property
     def channels(self) -> DataFrame:
@@ -71,7 +82,7 @@ class Fleet:
 
     @cached_property
     def weather(self) -> DataFrame:
-        return self._keep(telemetry.weather_ingest(self.inputs.weather_raw))
+        return self._keep(telemetry.weather_ingest(self._on_days(self.inputs.weather_raw)))
 
     @cached_property
     def subunits(self) -> DataFrame:
@@ -88,7 +99,10 @@ class Fleet:
     # -- time grid and sun ----------------------------------------------------------------
     @cached_property
     def grid(self) -> DataFrame:
-        return timeseries.time_grid(self.telemetry)
+        if self.days is None:
+            return timeseries.time_grid(self.telemetry)
+        full = timeseries.time_grid(telemetry.on_grid_rows(self.inputs.irradiance_raw))
+        return full.join(self.days.select("plant_id", "day"), ["plant_id", "day"], "left_semi")
 
     @cached_property
     def localized(self) -> DataFrame:

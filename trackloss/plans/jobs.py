@@ -370,3 +370,8 @@ def build_telemetry_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trackloss.plans import builds
     from trackloss.session import new_run_dir
     return builds.build_telemetry_tables(spark, tables_dir, new_run_dir(spark, "telemetry"))
+
+
+def sensor_fault_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Fleet.shared(spark, tables_dir)
+    return screening.sensor_fault_days(f.flags, f.deficit)

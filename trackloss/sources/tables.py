@@ -98,13 +98,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, required: bool =
 
 
 class Inputs:
-    """The raw input tables of one folder, read lazily with their declared schemas."""
+    """The raw input tables of one folder, read lazily with their declared schemas.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``overrides`` replaces named tables by given DataFrames (for example the rows loaded up to
+    a cut-off)."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in ("overrides", "spark", "tables_dir"):
+            raise AttributeError(name)
+        if name in self.overrides:
+            return self.overrides[name]
         if name in RAW_SCHEMAS:
             return read_table(self.spark, self.tables_dir, name, required=name != "outage_profiles")
         raise AttributeError(name)

@@ -30,6 +30,10 @@ def latest_readings(raw: DataFrame, key: list[str], extra: list[str] | None = No
     return winners.select(*key, *[F.col("w")[c].alias(c) for c in ["loaded_at", "value"] + extra])
 
 
+def on_grid_rows(raw: DataFrame) -> DataFrame:
+    return raw.where(on_ten_minute_grid(F.col("ts")))
+
+
 def telemetry_ingest(irradiance_raw: DataFrame) -> DataFrame:
     """One numeric value per (plant_id, kind, col_pos, ts) on the grid."""
     return latest_readings(irradiance_raw, TELEMETRY_KEY).select(*TELEMETRY_KEY, "value")

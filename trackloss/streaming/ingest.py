@@ -20,11 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloss.functions.numeric import is_number_text, on_ten_minute_grid, parse_reading
+from trackloss.functions.numeric import is_number_text, on_ten_minute_grid
+from trackloss.sources.clean_table import read_clean, upsert_clean, winners
 from trackloss.sources.tables import RAW_SCHEMAS
-from trackloss.sources.telemetry import TELEMETRY_KEY
 
-CLEAN_COLUMNS = TELEMETRY_KEY + ["loaded_at", "value"]
+__all__ = ["raw_telemetry_stream", "process_batch", "start_clean_ingest", "read_clean"]
 
 
 def raw_telemetry_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -33,13 +33,6 @@ def raw_telemetry_stream(spark: SparkSession, landing_dir: str, max_files_per_tr
             .parquet(landing_dir))
 
 
-def _batch_winners(batch: DataFrame) -> DataFrame:
-    w = (batch.where(on_ten_minute_grid(F.col("ts")))
-         .groupBy(*TELEMETRY_KEY)
-         .agg(F.max(F.struct(F.col("loaded_at"), parse_reading(F.col("reading")).alias("value"))).alias("w")))
-    return w.select(*TELEMETRY_KEY, F.col("w.loaded_at").alias("loaded_at"), F.col("w.value").alias("value"))
-
-
 def _quarantine(batch: DataFrame) -> DataFrame:
     reason = (F.when(~on_ten_minute_grid(F.col("ts")), F.lit("off_grid"))
               .when(F.col("reading").isNotNull() & ~is_number_text(F.col("reading")), F.lit("not_numeric")))
@@ -48,37 +41,10 @@ def _quarantine(batch: DataFrame) -> DataFrame:
                     F.col("col_pos").cast("string").alias("channel"), "ts", "reading", "loaded_at", "reason"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def upsert_clean(spark: SparkSession, winners: DataFrame, clean_dir: str) -> None:
-    """Merge per-key winners into the clean table, replacing only the touched partitions."""
-    winners = winners.withColumn("day", F.to_date("ts"))
-    if _path_exists(spark, clean_dir):
-        touched = winners.select("plant_id", "day").distinct()
-        current = (spark.read.parquet(clean_dir)
-                   .join(touched, ["plant_id", "day"], "left_semi")
-                   .select(*CLEAN_COLUMNS, "day"))
-        merged_input = current.unionByName(winners.select(*CLEAN_COLUMNS, "day"))
-    else:
-        merged_input = winners.select(*CLEAN_COLUMNS, "day")
-    merged = (merged_input.groupBy(*TELEMETRY_KEY, "day")
-              .agg(F.max(F.struct("loaded_at", "value")).alias("w"))
-              .select(*TELEMETRY_KEY, F.col("w.loaded_at").alias("loaded_at"), F.col("w.value").alias("value"), "day"))
-    # The merged rows are written to the checkpoint folder first: the table's own files can
-    # then be replaced without reading from them during the overwrite.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("plant_id", "day").parquet(clean_dir))
-
-
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_dir: str, quarantine_dir: str) -> None:
     batch = batch.checkpoint(eager=True)
     _quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch_id={batch_id}")
-    upsert_clean(spark, _batch_winners(batch), clean_dir)
+    upsert_clean(spark, winners(batch), clean_dir)
 
 
 def start_clean_ingest(spark: SparkSession, landing_dir: str, clean_dir: str, quarantine_dir: str,
@@ -92,5 +58,3 @@ def start_clean_ingest(spark: SparkSession, landing_dir: str, clean_dir: str, qu
     return writer.start()
 
 
-def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
-    return spark.read.parquet(clean_dir).select(*TELEMETRY_KEY, "value")
