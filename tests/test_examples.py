@@ -157,7 +157,7 @@ def test_clear_sky_index(spark):
     def csi(a, b):
         sm = spark.createDataFrame([(1, "ghi", "GHI", T(12), a), (1, "ghi", "GHI", T(12, 10), b)],
                                    "plant_id long, kind string, sensor string, ts timestamp_ntz, value double")
-        return losses.clear_sky_index(sm, cs, grid, status).first().csi
+        return losses.clear_sky_index(sm, cs, status).first().csi
     assert csi(400.0, 334.0) == 0.73
     assert csi(540.0, 540.0) == 1.0
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloss.operators.screening import GROUP, HALF
+from trackloss.operators.joins import shuffled, small
 
 SENSOR_HALF = HALF + ["sensor"]
 
@@ -29,7 +30,8 @@ def _with_ghi(screened: DataFrame) -> DataFrame:
     ghi = (screened.where(F.col("kind") == "ghi")
            .select(*HALF, "ts", F.col("value").alias("ghi")))
     gti = screened.where(F.col("kind") == "gti").join(ghi.select(*HALF).distinct(), HALF, "left_semi")
-    return gti.join(ghi, HALF + ["ts"], "left").select(*SENSOR_HALF, "ts", F.col("value").alias("x"), "ghi")
+    return (shuffled(gti).join(shuffled(ghi), HALF + ["ts"], "left")
+            .select(*SENSOR_HALF, "ts", F.col("value").alias("x"), "ghi"))
 
 
 def _near_flags(joined: DataFrame, near_share: float) -> DataFrame:
@@ -44,7 +46,7 @@ def peer_envelope(screened: DataFrame, near_share: float = 0.25) -> DataFrame:
     (or of all when every survivor is near GHI)."""
     joined = _with_ghi(screened)
     flags = _near_flags(joined, near_share)
-    rows = joined.join(flags, SENSOR_HALF)
+    rows = shuffled(joined).join(shuffled(flags), SENSOR_HALF)
     in_mid = F.col("all_near") | ~F.col("near")
     return (rows.groupBy(*HALF, "ts")
             .agg(F.max("x").alias("top"), F.avg(F.when(in_mid, F.col("x"))).alias("mid")))
@@ -55,7 +57,7 @@ def classify_by_shape(screened: DataFrame, near_share: float = 0.25, flat_share:
     to GHI; it is available when it tracks and is not flat against both GHI and mid."""
     joined = _with_ghi(screened)
     env = peer_envelope(screened, near_share)
-    rows = joined.join(env, HALF + ["ts"], "left")
+    rows = shuffled(joined).join(shuffled(env), HALF + ["ts"], "left")
     zero = F.lit(0.0)
     agg = rows.groupBy(*SENSOR_HALF).agg(
         F.coalesce(F.sum((F.col("x") - F.col("ghi")) ** 2), zero).alias("e1"),
@@ -78,7 +80,7 @@ def sensor_status(split: DataFrame, screened: DataFrame) -> DataFrame:
     passed = screened.select(*GROUP).distinct().withColumn("passed", F.lit(True))
     by_class = (classify_by_shape(screened).unionByName(classify_by_ratio(screened))
                 .withColumn("kind", F.lit("gti")))
-    j = groups.join(passed, GROUP, "left").join(by_class, GROUP, "left")
+    j = shuffled(groups).join(shuffled(passed), GROUP, "left").join(shuffled(by_class), GROUP, "left")
     passed_c = F.coalesce(F.col("passed"), F.lit(False))
     status = (F.when(~passed_c, F.lit("unavailable"))
               .when(F.col("kind") == "ghi", F.lit("available"))
@@ -105,7 +107,7 @@ def available_readings(intervals: DataFrame, series: DataFrame) -> DataFrame:
     avail = (intervals.where((F.col("kind") == "gti") & (F.col("status") == "available"))
              .select("plant_id", "day", "sensor", "start_ts", "end_ts"))
     s = series.where(F.col("kind") == "gti").withColumn("day", F.to_date("ts"))
-    j = s.join(avail, ["plant_id", "day", "sensor"])
+    j = shuffled(s).join(shuffled(avail), ["plant_id", "day", "sensor"])
     return j.where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
 
 

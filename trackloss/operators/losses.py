@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloss.functions.numeric import round2
 from trackloss.functions.polynomial import evaluate_terms, terms_by_plant
+from trackloss.operators.joins import shuffled, small
 
 
 def _ghi_available_both_halves(status: DataFrame) -> DataFrame:
@@ -18,12 +19,13 @@ def _ghi_available_both_halves(status: DataFrame) -> DataFrame:
             .select("plant_id", "day", F.lit(True).alias("ghi_ok")))
 
 
-def clear_sky_index(smoothed: DataFrame, clearsky_df: DataFrame, grid: DataFrame, status: DataFrame) -> DataFrame:
+def clear_sky_index(smoothed: DataFrame, clearsky_df: DataFrame, status: DataFrame) -> DataFrame:
     """csi = min(round(ΣGHI / Σclear-sky, 2), 1) over slots with sun, only when GHI is available
-    in both halves of the day."""
+    in both halves of the day.  The clear-sky table has one row per grid slot, so it also
+    supplies the plant-days."""
     ghi = smoothed.where(F.col("kind") == "ghi").select("plant_id", "ts", F.col("value").alias("ghi"))
-    rows = (grid.join(clearsky_df, ["plant_id", "ts"], "left")
-            .join(ghi, ["plant_id", "ts"], "left"))
+    rows = (shuffled(clearsky_df).join(shuffled(ghi), ["plant_id", "ts"], "left")
+            .withColumn("day", F.to_date("ts")))
     sunny = F.col("clearsky_ghi") > 0
     daily = rows.groupBy("plant_id", "day").agg(
         F.sum(F.when(sunny, F.col("ghi"))).alias("s"),
@@ -64,7 +66,7 @@ def predict_loss(rows: DataFrame, terms: DataFrame, csi: str = "csi", angle: str
                  how: str = "inner") -> DataFrame:
     """Adds ``predicted``: the plant's loss model at each row's csi and angle, unclamped."""
     packed = terms_by_plant(terms)
-    j = rows.join(packed, "plant_id", how)
+    j = rows.join(small(packed), "plant_id", how)
     return j.withColumn("predicted", evaluate_terms(F.col("terms"), F.col(csi), F.col(angle))).drop("terms")
 
 

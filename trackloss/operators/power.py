@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloss.functions import solar
+from trackloss.operators.joins import shuffled, small
 
 ANGLES = list(range(-60, 61, 5))
 
@@ -69,7 +70,7 @@ def expected_conditions(reference: DataFrame, weather: DataFrame) -> DataFrame:
     """Reference irradiance of both variants with the weather of each slot."""
     wide = weather_wide(weather).withColumn("variant", F.explode(F.array(F.lit("avg"), F.lit("original"))))
     ref = reference.select("plant_id", "variant", "ts", F.col("reference_gti").alias("poa"))
-    return ref.join(wide, ["plant_id", "variant", "ts"], "full")
+    return shuffled(ref).join(shuffled(wide), ["plant_id", "variant", "ts"], "full")
 
 
 def stuck_conditions(smoothed: DataFrame, position: DataFrame, weather: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def stuck_conditions(smoothed: DataFrame, position: DataFrame, weather: DataFram
     ghi = (smoothed.where((F.col("kind") == "ghi") & (F.col("value") > 0))
            .select("plant_id", "ts", F.col("value").alias("ghi")))
     pos = position.select("plant_id", "ts", "cos_zenith", "zenith_deg", "sun_west", "extra_irradiance")
-    base = ghi.join(pos, ["plant_id", "ts"], "left").join(weather_wide(weather), ["plant_id", "ts"], "left")
+    base = (shuffled(ghi).join(shuffled(pos), ["plant_id", "ts"], "left")
+            .join(shuffled(weather_wide(weather)), ["plant_id", "ts"], "left"))
     with_angle = base.select("*", angle_column())
     poa = solar.stuck_plane_irradiance(F.col("ghi"), F.col("angle").cast("double"), F.col("cos_zenith"),
                                        F.col("zenith_deg"), F.col("sun_west"), F.col("extra_irradiance"))
@@ -92,7 +94,7 @@ def stuck_conditions(smoothed: DataFrame, position: DataFrame, weather: DataFram
 def power_of(conditions: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
     pac = solar.ac_power_kw(F.col("poa"), F.col("amb_temp"), F.col("wind_speed"),
                             F.col("n_strings"), F.col("string_kw"), F.col("ac_cap_kw"))
-    return conditions.join(ratings, "plant_id").select(*keys, pac.alias("pac"))
+    return conditions.join(small(ratings), "plant_id").select(*keys, pac.alias("pac"))
 
 
 def expected_power(reference: DataFrame, weather: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloss.functions.numeric import round2
+from trackloss.operators.joins import shuffled, small
 
 REPORT_ANGLES = (-60, 0, 60)
 N_CSI_BINS = 10
@@ -140,14 +141,14 @@ def irradiance_overlay(smoothed: DataFrame, reference: DataFrame, clearsky_df: D
     rng = report_range(extent, date_from, date_to)
     if plants is not None:
         rng = rng.where(F.col("plant_id").isin(*plants))
-    j = series.join(rng, "plant_id")
+    j = series.join(small(rng), "plant_id")
     return (j.where(F.to_date("ts").between(F.col("d0"), F.col("d1")))
             .select("plant_id", "series", "ts", "value"))
 
 
 def status_timeline(intervals: DataFrame, extent: DataFrame, date_from=None, date_to=None) -> DataFrame:
     rng = report_range(extent, date_from, date_to)
-    j = intervals.join(rng, "plant_id").where(F.col("day").between(F.col("d0"), F.col("d1")))
+    j = intervals.join(small(rng), "plant_id").where(F.col("day").between(F.col("d0"), F.col("d1")))
     fmt = "yyyy-MM-dd HH:mm:ss"
     desc = F.concat(F.col("sensor"), F.lit(" <br>"), F.date_format("start_ts", fmt), F.lit(" - "),
                     F.date_format("end_ts", fmt), F.lit(" <br>"), F.col("status"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloss.functions import solar
+from trackloss.operators.joins import shuffled, small
 
 SLOTS_PER_DAY = 144
 SLOT_MINUTES = 10
@@ -38,13 +39,13 @@ def localize_time(grid: DataFrame, plant_sites: DataFrame) -> DataFrame:
     zones = plant_sites.select("plant_id", "tz")
     known = F.col("tz").isin(KNOWN_ZONES)
     ts_utc = F.when(known, F.convert_timezone(F.col("tz"), F.lit("UTC"), F.col("ts")))
-    return grid.join(zones, "plant_id", "left").select("plant_id", "ts", ts_utc.alias("ts_utc"))
+    return grid.join(small(zones), "plant_id", "left").select("plant_id", "ts", ts_utc.alias("ts_utc"))
 
 
 def solar_position(localized: DataFrame, plant_sites: DataFrame) -> DataFrame:
     """Sun geometry and clear-sky GHI per plant and slot (the columns later stages need)."""
     sites = plant_sites.select("plant_id", "latitude", "longitude", "altitude")
-    g = localized.join(sites, "plant_id", "left")
+    g = localized.join(small(sites), "plant_id", "left")
     geo = solar.solar_geometry(F.col("ts_utc"), F.col("latitude"), F.col("longitude"))
     g = g.select("plant_id", "ts", *[c.alias(n) for n, c in geo.items()], "altitude")
     cs = solar.clearsky_ghi(F.col("cos_zenith"), F.col("zenith_deg"), F.col("extra_irradiance"),
@@ -87,9 +88,9 @@ def period_limits(landmarks: DataFrame) -> DataFrame:
 def night_mask(grid: DataFrame, limits: DataFrame, telemetry: DataFrame, channels: DataFrame) -> DataFrame:
     """Every channel on the full grid; 0.0 outside the day's window, the reading inside."""
     chans = channels.select("plant_id", "kind", "col_pos", "sensor")
-    full = grid.join(chans, "plant_id")
-    with_values = full.join(telemetry, ["plant_id", "kind", "col_pos", "ts"], "left")
-    with_limits = with_values.join(limits, ["plant_id", "day"], "left")
+    full = grid.join(small(chans), "plant_id")
+    with_values = shuffled(full).join(shuffled(telemetry), ["plant_id", "kind", "col_pos", "ts"], "left")
+    with_limits = with_values.join(small(limits), ["plant_id", "day"], "left")
     inside = F.col("ts").between(F.col("start_ts"), F.col("end_ts"))
     value = F.when(inside, F.col("value")).otherwise(F.lit(0.0))
     return with_limits.select("plant_id", "kind", "sensor", "ts", value.alias("value"))
@@ -108,7 +109,7 @@ def half_day_split(smoothed: DataFrame, limits: DataFrame, landmarks: DataFrame)
     """Morning ``[start, 12:00:00]`` and afternoon ``[12:00:01, end]`` rows of gti and ghi."""
     s = smoothed.where(F.col("kind").isin("gti", "ghi")).withColumn("day", F.to_date("ts"))
     lim = limits.join(landmarks, ["plant_id", "day"])
-    j = s.join(lim, ["plant_id", "day"])
+    j = s.join(small(lim), ["plant_id", "day"])
     noon = F.timestamp_add("HOUR", F.lit(12), F.col("day").cast("timestamp_ntz"))
     half = (F.when((F.col("ts") >= F.col("start_ts")) & (F.col("ts") <= noon), F.lit("morning"))
             .when((F.col("ts") > noon) & (F.col("ts") <= F.col("end_ts")), F.lit("afternoon")))

@@ -173,7 +173,7 @@ class Fleet:
 
     @cached_property
     def csi(self) -> DataFrame:
-        return losses.clear_sky_index(self.smoothed, self.clearsky, self.grid, self.status)
+        return losses.clear_sky_index(self.smoothed, self.clearsky, self.status)
 
     @cached_property
     def eligible(self) -> DataFrame:
