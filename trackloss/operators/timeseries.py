@@ -29,6 +29,10 @@ def time_grid(telemetry: DataFrame) -> DataFrame:
             .agg(F.min("ts").alias("t0"), F.max("ts").alias("t1")))
     days = span.select("plant_id", F.explode(F.sequence(F.to_date("t0"), F.to_date("t1"),
                                                         F.expr("INTERVAL 1 DAY"))).alias("day"))
+    # The span aggregate is tiny and adaptive execution would leave it in one partition, so
+    # the whole grid would be generated by one task: spread the plant-days first.
+    n = int(telemetry.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    days = days.repartition(n, "plant_id", "day")
     slots = days.select("plant_id", "day",
                         F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))).alias("slot"))
     return slots.select("plant_id", "day", _slot_ts(F.col("day"), F.col("slot")).alias("ts"))
