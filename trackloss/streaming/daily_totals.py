@@ -112,12 +112,13 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState, retention_d
         set_timeout(close_us // 1000)
 
 
-def daily_totals_stream(prepared: DataFrame, retention_days: int = 30) -> DataFrame:
-    """Stateful daily totals over a prepared stream (see :func:`prepare`)."""
+def daily_totals_stream(prepared: DataFrame, retention_days: int = 30, lateness: str = "1 hour") -> DataFrame:
+    """Stateful daily totals over a prepared stream (see :func:`prepare`).  ``lateness`` is how
+    far behind the newest load a row may still arrive without being dropped."""
     def fn(key, batches, state):
         yield from _update(key, batches, state, retention_days)
 
-    return (prepared.withWatermark("event_time", "0 seconds")
+    return (prepared.withWatermark("event_time", lateness)
             .groupBy(*KEY)
             .applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "update",
                                     GroupStateTimeout.EventTimeTimeout))
@@ -147,3 +148,17 @@ def current_totals(spark: SparkSession, out_dir: str, closed_only: bool = True)
     latest = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc()))
     return (e.withColumn("rk", latest).where(F.col("rk") == 1)
             .select("plant_id", "kind", "col_pos", "day", "total", "n_values", "n_ignored"))
+
+
+def batch_daily_totals(raw: DataFrame) -> DataFrame:
+    """The same daily totals computed in one batch over a whole table (to rebuild history or
+    to check the stream): identical counting and ignoring rules, no state."""
+    p = prepare(raw)
+    counted = F.col("loaded_us") <= F.col("close_us")
+    winners = (p.where(counted).groupBy(*KEY, "ts_us")
+               .agg(F.max(F.struct("loaded_us", "value")).alias("w"))
+               .groupBy(*KEY).agg((F.sum("w.value") / 6.0).alias("total"), F.count("w.value").alias("n_values")))
+    ignored = p.where(~counted).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_ignored"))
+    return (winners.join(ignored, KEY, "full")
+            .select(*KEY, "total", F.coalesce("n_values", F.lit(0)).alias("n_values"),
+                    F.coalesce("n_ignored", F.lit(0)).alias("n_ignored")))
