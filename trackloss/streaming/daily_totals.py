@@ -125,8 +125,16 @@ def daily_totals_stream(prepared: DataFrame, retention_days: int = 30, lateness:
 
 
 def start_daily_totals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1, retention_days: int = 30, available_now: bool = True):
+                       max_files_per_trigger: int = 1, retention_days: int = 30, available_now: bool = True,
+                       state_partitions: int | None = None):
+    """Start the daily totals stream; returns the ``StreamingQuery``.
+
+    ``state_partitions`` fixes the number of state-store partitions when the query is first
+    started (it is recorded in the checkpoint; later restarts keep it)."""
     from trackloss.streaming.ingest import raw_telemetry_stream
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     emitted = daily_totals_stream(prepare(raw_telemetry_stream(spark, landing_dir, max_files_per_trigger)),
                                   retention_days)
 
@@ -137,7 +145,10 @@ def start_daily_totals(spark: SparkSession, landing_dir: str, out_dir: str, chec
     writer = (emitted.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def current_totals(spark: SparkSession, out_dir: str, closed_only: bool = True) -> DataFrame:
