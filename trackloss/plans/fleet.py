@@ -58,6 +58,11 @@ class Fleet:
             cls._instances[key] = cls(spark, tables_dir, loss_source)
         return cls._instances[key]
 
+    @classmethod
+    def forget(cls) -> None:
+        """Drop the shared instances, e.g. after new input has landed."""
+        cls._instances.clear()
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if self.reuse == "checkpoint":
             return df.checkpoint(eager=True)
