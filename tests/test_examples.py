@@ -25,6 +25,7 @@ def split_rows(spark, rows):
 
 
 def test_parse_reading(spark):
+    # Made-up exported readings for the test, junk included.
     texts = ["12.5", "Bad", "1,5", " 7 ", "1e999", "NaN", ".5", "12.", "0 W/m²", "-3e-1", None, "", "+4"]
     df = spark.createDataFrame([(t,) for t in texts], "r string")
     got = [r.v for r in df.select(parse_reading(F.col("r")).alias("v")).collect()]

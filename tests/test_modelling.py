@@ -13,6 +13,7 @@ D0 = dt.date(2024, 1, 1)
 
 
 def planted_rows(seed=0, n_days=60, noise=0.0):
+    """Made-up loss rows for the test, from a planted polynomial plus optional noise."""
     rng = np.random.default_rng(seed)
     rows = []
     for d in range(n_days):

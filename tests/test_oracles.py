@@ -1,4 +1,4 @@
-"""Spark jobs against the reference SQL run by DuckDB on the same tables, including the
+"""Spark jobs against equivalent SQL run by DuckDB on the same tables, including the
 small copy with nulls, repeated rows and repeated keys."""
 
 import os

@@ -82,7 +82,7 @@ def outage_loss(profiles: DataFrame, losses: DataFrame, terms: DataFrame) -> Dat
             .orderBy("plant_id", "day", "mean_angle", "profile_id"))
 
 
-# Reference SQL (DuckDB) over the stored loss table (the archive) and the term table.
+# Equivalent SQL (DuckDB) over the stored loss table (the archive) and the term table.
 PREDICT_LOSS_SQL = """
 SELECT a.plant_id, a.day, a.csi, a.angle, a.loss_pct,
   CASE WHEN a.csi IS NULL OR a.angle IS NULL THEN NULL

@@ -354,7 +354,7 @@ def model_selection(split_rows: DataFrame, grid: list[tuple[str, int, float]] |
             .select("plant_id", "model", "degree", "ridge", "mean_cv_r2", "csi_power", "angle_power", "coef"))
 
 
-# Reference SQL (DuckDB) over the stored loss table; compared with the Spark jobs in the tests.
+# Equivalent SQL (DuckDB) over the stored loss table; compared with the Spark jobs in the tests.
 _R2 = "(round_even(({x}) * 100, 0) / 100 + 0.0)"
 
 

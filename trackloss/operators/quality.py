@@ -98,7 +98,7 @@ def incremental_loss_refresh(irradiance_raw: DataFrame, weather_raw: DataFrame,
     return agg.select("plant_id", "day", reason.alias("reason"))
 
 
-# Reference SQL (DuckDB) for the quality reports; compared with the Spark jobs in the tests.
+# Equivalent SQL (DuckDB) for the quality reports; compared with the Spark jobs in the tests.
 _NUMERIC = (r"(regexp_full_match(trim(reading), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')"
             r" AND coalesce(isfinite(TRY_CAST(trim(reading) AS DOUBLE)), false))")
 _VALUE = f"CASE WHEN {_NUMERIC} THEN TRY_CAST(trim(reading) AS DOUBLE) END"

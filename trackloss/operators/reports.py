@@ -156,7 +156,7 @@ def status_timeline(intervals: DataFrame, extent: DataFrame, date_from=None, dat
             .orderBy("plant_id", "sensor", "start_ts"))
 
 
-# Reference SQL (DuckDB) over the stored loss table; compared with the Spark jobs in the tests.
+# Equivalent SQL (DuckDB) over the stored loss table; compared with the Spark jobs in the tests.
 _R2 = "(round_even(({x}) * 100, 0) / 100 + 0.0)"
 
 LOSS_BY_CSI_BIN_SQL = f"""

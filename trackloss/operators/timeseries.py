@@ -132,7 +132,7 @@ def data_extent(telemetry: DataFrame) -> DataFrame:
                     F.col("last_ts").alias("default_to"))
 
 
-# Reference SQL (DuckDB) on the cleaned telemetry (the telemetry ingest SQL as a view named
+# Equivalent SQL (DuckDB) on the cleaned telemetry (the telemetry ingest SQL as a view named
 # ``telemetry``); compared with the Spark jobs in the tests.
 TIME_GRID_SQL_TEMPLATE = """
 WITH span AS (SELECT plant_id, CAST(min(ts) AS DATE) AS d0, CAST(max(ts) AS DATE) AS d1

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one statement per job, with the raw tables registered as views
+"""Equivalent SQL for DuckDB, one statement per job, with the raw tables registered as views
 under their names.  The statements live beside the code they check; this module only fills
 in the ones built from others."""
 

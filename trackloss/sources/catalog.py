@@ -89,7 +89,7 @@ def require_inputs(validation: DataFrame, required: tuple[str, ...] = ("no_gti",
         raise ValueError(f"inputs missing before the build: {detail}")
 
 
-# Reference SQL (DuckDB) for the catalogue jobs; compared with the Spark jobs in the tests.
+# Equivalent SQL (DuckDB) for the catalogue jobs; compared with the Spark jobs in the tests.
 SUBUNIT_CATALOG_SQL = """
 WITH first AS (
   SELECT * FROM gen_units WHERE unit_order = 0

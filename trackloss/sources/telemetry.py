@@ -73,7 +73,7 @@ def quarantine_rows(irradiance_raw: DataFrame, weather_raw: DataFrame) -> DataFr
     return irr.unionByName(wea)
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names) stating the same
+# Equivalent SQL (DuckDB, raw tables registered as views under their names) stating the same
 # results; the test suite compares the Spark jobs with it.
 _NUMERIC_SQL = (r"CASE WHEN regexp_full_match(trim(reading), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')"
                 r" AND isfinite(TRY_CAST(trim(reading) AS DOUBLE)) THEN TRY_CAST(trim(reading) AS DOUBLE) END")
