@@ -109,6 +109,15 @@ def centered_mean(masked: DataFrame, half_width: int = 5) -> DataFrame:
                          F.when(full, F.avg("value").over(w)).alias("value"))
 
 
+def with_centered_mean(masked: DataFrame, half_width: int = 5) -> DataFrame:
+    """The masked series as ``original`` with its centred mean as ``avg`` in the same rows."""
+    w = (Window.partitionBy("plant_id", "kind", "sensor").orderBy("ts")
+         .rowsBetween(-half_width, half_width))
+    full = F.count("value").over(w) == 2 * half_width + 1
+    return masked.select("plant_id", "kind", "sensor", "ts", F.col("value").alias("original"),
+                         F.when(full, F.avg("value").over(w)).alias("avg"))
+
+
 def half_day_split(smoothed: DataFrame, limits: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Morning ``[start, 12:00:00]`` and afternoon ``[12:00:01, end]`` rows of gti and ghi."""
     s = smoothed.where(F.col("kind").isin("gti", "ghi")).withColumn("day", F.to_date("ts"))

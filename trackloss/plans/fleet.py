@@ -130,13 +130,20 @@ class Fleet:
         return self._keep(timeseries.period_limits(self.landmarks))
 
     # -- telemetry variants ---------------------------------------------------------------
+    @cached_property
+    def variants(self) -> DataFrame:
+        """Both telemetry variants side by side (``original`` masked, ``avg`` smoothed), so the
+        grid-sized table is materialised once."""
+        masked = timeseries.night_mask(self.grid, self.limits, self.telemetry, self.channels)
+        return self._keep(timeseries.with_centered_mean(masked))
+
     @cached_property
     def masked(self) -> DataFrame:
-        return self._keep(timeseries.night_mask(self.grid, self.limits, self.telemetry, self.channels))
+        return self.variants.select("plant_id", "kind", "sensor", "ts", F.col("original").alias("value"))
 
     @cached_property
     def smoothed(self) -> DataFrame:
-        return self._keep(timeseries.centered_mean(self.masked))
+        return self.variants.select("plant_id", "kind", "sensor", "ts", F.col("avg").alias("value"))
 
     @cached_property
     def split(self) -> DataFrame:
