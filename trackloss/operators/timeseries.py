@@ -102,20 +102,39 @@ def night_mask(grid: DataFrame, limits: DataFrame, telemetry: DataFrame, channel
 
 def centered_mean(masked: DataFrame, half_width: int = 5) -> DataFrame:
     """Centred (2·half_width + 1)-row mean per channel across days; NULL unless all rows exist."""
-    w = (Window.partitionBy("plant_id", "kind", "sensor").orderBy("ts")
-         .rowsBetween(-half_width, half_width))
-    full = F.count("value").over(w) == 2 * half_width + 1
-    return masked.select("plant_id", "kind", "sensor", "ts",
-                         F.when(full, F.avg("value").over(w)).alias("value"))
+    return with_centered_mean(masked, half_width).select(
+        "plant_id", "kind", "sensor", "ts", F.col("avg").alias("value"))
+
+
+def _month_halo(masked: DataFrame, half_width: int) -> DataFrame:
+    """Rows tagged with the calendar month whose window they serve: their own month, plus the
+    neighbouring month for the first and last ``half_width`` slots of a month.  The grid is
+    contiguous, so those slots are exactly the neighbours a window needs across the month
+    boundary; every window partition is then one channel-month (at most 31·144 + 2·half_width
+    rows), however large a plant or a channel's history grows."""
+    month = F.trunc("ts", "month")
+    slot = (F.hour("ts") * 60 + F.minute("ts")) / SLOT_MINUTES
+    first = (F.dayofmonth("ts") == 1) & (slot < half_width)
+    last = (F.to_date("ts") == F.last_day("ts")) & (slot >= SLOTS_PER_DAY - half_width)
+    serves = F.array_compact(F.array(month, F.when(first, F.add_months(month, -1)),
+                                     F.when(last, F.add_months(month, 1))))
+    return masked.select("*", month.alias("home"), F.explode(serves).alias("wmonth"))
 
 
 def with_centered_mean(masked: DataFrame, half_width: int = 5) -> DataFrame:
-    """The masked series as ``original`` with its centred mean as ``avg`` in the same rows."""
-    w = (Window.partitionBy("plant_id", "kind", "sensor").orderBy("ts")
+    """The masked series as ``original`` with its centred mean as ``avg`` in the same rows.
+
+    The mean spans 2·half_width + 1 rows of the channel in time order, across day and month
+    boundaries, and is NULL unless all of them exist and are not NULL (see :func:`_month_halo`
+    for how the window is bounded)."""
+    rows = _month_halo(masked, half_width)
+    w = (Window.partitionBy("plant_id", "kind", "sensor", "wmonth").orderBy("ts")
          .rowsBetween(-half_width, half_width))
     full = F.count("value").over(w) == 2 * half_width + 1
-    return masked.select("plant_id", "kind", "sensor", "ts", F.col("value").alias("original"),
-                         F.when(full, F.avg("value").over(w)).alias("avg"))
+    return (rows.select("plant_id", "kind", "sensor", "ts", F.col("value").alias("original"),
+                        F.when(full, F.avg("value").over(w)).alias("avg"), "home", "wmonth")
+            .where(F.col("home") == F.col("wmonth"))
+            .drop("home", "wmonth"))
 
 
 def half_day_split(smoothed: DataFrame, limits: DataFrame, landmarks: DataFrame) -> DataFrame:
