@@ -44,13 +44,24 @@ def loss_by_csi_bin(losses: DataFrame) -> DataFrame:
 
 
 def loss_by_csi_quantile(losses: DataFrame, q: float = 0.1) -> DataFrame:
-    """Loss statistics over CSI-sorted chunks of ceil(n·q) rows (the last possibly shorter)."""
-    rows = losses.where(F.col("angle").isin(*REPORT_ANGLES))
-    key = Window.partitionBy("plant_id", "angle")
-    order = key.orderBy(F.col("csi").asc_nulls_last(), "day", "loss_pct")
-    size = F.ceil(F.count(F.lit(1)).over(key) * F.lit(float(q)))
-    chunk = (F.floor((F.row_number().over(order) - 1) / size) + 1).cast("int")
-    agg = (rows.withColumn("chunk", chunk).groupBy("plant_id", "angle", "chunk")
+    """Loss statistics over CSI-sorted chunks of ceil(n·q) rows (the last possibly shorter).
+
+    Rows are ordered by (csi, day, loss), NULL csi last.  A row's position is the number of
+    rows before its (csi, day) group, from a running sum over the small per-(csi, day) count
+    table, plus its rank inside the group, so no window holds a whole plant's rows."""
+    pa = ["plant_id", "angle"]
+    rows = (losses.where(F.col("angle").isin(*REPORT_ANGLES))
+            .withColumn("ck", F.coalesce(F.col("csi"), F.lit(float("inf")))))
+    groups = rows.groupBy(*pa, "ck", "day").agg(F.count(F.lit(1)).alias("ng"))
+    running = (Window.partitionBy(*pa).orderBy("ck", "day")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = groups.select(*pa, "ck", "day", (F.sum("ng").over(running) - F.col("ng")).alias("before"),
+                            F.sum("ng").over(Window.partitionBy(*pa)).alias("n"))
+    inner = F.row_number().over(Window.partitionBy(*pa, "ck", "day").orderBy("loss_pct"))
+    size = F.ceil(F.col("n") * F.lit(float(q)))
+    chunk = (F.floor((F.col("before") + inner - 1) / size) + 1).cast("int")
+    placed = rows.join(offsets, pa + ["ck", "day"]).withColumn("chunk", chunk)
+    agg = (placed.groupBy(*pa, "chunk")
            .agg(F.min("csi").alias("lo"), F.max("csi").alias("hi"), *_loss_stats()))
     label = F.concat(F.lit("["), _two_decimals(F.col("lo")), F.lit(", "), _two_decimals(F.col("hi")), F.lit("]"))
     return agg.select("plant_id", F.col("angle").cast("int").alias("angle"), "chunk", label.alias("bin"),
