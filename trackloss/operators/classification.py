@@ -111,16 +111,20 @@ def available_readings(intervals: DataFrame, series: DataFrame) -> DataFrame:
     return j.where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
 
 
-def reference_gti(intervals: DataFrame, original: DataFrame, smoothed: DataFrame,
-                  approximate_above: int | None = None, accuracy: int = 10000) -> DataFrame:
-    """Median of the available gti sensors per plant, variant and timestamp.
-
-    Exact by default.  With ``approximate_above`` set, timestamps with more non-NULL values than
-    that use ``percentile_approx`` (bounded memory for plants with very many sensors) and the
-    others the exact median."""
-    series = (original.withColumn("variant", F.lit("original"))
-              .unionByName(smoothed.withColumn("variant", F.lit("avg"))))
-    rows = available_readings(intervals, series)
+def reference_gti_from_variants(intervals: DataFrame, variants: DataFrame,
+                                approximate_above: int | None = None, accuracy: int = 10000) -> DataFrame:
+    """As :func:`reference_gti`, from the table holding both variants side by side: the rows
+    are matched to the status intervals once, then split into the two variants."""
+    gti = variants.where(F.col("kind") == "gti").select("plant_id", "kind", "sensor", "ts",
+                                                        F.col("original").alias("value"), "avg")
+    matched = available_readings(intervals, gti)
+    both = matched.select("plant_id", "ts", F.explode(F.array(
+        F.struct(F.lit("original").alias("variant"), F.col("value").alias("value")),
+        F.struct(F.lit("avg").alias("variant"), F.col("avg").alias("value")))).alias("v"))
+    return _median_of(both.select("plant_id", "ts", "v.variant", "v.value"), approximate_above, accuracy)
+
+
+def _median_of(rows: DataFrame, approximate_above: int | None, accuracy: int) -> DataFrame:
     key = ["plant_id", "variant", "ts"]
     if approximate_above is None:
         med = F.median("value")
@@ -131,3 +135,16 @@ def reference_gti(intervals: DataFrame, original: DataFrame, smoothed: DataFrame
                          F.percentile_approx(F.when(~F.col("small"), F.col("value")), 0.5, accuracy))
     return (rows.groupBy(*key).agg(med.alias("reference_gti"))
             .where(F.col("reference_gti").isNotNull()))
+
+
+def reference_gti(intervals: DataFrame, original: DataFrame, smoothed: DataFrame,
+                  approximate_above: int | None = None, accuracy: int = 10000) -> DataFrame:
+    """Median of the available gti sensors per plant, variant and timestamp.
+
+    Exact by default.  With ``approximate_above`` set, timestamps with more non-NULL values than
+    that use ``percentile_approx`` (bounded memory for plants with very many sensors) and the
+    others the exact median."""
+    series = (original.withColumn("variant", F.lit("original"))
+              .unionByName(smoothed.withColumn("variant", F.lit("avg"))))
+    rows = available_readings(intervals, series)
+    return _median_of(rows.select("plant_id", "variant", "ts", "value"), approximate_above, accuracy)

@@ -172,7 +172,7 @@ class Fleet:
 
     @cached_property
     def reference(self) -> DataFrame:
-        return self._keep(classification.reference_gti(self.intervals, self.masked, self.smoothed))
+        return self._keep(classification.reference_gti_from_variants(self.intervals, self.variants))
 
     # -- power and losses -----------------------------------------------------------------
     @cached_property

@@ -142,7 +142,7 @@ def reference_gti(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_reference_gti(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = Fleet.shared(spark, tables_dir)
-    return classification.reference_gti(f.intervals, f.masked, f.smoothed, approximate_above=50)
+    return classification.reference_gti_from_variants(f.intervals, f.variants, approximate_above=50)
 
 
 # -- power ----------------------------------------------------------------------------------
