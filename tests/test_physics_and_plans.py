@@ -50,3 +50,28 @@ def test_chain_has_no_python_udf(spark, small_dir):
     f = Fleet(spark, small_dir, reuse=None)
     plan = f.loss_table._jdf.queryExecution().optimizedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_block_rollup_equals_plant_power(spark, small_dir):
+    """Each block gets the share of the AC limit of its strings, so the per-block sum equals
+    the plant computed as one block."""
+    from trackloss.operators import power
+    f = Fleet(spark, small_dir)
+    cond = power.expected_conditions(f.reference, f.weather).where("variant = 'avg'")
+    rolled = power.plant_power_rollup(power.unit_power(cond, f.blocks)).select("plant_id", "ts", F.col("pac").alias("r"))
+    plant = f.expected.where("variant = 'avg'").select("plant_id", "ts", F.col("pac").alias("p"))
+    j = rolled.join(plant, ["plant_id", "ts"])
+    assert j.count() == plant.count() > 0
+    worst = j.select(F.max(F.abs(F.col("r") - F.col("p")) / F.greatest(F.abs("p"), F.lit(1.0))).alias("w")).first().w
+    assert worst < 1e-9
+
+
+def test_sensor_fault_days_add_up(spark, small_dir):
+    from trackloss.operators import screening
+    f = Fleet(spark, small_dir)
+    days = screening.sensor_fault_days(f.flags, f.deficit)
+    total = days.agg(F.sum("n_half_days").alias("n")).first().n
+    assert total == f.flags.count()
+    bad = days.where((F.col("n_rejected") > F.col("n_half_days"))
+                     | (F.col("n_rejected") < F.greatest("n_gap", "n_flat", "n_spread", "n_peer_deficit"))).count()
+    assert bad == 0
