@@ -161,3 +161,46 @@ def test_reference_is_median_of_available(fleet_frames):
     got = fr["reference"].set_index(["plant_id", "variant", "ts"]).reference_gti
     assert set(got.index) == set(want.index)
     np.testing.assert_allclose(got.loc[want.index].to_numpy(), want.to_numpy(), rtol=1e-9, atol=1e-9)
+
+
+def test_csi_eligibility_and_losses_match_direct_rules(spark, small_dir):
+    f = Fleet(spark, small_dir)
+    cs = f.clearsky.toPandas()
+    sm = f.smoothed.where("kind = 'ghi'").toPandas()
+    st = f.status.toPandas()
+    cs["day"] = cs.ts.dt.date
+    j = cs.merge(sm[["plant_id", "ts", "value"]], on=["plant_id", "ts"], how="left")
+    want_csi = {}
+    ghi_st = st[st.kind == "ghi"]
+    for (plant, day), g in j.groupby(["plant_id", "day"]):
+        sunny = g[g.clearsky_ghi > 0]
+        z = sunny.clearsky_ghi.sum()
+        s = sunny.value.sum()
+        halves = set(ghi_st[(ghi_st.plant_id == plant) & (ghi_st.day == day) & (ghi_st.status == "available")].half)
+        csi = None
+        if halves >= {"morning", "afternoon"} and z > 0:
+            csi = min(float(np.rint(s / z * 100) / 100) + 0.0, 1.0)
+        want_csi[(plant, day)] = csi
+    got_csi = {(r.plant_id, r.day): r.csi for r in f.csi.collect()}
+    assert set(got_csi) == set(want_csi)
+    assert all((got_csi[k] is None and v is None) or got_csi[k] == v for k, v in want_csi.items())
+    gti_av = st[(st.kind == "gti") & (st.status == "available")]
+    both = {k for k, g in gti_av.groupby(["plant_id", "day"]) if set(g.half) >= {"morning", "afternoon"}}
+    want_el = {k: v for k, v in want_csi.items() if v is not None and k in both}
+    got_el = {(r.plant_id, r.day): r.csi for r in f.eligible.collect()}
+    assert got_el == want_el
+    exp = f.expected.where("variant = 'avg'").toPandas()
+    stuck = f.stuck.toPandas()
+    exp["day"] = exp.ts.dt.date
+    stuck["day"] = stuck.ts.dt.date
+    e = exp.groupby(["plant_id", "day"]).pac.sum()
+    ea = stuck.groupby(["plant_id", "day", "angle"]).pac.sum()
+    got = {(r.plant_id, r.day, r.angle): r.loss_pct for r in f.loss_table.collect()}
+    want = {}
+    for (plant, day, angle), v in ea.items():
+        if (plant, day) not in want_el:
+            continue
+        ev = e.get((plant, day))
+        want[(plant, day, angle)] = None if not ev else float(np.rint((ev - v) / ev * 100 * 100) / 100) + 0.0
+    assert set(got) == set(want) and len(got) > 0
+    assert all((got[k] is None and w is None) or abs(got[k] - w) <= 0.011 for k, w in want.items())
