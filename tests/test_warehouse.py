@@ -51,3 +51,16 @@ def test_refresh_equals_full_rebuild(spark, small_dir):
     builds.build_loss_warehouse(spark, small_dir, full)
     for table in builds.STAGES_BY_DAY + ("power",):
         assert _same(spark, inc, full, table), table
+
+
+def test_plants_do_not_affect_each_other(spark, small_dir):
+    from trackloss.plans.fleet import Fleet
+    full = Fleet(spark, small_dir)
+    plant = full.loss_table.select("plant_id").first().plant_id
+    only = {name: read_table(spark, small_dir, name).where(F.col("plant_id") == plant)
+            for name in ("irradiance_raw", "weather_raw", "plant_sites", "gen_units")}
+    alone = Fleet(spark, small_dir, overrides=only)
+    for stage in ("status", "reference", "loss_table"):
+        a = getattr(full, stage).where(F.col("plant_id") == plant)
+        b = getattr(alone, stage)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, stage
