@@ -38,10 +38,20 @@ def time_grid(telemetry: DataFrame) -> DataFrame:
     return slots.select("plant_id", "day", _slot_ts(F.col("day"), F.col("slot")).alias("ts"))
 
 
+def known_zones(spark) -> list[str]:
+    """IANA zone names known both to Python's tz database and to the JVM's, so that a zone
+    the JVM cannot resolve is treated as unknown instead of failing the job."""
+    try:
+        jvm_zones = set(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    except Exception:
+        return KNOWN_ZONES
+    return [z for z in KNOWN_ZONES if z in jvm_zones]
+
+
 def localize_time(grid: DataFrame, plant_sites: DataFrame) -> DataFrame:
     """UTC wall-clock instant of each naive plant-local slot; NULL for a NULL or unknown zone."""
     zones = plant_sites.select("plant_id", "tz")
-    known = F.col("tz").isin(KNOWN_ZONES)
+    known = F.col("tz").isin(known_zones(grid.sparkSession))
     ts_utc = F.when(known, F.convert_timezone(F.col("tz"), F.lit("UTC"), F.col("ts")))
     return grid.join(small(zones), "plant_id", "left").select("plant_id", "ts", ts_utc.alias("ts_utc"))
 
