@@ -1,7 +1,6 @@
 """Screening, classification, statuses and reference irradiance against a direct pandas
 implementation of the same rules, on two plants of the small tables."""
 
-import datetime as dt
 import math
 
 import numpy as np

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloss.operators.screening import GROUP, HALF
-from trackloss.operators.joins import shuffled, small
+from trackloss.operators.joins import shuffled
 
 SENSOR_HALF = HALF + ["sensor"]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloss.functions.numeric import round2
-from trackloss.operators.joins import shuffled, small
+from trackloss.operators.joins import small
 
 REPORT_ANGLES = (-60, 0, 60)
 N_CSI_BINS = 10
