@@ -55,7 +55,7 @@ def loss_table(eligible: DataFrame, expected: DataFrame, stuck: DataFrame) -> Da
     e = (daily_energy(expected.where(F.col("variant") == "avg"))
          .select("plant_id", "day", F.col("energy").alias("e")))
     ea = daily_energy(stuck).select("plant_id", "day", "angle", F.col("energy").alias("ea"))
-    j = eligible.join(ea, ["plant_id", "day"]).join(e, ["plant_id", "day"], "left")
+    j = shuffled(eligible).join(shuffled(ea), ["plant_id", "day"]).join(shuffled(e), ["plant_id", "day"], "left")
     loss = round2((F.col("e") - F.col("ea")) / F.when(F.col("e") != 0, F.col("e")) * 100.0)
     return (j.select("plant_id", "day", "csi", F.col("angle").cast("int").alias("angle"),
                      loss.alias("loss_pct"))
@@ -74,7 +74,7 @@ def outage_loss(profiles: DataFrame, losses: DataFrame, terms: DataFrame) -> Dat
     """Each outage record on a day of the loss table, per distinct csi of that day:
     f(csi, mean_angle) · unavailable_pct / 100, unrounded."""
     day_csi = losses.select("plant_id", "day", "csi").distinct()
-    j = profiles.join(day_csi, ["plant_id", "day"])
+    j = shuffled(profiles).join(shuffled(day_csi), ["plant_id", "day"])
     p = predict_loss(j, terms, angle="mean_angle", how="left")
     out = F.col("predicted") * F.col("unavailable_pct") / 100.0
     return (p.select("profile_id", "plant_id", "day", "csi", "mean_angle", "unavailable_pct",

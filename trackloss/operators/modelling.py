@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from trackloss.functions.numeric import round2
 from trackloss.functions.polynomial import evaluate_terms, terms_by_plant
+from trackloss.operators.joins import small
 
 LOSS_COLUMNS = ["plant_id", "day", "csi", "angle", "loss_pct"]
 DEFAULT_TEST_MONTHS = (2, 4, 7, 10)
@@ -46,7 +47,7 @@ def iqr_filter(losses: DataFrame, columns: tuple[str, ...] = ("csi", "angle", "l
         iqr = F.col("q")[1] - F.col("q")[0]
         fences = q.select("plant_id", round2(F.col("q")[0] - k * iqr).alias("lo"),
                           round2(F.col("q")[1] + k * iqr).alias("hi"))
-        kept = (kept.join(fences, "plant_id")
+        kept = (kept.join(small(fences), "plant_id")
                 .where((F.col(c) >= F.col("lo")) & (F.col(c) <= F.col("hi")))
                 .select(*LOSS_COLUMNS))
     return kept
@@ -207,7 +208,7 @@ def cross_validate(split_rows: DataFrame, specs: list[tuple[str, int, float]]) -
     packed = _packed(coefs.where(F.col("fold") >= 0), ["plant_id", "model", "degree", "ridge", "fold"])
     fold_mean = F.avg("loss_pct").over(Window.partitionBy("plant_id", "fold"))
     rows = folded.select(*LOSS_COLUMNS, "fold", fold_mean.alias("ybar"))
-    scored = rows.join(packed, ["plant_id", "fold"])
+    scored = rows.join(small(packed), ["plant_id", "fold"])
     err = F.col("loss_pct") - evaluate_terms(F.col("terms"), F.col("csi"), F.col("angle"))
     per_fold = (scored.groupBy("plant_id", "model", "degree", "ridge", "fold")
                 .agg(F.sum(err * err).alias("sse"), F.sum((F.col("loss_pct") - F.col("ybar")) ** 2).alias("sst")))
@@ -254,7 +255,7 @@ def regression_metrics(split_rows: DataFrame, models: dict[str, DataFrame]) -> D
     out = None
     for name, terms in models.items():
         packed = terms_by_plant(terms)
-        rows = test.join(packed, "plant_id")
+        rows = test.join(small(packed), "plant_id")
         pred = evaluate_terms(F.col("terms"), F.col("csi"), F.col("angle"))
         ybar = F.avg("loss_pct").over(Window.partitionBy("plant_id"))
         scored = rows.select("plant_id", "loss_pct", (F.col("loss_pct") - pred).alias("e"), ybar.alias("ybar"))

@@ -80,7 +80,7 @@ def sample_day_profiles(losses: DataFrame, seed: int = 42, clear_above: float =
     h = F.xxhash64(F.lit(seed), F.col("plant_id"), F.col("day"), F.col("sample"))
     picked = (cands.groupBy("plant_id", "sample").agg(F.min(F.struct(h.alias("h"), F.col("day"))).alias("p"))
               .select("plant_id", "sample", F.col("p.day").alias("day")))
-    return (picked.join(losses, ["plant_id", "day"])
+    return (small(picked).join(losses, ["plant_id", "day"])
             .select("plant_id", "sample", "day", "csi", "angle", "loss_pct",
                     (F.col("loss_pct") > 0).alias("is_loss")))
 
