@@ -41,11 +41,15 @@ def work_dir(spark: SparkSession) -> str:
     folder is created and registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if configured and not current:
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = current
     if not configured:
+        # spark.checkpoint.dir is a start-up setting; at run time only the context's
+        # checkpoint folder can still be set.
         configured = tempfile.mkdtemp(prefix="trackloss-")
-        spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
     return configured
 
