@@ -64,3 +64,18 @@ def test_plants_do_not_affect_each_other(spark, small_dir):
         a = getattr(full, stage).where(F.col("plant_id") == plant)
         b = getattr(alone, stage)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, stage
+
+
+def test_increment_merge_equals_full_cleaning_and_is_idempotent(spark, small_dir):
+    from trackloss.sources import clean_table
+    from trackloss.sources.telemetry import telemetry_ingest
+    raw = read_table(spark, small_dir, "irradiance_raw")
+    clean = tempfile.mkdtemp(prefix="run-") + "/clean"
+    clean_table.store_state(spark, raw, clean, CUTOFF)
+    clean_table.merge_increment(spark, raw, clean, CUTOFF)
+    want = telemetry_ingest(raw)
+    got = clean_table.read_clean(spark, clean)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    clean_table.merge_increment(spark, raw, clean, CUTOFF)
+    again = clean_table.read_clean(spark, clean)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
