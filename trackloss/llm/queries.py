@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloss.llm import bpe, token_counts, token_files
+from trackloss.llm import bpe, exact_dedup, html_text, mixing, quality, token_counts, token_files, url_filter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,28 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids to seekable files; place, size and checksum as read back."""
     return token_files.store_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of every group with equal text."""
+    return exact_dedup.find_copies(_table(spark, tables_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules on its address and on its aliases."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sample of half of all tokens in which large sources and languages weigh less."""
+    return mixing.sample(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality metrics and verdict of every document."""
+    return quality.judge(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages"))
