@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloss.llm import bpe, exact_dedup, html_text, mixing, quality, token_counts, token_files, url_filter
+from trackloss.llm import bpe, exact_dedup, html_text, mixing, near_duplicates, quality, token_counts, token_files, url_filter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
