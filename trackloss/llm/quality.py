@@ -115,6 +115,9 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
+    """The rows of ``docs`` that the rules keep, with all their columns.
+
+    Kept rows come out of an array of one row: a plain filter would be moved below the steps of
+    :func:`measure` and repeat them all."""
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    return measure(packed, "row").where(verdict()).select("row.*")
+    return measure(packed, "row").select(F.inline(F.when(verdict(), F.array("row"))))

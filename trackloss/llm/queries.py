@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloss.llm import bpe, exact_dedup, html_text, mixing, near_duplicates, quality, token_counts, token_files, url_filter
+from trackloss.llm import (bpe, exact_dedup, html_text, mixing, near_duplicates, quality, repeated_passages, token_counts, token_files,
+                           url_filter)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +65,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents repeat passages of other documents."""
+    return repeated_passages.find_repeats(_table(spark, tables_dir, "documents"))
