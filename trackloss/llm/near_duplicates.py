@@ -140,12 +140,11 @@ def _words(bitmaps: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(bitmaps), dtype=np.uint64).reshape(len(bitmaps), -1)
 
 
-def pairs_with_first(members: DataFrame) -> DataFrame:
+def pairs_with_first(held: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of each holder with the one of smallest key, where a link is possible."""
-    first = members.groupBy("holders").agg(F.min(F.struct("key", "n", "bitmap")).alias("first"))
-    pairs = members.join(shuffled(first), "holders").where("key <> first.key").select(
-        F.col("first.key").alias("a"), F.col("key").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b"),
-        F.col("first.bitmap").alias("bits_a"), F.col("bitmap").alias("bits_b"))
+    first = held.groupBy("holders").agg(F.min("key").alias("a"))
+    pairs = held.join(shuffled(first), "holders").where("key <> a").select("a", F.col("key").alias("b")).distinct()
+    side = lambda c: shuffled(classes.select(F.col("key").alias(c), F.col("n").alias(f"n_{c}"), F.col("bitmap").alias(f"bits_{c}")))
 
     def prune(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in parts:
@@ -153,19 +152,26 @@ def pairs_with_first(members: DataFrame) -> DataFrame:
                 bits = _differences(_words(p["bits_a"]), _words(p["bits_b"]))
                 yield p.loc[_may_link(p["n_a"].to_numpy(), p["n_b"].to_numpy(), bits), ["a", "b"]]
 
-    return pairs.mapInPandas(prune, "a long, b long").distinct()
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(prune, "a long, b long")
 
 
-def pairs_apart(members: DataFrame, buckets: int) -> DataFrame:
-    """Pairs ``(a, b)`` of holders in different components, where a link is possible.
+def pairs_apart(held: DataFrame, classes: DataFrame, links: DataFrame, buckets: int, nearest: bool) -> DataFrame:
+    """Pairs ``(a, b)`` of holders that ``links`` leave in different components, where a link is possible.
+
+    Only members outside a group's largest component are compared with all others; with ``nearest``,
+    each of them gives only the pair with fewest differing bits."""
+    joined = shuffled(stored(connected_components(links), "joined").withColumnRenamed("node", "key"))
+    placed = stored(held.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key")), "placed")
+    several = placed.groupBy("holders").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low <> high").select("holders")
+    members = placed.join(shuffled(several), "holders").join(shuffled(classes.select("key", "n", "bitmap")), "key")
 
-    Only members outside a group's largest component are compared with all others."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("holders", kind="stable")
         group, key, part = (rows[c].to_numpy() for c in ("holders", "key", "component"))
         n, words = rows["n"].to_numpy(), _words(rows["bitmap"])
         ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
-        found, begin = [], 0
+        found, begin = [np.zeros((2, 0), np.int64)], 0
         for end in ends.tolist():
             names, which, sizes = np.unique(part[begin:end], return_inverse=True, return_counts=True)
             apart = begin + np.flatnonzero(which != sizes.argmax())
@@ -174,10 +180,16 @@ def pairs_apart(members: DataFrame, buckets: int) -> DataFrame:
                 bits = np.zeros((len(own), end - begin), dtype=np.int64)
                 for w in range(words.shape[1]):
                     bits += np.bitwise_count(words[own, w] ^ words[begin:end, w])
-                x, y = np.nonzero(_may_link(n[own], n[begin:end], bits) & (part[own] != part[begin:end]))
+                possible = _may_link(n[own], n[begin:end], bits) & (part[own] != part[begin:end])
+                if nearest:
+                    y = np.where(possible, bits, BITMAP_BITS + 1).argmin(axis=1)
+                    x = np.flatnonzero(possible[np.arange(len(own)), y])
+                    y = y[x]
+                else:
+                    x, y = np.nonzero(possible)
                 found.append(np.stack([key[own[x, 0]], key[begin + y]]))
             begin = end
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        a, b = np.concatenate(found, axis=1)
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
         return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
@@ -226,17 +238,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     total = classes.agg(F.sum("n")).first()[0] or 0
     buckets = total // (2 * SIGNATURES_PER_BUCKET) + 1
     held = stored(shared_signatures(docs, _common_shingles(described), max(buckets, 12)), "holders")
-    members = held.join(shuffled(classes.select("key", "n", "bitmap")), "key")
-
-    links = verified(pairs_with_first(members), classes, docs)
-    joined = stored(connected_components(links), "joined")
-    placed = stored(members.join(shuffled(joined.withColumnRenamed("node", "key")), "key", "left")
-                    .withColumn("component", F.coalesce("component", "key")), "placed")
-    apart = placed.groupBy("holders").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low <> high").select("holders")
-    more = verified(pairs_apart(placed.join(shuffled(apart), "holders"), max(buckets, 12)), classes, docs)
 
-    groups = stored(connected_components(links.union(more)), "groups")
+    links = verified(pairs_with_first(held, classes), classes, docs)
+    for nearest in (True, False):
+        links = links.union(verified(pairs_apart(held, classes, links, max(buckets, 12), nearest), classes, docs))
+    groups = stored(connected_components(links), "groups")
     home = classes.join(shuffled(groups.withColumnRenamed("node", "key")), "key", "left") \
         .select("key", "first_doc", F.coalesce("component", "key").alias("component"))
     smallest = stored(home.groupBy("component").agg(F.min("first_doc").alias("component_id")), "smallest")
