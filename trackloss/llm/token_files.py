@@ -17,6 +17,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -33,7 +34,7 @@ from trackloss.llm.storage import shared_path, stored
 
 SKIPPABLE, SEEKABLE, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 FRAME_TOKENS = 1 << 18
-CACHED = 200_000
+CACHED = 800_000
 
 MANIFEST = "shard int, path string, n_docs long, n_tokens long"
 STORED = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -124,27 +125,30 @@ def open_file(path: str):
     return system.open_input_file(name)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokenizer(content: str):
+    """The tokenizer and the chunks encoded so far; both serve all tasks of a worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     own = Tokenizer.from_str(content)
     own.no_truncation()
     own.no_padding()
-    return own
+    return own, {}
 
 
-def _encoded(tokenizer, texts: pa.Array, cache: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _encoded(tokenizer, texts: pa.Array, cache: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of whole texts; each distinct chunk is encoded once per worker."""
     rows, codes, chunks, _ = dictionary(texts, byte_level_cuts)
     missing = [c for c in chunks if c not in cache]
     if len(cache) + len(missing) > CACHED:
         cache.clear()
         missing = chunks
-    cache.update(zip(missing, (np.array(e.ids, dtype=np.int32) for e in tokenizer.encode_batch(missing, add_special_tokens=False))))
+    for k in range(0, len(missing), 10_000):
+        some = missing[k: k + 10_000]
+        cache.update(zip(some, (array("i", e.ids).tobytes() for e in tokenizer.encode_batch(some, add_special_tokens=False))))
     lists = [cache[c] for c in chunks]
-    borders = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))]).astype(np.int64)
-    ids, ends = gather(np.concatenate(lists) if lists else np.zeros(0, np.int32), borders, codes.astype(np.int64))
+    borders = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)) // 4)]).astype(np.int64)
+    ids, ends = gather(np.frombuffer(b"".join(lists), dtype=np.int32), borders, codes.astype(np.int64))
     return ids, ends[rows]
 
 
@@ -159,7 +163,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        tokenizer, cache, writer = _tokenizer(shared.value), {}, None
+        (tokenizer, cache), writer = _tokenizer(shared.value), None
         shard = TaskContext.get().partitionId()
         path = f"{folder}/part-{shard:05d}-{uuid.uuid4().hex[:12]}.zst"
         system, name = fs.FileSystem.from_uri(path)
