@@ -9,18 +9,12 @@ from pyspark.sql import functions as F
 def letter_code(rank: Column) -> Column:
     """Spreadsheet-style column letters for a 1-based rank: 1 -> A, 26 -> Z, 27 -> AA.
 
-    Covers ranks up to 18,278 (three letters), far beyond the sensors of any plant.
-    """
-    n1 = rank - 1
-    c1 = F.char(F.lit(65) + n1 % 26)
-    q1 = F.floor(n1 / 26)
-    n2 = q1 - 1
-    c2 = F.char(F.lit(65) + n2 % 26)
-    q2 = F.floor(n2 / 26)
-    c3 = F.char(F.lit(65) + (q2 - 1) % 26)
-    return (F.when(q1 == 0, c1)
-            .when(q2 == 0, F.concat(c2, c1))
-            .otherwise(F.concat(c3, c2, c1)))
+    Seven letters cover every 32-bit rank."""
+    code, left = F.lit(""), rank.cast("long")
+    for _ in range(7):
+        code = F.concat(F.when(left > 0, F.char(F.lit(65) + (left - 1) % 26)).otherwise(""), code)
+        left = F.floor((left - 1) / 26)
+    return code
 
 
 def sensor_name(kind: Column, gti_rank: Column) -> Column:

@@ -110,8 +110,10 @@ def ac_power_kw(plane_irradiance: Column, amb_temp: Column, wind_speed: Column,
                 n_strings: Column, string_kw: Column, ac_cap_kw: Column,
                 pv: PvParameters = DEFAULT_PV) -> Column:
     """AC power of a block of strings; NULL when irradiance or weather is missing."""
-    poa = F.greatest(plane_irradiance, F.lit(0.0))
-    cell_temp = amb_temp + poa / (pv.faiman_u0 + pv.faiman_u1 * F.greatest(wind_speed, F.lit(0.0)))
+    # greatest() skips nulls, so a missing input would pass for 0.
+    poa = F.when(plane_irradiance.isNotNull(), F.greatest(plane_irradiance, F.lit(0.0)))
+    wind = F.when(wind_speed.isNotNull(), F.greatest(wind_speed, F.lit(0.0)))
+    cell_temp = amb_temp + poa / (pv.faiman_u0 + pv.faiman_u1 * wind)
     dc = n_strings * string_kw * poa / 1000.0 * (1.0 + pv.gamma_per_c * (cell_temp - 25.0))
-    ac = F.greatest(pv.efficiency * dc, F.lit(0.0))
-    return F.when(ac_cap_kw.isNull(), ac).otherwise(F.least(ac, ac_cap_kw))
+    ac = F.when(dc.isNotNull(), F.greatest(pv.efficiency * dc, F.lit(0.0)))
+    return F.when(ac_cap_kw.isNull() | ac.isNull(), ac).otherwise(F.least(ac, ac_cap_kw))

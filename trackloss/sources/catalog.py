@@ -40,10 +40,10 @@ def outage_profile(outage_profiles: DataFrame, plant_sites: DataFrame | None = N
 
     When the catalogue is given, the plants without records are logged as skipped (a small
     anti-join on the plant catalogue, evaluated lazily only if logging is enabled)."""
-    if plant_sites is not None and log.isEnabledFor(logging.INFO):
+    if plant_sites is not None and log.isEnabledFor(logging.WARNING):
         skipped = plant_sites.select("plant_id").join(outage_profiles.select("plant_id"), "plant_id", "left_anti")
-        for row in skipped.limit(1000).toLocalIterator():
-            log.info("plant %s has no outage records; skipped", row.plant_id)
+        for row in skipped.toLocalIterator():
+            log.warning("plant %s has no outage records; skipped", row.plant_id)
     return outage_profiles.select("profile_id", "plant_id", "day", "mean_angle", "unavailable_pct")
 
 

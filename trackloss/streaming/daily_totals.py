@@ -1,26 +1,19 @@
 """Running daily totals per telemetry channel, closed two days after each day ends.
 
-The stream's event time is ``loaded_at``; rows arrive in load order, so the watermark
-follows the lake's clock.  State is kept per (plant, kind, column, day) with
-``applyInPandasWithState``: at most one winner per 10-minute slot (144 per day, bounded) plus
-the count of rows that came after the day closed.  A row counts only if it was loaded no
-later than the end of its day plus 48 hours; its slot keeps the latest load (then the
-greatest number), exactly as the batch cleaning.  When the watermark passes the close time
-the day is emitted; rows arriving afterwards are counted as ignored and the day is re-emitted
-with the new count until a retention period has passed.  Emitted rows go to a table written
-per batch id; the current totals are the latest emission per day.
+Each micro-batch is reduced to one row per 10-minute slot: its winning reading and how many rows were
+ignored.  These rows are written under the batch's id, so a repeated batch replaces itself, and the
+totals are aggregates over all of them.  A row counts only if it was loaded no later than the end of
+its day plus 48 hours; its slot keeps the latest load (then the greatest number), exactly as the batch
+cleaning.  Nothing depends on the order in which files land, and a row that comes late by any time
+only adds to the day's count of ignored rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trackloss.functions.numeric import on_ten_minute_grid, parse_reading
 
@@ -28,11 +21,6 @@ EPOCH = dt.datetime(1970, 1, 1)
 CLOSE_HOURS = 48
 KEY = ["plant_id", "kind", "col_pos", "day"]
 
-OUTPUT_SCHEMA = ("plant_id long, kind string, col_pos int, day date, total double, n_values long, "
-                 "n_ignored long, closed boolean")
-STATE_SCHEMA = ("slots array<long>, loaded array<long>, vals array<double>, n_ignored long, "
-                "closed boolean")
-
 
 def _micros(col: F.Column) -> F.Column:
     """Naive timestamp as microseconds since 1970-01-01 (read as UTC wall clock), computed
@@ -54,122 +42,43 @@ def prepare(raw: DataFrame) -> DataFrame:
                     F.timestamp_micros(_micros(F.col("loaded_at"))).alias("event_time"))
 
 
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState, retention_days: int):
-    plant_id, kind, col_pos, day = key
-    close_us = (dt.datetime.combine(day, dt.time()) - EPOCH) // dt.timedelta(microseconds=1) \
-        + 86_400_000_000 + CLOSE_HOURS * 3_600_000_000
-    if state.exists:
-        slots, loaded, vals, n_ignored, closed = state.get
-        best = {int(s): (int(l), v) for s, l, v in zip(slots, loaded, vals)}
-    else:
-        best, n_ignored, closed = {}, 0, False
-
-    def emit(closed_flag: bool):
-        values = [v for _, v in best.values() if v is not None and not (isinstance(v, float) and np.isnan(v))]
-        total = float(np.sum(values)) / 6.0 if values else None
-        return pd.DataFrame([{"plant_id": plant_id, "kind": kind, "col_pos": col_pos, "day": day,
-                              "total": total, "n_values": len(values), "n_ignored": n_ignored,
-                              "closed": closed_flag}])
-
-    watermark_ms = state.getCurrentWatermarkMs()
-
-    def set_timeout(ms: int) -> None:
-        state.setTimeoutTimestamp(max(ms, watermark_ms + 1))
-
-    retire_ms = close_us // 1000 + retention_days * 86_400_000
-    if state.hasTimedOut:
-        if closed:
-            state.remove()
-            return
-        state.update((list(best), [v[0] for v in best.values()], [v[1] for v in best.values()],
-                      n_ignored, True))
-        set_timeout(retire_ms)
-        yield emit(True)
-        return
-
-    new_ignored = 0
-    for pdf in batches:
-        counted = pdf[pdf["loaded_us"] <= close_us]
-        new_ignored += int(len(pdf) - len(counted))
-        for ts_us, l_us, v in zip(counted["ts_us"], counted["loaded_us"], counted["value"]):
-            v = None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
-            cur = best.get(int(ts_us))
-            cand = (int(l_us), v)
-            if cur is None or cand[0] > cur[0] or (cand[0] == cur[0] and v is not None
-                                                   and (cur[1] is None or v > cur[1])):
-                best[int(ts_us)] = cand
-    n_ignored += new_ignored
-    if not closed and close_us // 1000 <= watermark_ms:
-        closed = True          # first rows of a day that closed before they arrived
-        new_ignored = max(new_ignored, 1)
-    state.update((list(best), [v[0] for v in best.values()], [v[1] for v in best.values()],
-                  n_ignored, closed))
-    if closed:
-        if new_ignored:
-            yield emit(True)
-        set_timeout(retire_ms)
-    else:
-        set_timeout(close_us // 1000)
-
-
-def daily_totals_stream(prepared: DataFrame, retention_days: int = 30, lateness: str = "1 hour") -> DataFrame:
-    """Stateful daily totals over a prepared stream (see :func:`prepare`).  ``lateness`` is how
-    far behind the newest load a row may still arrive without being dropped."""
-    def fn(key, batches, state):
-        yield from _update(key, batches, state, retention_days)
-
-    return (prepared.withWatermark("event_time", lateness)
-            .groupBy(*KEY)
-            .applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+def slot_winners(prepared: DataFrame) -> DataFrame:
+    """Per slot the winning ``reading``, the number of ignored rows and the newest load time."""
+    counted = F.col("loaded_us") <= F.col("close_us")
+    return prepared.groupBy(*KEY, "close_us", "ts_us").agg(
+        F.max(F.when(counted, F.struct("loaded_us", "value"))).alias("reading"),
+        F.count_if(~counted).alias("n_ignored"), F.max("loaded_us").alias("newest_us"))
 
 
-def start_daily_totals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1, retention_days: int = 30, available_now: bool = True,
-                       state_partitions: int | None = None):
-    """Start the daily totals stream; returns the ``StreamingQuery``.
+def totals(slots: DataFrame) -> DataFrame:
+    """Daily totals over the slot rows of any number of batches."""
+    merged = slots.groupBy(*KEY, "close_us", "ts_us").agg(F.max("reading").alias("reading"), F.sum("n_ignored").alias("n_ignored"))
+    return merged.groupBy(*KEY, "close_us").agg(
+        (F.sum("reading.value") / 6.0).alias("total"), F.count("reading.value").alias("n_values"), F.sum("n_ignored").alias("n_ignored"))
 
-    ``state_partitions`` fixes the number of state-store partitions when the query is first
-    started (it is recorded in the checkpoint; later restarts keep it)."""
+
+def start_daily_totals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                       max_files_per_trigger: int = 1000, available_now: bool = True):
+    """Start the daily totals stream; returns the ``StreamingQuery``."""
     from trackloss.streaming.ingest import raw_telemetry_stream
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    emitted = daily_totals_stream(prepare(raw_telemetry_stream(spark, landing_dir, max_files_per_trigger)),
-                                  retention_days)
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out_dir.rstrip('/')}/batch_id={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        slot_winners(batch).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
-    writer = (emitted.writeStream.outputMode("update").foreachBatch(write)
+    writer = (prepare(raw_telemetry_stream(spark, landing_dir, max_files_per_trigger)).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def current_totals(spark: SparkSession, out_dir: str, closed_only: bool = True) -> DataFrame:
-    """Latest emission per channel-day."""
-    e = spark.read.parquet(out_dir)
+    """Totals of everything that has arrived; a day is closed once a row loaded after its close has come."""
+    slots = spark.read.parquet(out_dir)
+    found = totals(slots)
     if closed_only:
-        e = e.where(F.col("closed"))
-    latest = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc()))
-    return (e.withColumn("rk", latest).where(F.col("rk") == 1)
-            .select("plant_id", "kind", "col_pos", "day", "total", "n_values", "n_ignored"))
+        found = found.where(F.col("close_us") <= F.lit(slots.agg(F.max("newest_us")).first()[0]))
+    return found.select(*KEY, "total", "n_values", "n_ignored")
 
 
 def batch_daily_totals(raw: DataFrame) -> DataFrame:
-    """The same daily totals computed in one batch over a whole table (to rebuild history or
-    to check the stream): identical counting and ignoring rules, no state."""
-    p = prepare(raw)
-    counted = F.col("loaded_us") <= F.col("close_us")
-    winners = (p.where(counted).groupBy(*KEY, "ts_us")
-               .agg(F.max(F.struct("loaded_us", "value")).alias("w"))
-               .groupBy(*KEY).agg((F.sum("w.value") / 6.0).alias("total"), F.count("w.value").alias("n_values")))
-    ignored = p.where(~counted).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_ignored"))
-    return (winners.join(ignored, KEY, "full")
-            .select(*KEY, "total", F.coalesce("n_values", F.lit(0)).alias("n_values"),
-                    F.coalesce("n_ignored", F.lit(0)).alias("n_ignored")))
+    """The same daily totals computed in one batch over a whole table."""
+    return totals(slot_winners(prepare(raw))).select(*KEY, "total", "n_values", "n_ignored")
