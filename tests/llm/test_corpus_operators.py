@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from trackloss.llm import exact_dedup, fuse_filter, mixing, near_duplicates, repeated_passages, url_filter
+from trackloss.llm import contraction
 from trackloss.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -93,6 +94,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {**{i: 1 for i in range(1, 61)}, **{i: 500 for i in range(500, 540)}, 7000: 7000}
 
 
+@pytest.mark.parametrize("held", [4_000_000, 40])
+def test_contracted_links_give_the_same_components(spark, monkeypatch, held):
+    rng = random.Random(3)
+    links = [(rng.randrange(900), rng.randrange(900)) for _ in range(500)] + [(2000 + i, 2001 + i) for i in range(80)] + [(None, 5000), (None, None), (7, 7)]
+    table = spark.createDataFrame(links, "a long, b long").repartition(30)
+    want = {r.node: r.component for r in connected_components(table).collect()}
+    monkeypatch.setattr(contraction, "HELD", held)
+    got = [tuple(r) for r in contraction.components_of(table).collect()]
+    assert len(got) == len(want) and dict(got) == want
+    assert contraction.components_of(table.limit(0)).count() == 0
+
+
 def test_block_follows_links_but_not_past_an_allowed_address(spark):
     link = '<head><link rel="canonical" href="{}"></head>'
     pages = [(1, "http://a.net/x", link.format("https://b.com/de/1")), (2, "https://c.net/y?utm_source=f", link.format("http://a.net/x#top")),

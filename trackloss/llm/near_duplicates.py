@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloss.llm.chunks import bounded_batches
-from trackloss.llm.components import connected_components
+from trackloss.llm.contraction import components_of
 from trackloss.llm.shingles import mixed, shingle_sets
 from trackloss.llm.signatures import PART, WHOLE, most_differences, signatures
 from trackloss.llm.storage import stored
@@ -160,7 +160,7 @@ def pairs_apart(held: DataFrame, classes: DataFrame, links: DataFrame, buckets:
 
     Only members outside a group's largest component are compared with all others; with ``nearest``,
     each of them gives only the pair with fewest differing bits."""
-    joined = shuffled(stored(connected_components(links), "joined").withColumnRenamed("node", "key"))
+    joined = shuffled(stored(components_of(links), "joined").withColumnRenamed("node", "key"))
     placed = stored(held.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key")), "placed")
     several = placed.groupBy("holders").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low <> high").select("holders")
@@ -204,24 +204,25 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
-            sets = {_key(s): s.tobytes() for s in shingle_sets(batch.column("text"), WORDS) if len(s)}
-            yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.binary())],
-                                             names=["key", "shingles"])
-
-    def decide(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for p in parts:
-            keep = []
-            for x, y in zip(p["x"], p["y"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(WHOLE * both >= PART * (len(x) + len(y) - both))
-            yield p.loc[np.array(keep, dtype=bool), ["a", "b"]]
-
-    sets = stored(docs.join(small(texts.select("doc_id")), "doc_id", "left_semi").select("text")
-                  .mapInArrow(collect, "key long, shingles binary").dropDuplicates(["key"]), "sets")
-    both = pairs.join(shuffled(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))), "a") \
-        .join(shuffled(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))), "b")
-    return stored(both.select("a", "b", "x", "y").mapInPandas(decide, "a long, b long"), "similar")
+            rows = {_key(s): i for i, s in enumerate(shingle_sets(batch.column("text"), WORDS)) if len(s)}
+            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int64()), batch.column("text").take(pa.array(list(rows.values()), pa.int64()))],
+                                             names=["key", "text"])
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_batches([batch], "x"):
+                keep = []
+                for x, y in zip(shingle_sets(part.column("x"), WORDS), shingle_sets(part.column("y"), WORDS)):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(WHOLE * both >= PART * (len(x) + len(y) - both))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    # Texts travel, not their sets: compressed they take less than half the room.
+    found = docs.join(small(texts.select("doc_id")), "doc_id", "left_semi").select("text") \
+        .mapInArrow(collect, "key long, text string").dropDuplicates(["key"])
+    both = pairs.join(shuffled(found.select(F.col("key").alias("a"), F.col("text").alias("x"))), "a") \
+        .join(shuffled(found.select(F.col("key").alias("b"), F.col("text").alias("y"))), "b")
+    return stored(both.select("a", "b", "x", "y").mapInArrow(decide, "a long, b long"), "similar")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -242,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = verified(pairs_with_first(held, classes), classes, docs)
     for nearest in (True, False):
         links = links.union(verified(pairs_apart(held, classes, links, max(buckets, 12), nearest), classes, docs))
-    groups = stored(connected_components(links), "groups")
+    groups = stored(components_of(links), "groups")
     home = classes.join(shuffled(groups.withColumnRenamed("node", "key")), "key", "left") \
         .select("key", "first_doc", F.coalesce("component", "key").alias("component"))
     smallest = stored(home.groupBy("component").agg(F.min("first_doc").alias("component_id")), "smallest")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloss.llm.chunks import bounded_batches, text_buffers
-from trackloss.llm.components import connected_components
+from trackloss.llm.contraction import components_of
 from trackloss.llm.shingles import mixed, window_hashes, word_hashes
 from trackloss.llm.storage import stored
 from trackloss.operators.joins import shuffled, small
@@ -142,7 +142,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size * BANDS // (80 * ENTRIES_PER_BUCKET)) + 12  # about one paragraph in 80 bytes
     found = stored(collisions(docs, buckets), "collisions")
-    members = stored(connected_components(similar_contents(found, docs)), "passages")
+    members = stored(components_of(similar_contents(found, docs)), "passages")
     placed = stored(found.select("content", "doc_id", "begin", "end").distinct()
                     .join(shuffled(members.withColumnRenamed("node", "content")), "content", "left")
                     .select(F.coalesce("component", "content").alias("passage_id"), "doc_id", "begin", "end"), "occurrences")
