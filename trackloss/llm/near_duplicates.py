@@ -211,10 +211,15 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_batches([batch], "x"):
+                sides = []
+                for key, text in (("a", "x"), ("b", "y")):  # one document can stand in very many pairs
+                    _, first, at = np.unique(part.column(key).to_numpy(), return_index=True, return_inverse=True)
+                    sides.append((shingle_sets(part.column(text).take(pa.array(first)), WORDS), at))
+                (xs, x_at), (ys, y_at) = sides
                 keep = []
-                for x, y in zip(shingle_sets(part.column("x"), WORDS), shingle_sets(part.column("y"), WORDS)):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(WHOLE * both >= PART * (len(x) + len(y) - both))
+                for i, j in zip(x_at, y_at):
+                    both = len(np.intersect1d(xs[i], ys[j], assume_unique=True))
+                    keep.append(WHOLE * both >= PART * (len(xs[i]) + len(ys[j]) - both))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     # Texts travel, not their sets: compressed they take less than half the room.
