@@ -19,6 +19,13 @@ from trackloss.sources import catalog, telemetry
 from trackloss.sources.tables import Inputs
 
 
+def input_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Changes whenever a file below ``tables_dir`` is added, removed or rewritten; reads no contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir)
+    return tuple(files.select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+                 .agg(F.count("*"), F.expr("bit_xor(file)")).first())
+
+
 class Fleet:
     """Stage tables of one input folder.
 
@@ -32,10 +39,10 @@ class Fleet:
     * ``reuse=None`` keeps one lazy plan.
 
     :meth:`shared` returns one instance per session and input folder, so jobs run one after
-    another in a session share the materialised stages.
+    another in a session share the materialised stages until a file in the folder changes.
     """
 
-    _instances: dict[tuple, "Fleet"] = {}
+    _instances: dict[tuple, tuple[tuple, "Fleet"]] = {}
 
     def __init__(self, spark: SparkSession, tables_dir: str, loss_source: str = "computed",
                  reuse: str | None = "checkpoint", overrides: dict[str, DataFrame] | None = None,
@@ -54,13 +61,14 @@ class Fleet:
     @classmethod
     def shared(cls, spark: SparkSession, tables_dir: str, loss_source: str = "computed") -> "Fleet":
         key = (spark.sparkContext.applicationId, id(spark), tables_dir, loss_source)
-        if key not in cls._instances:
-            cls._instances[key] = cls(spark, tables_dir, loss_source)
-        return cls._instances[key]
+        state = input_state(spark, tables_dir)
+        if key not in cls._instances or cls._instances[key][0] != state:
+            cls._instances[key] = (state, cls(spark, tables_dir, loss_source))
+        return cls._instances[key][1]
 
     @classmethod
     def forget(cls) -> None:
-        """Drop the shared instances, e.g. after new input has landed."""
+        """Drop the shared instances, so that the next job computes every stage anew."""
         cls._instances.clear()
 
     def _keep(self, df: DataFrame) -> DataFrame:
