@@ -17,8 +17,8 @@ DIMENSIONS = ("source", "lang", "topic")
 ROUNDS, TOLERANCE = 4, 0.01
 
 #: Topic of a text by the first of these patterns found in it; none: general.
-TOPICS = (("legal", r"(?i)licen[sc]e|copyright|warranty"), ("technical", r"https?://|[A-Za-z_]+ = "),
-          ("contact", r"[\w.]+@[\w.]+"))
+TOPICS = (("legal", r"(?i)licen[sc]e|copyright|warranty"), ("technical", r"https?://|[A-Za-z_] = "),
+          ("contact", r"[\w.]@[\w.]"))
 
 
 def topic_of(text: Column) -> Column:
@@ -62,8 +62,13 @@ def probabilities(docs: DataFrame, smoothing: dict[str, float] | None = None, ke
 
     The target share of a value is its actual share to the power of its dimension's ``smoothing``
     (1 keeps the shares, 0 makes them equal), and ``keep`` is the part of all tokens to draw."""
+    return _chances(weighted(docs), smoothing, keep)
+
+
+def _chances(rows: DataFrame, smoothing: dict[str, float] | None, keep: float) -> DataFrame:
+    """:func:`probabilities` of documents that :func:`weighted` has read."""
     smoothing = smoothing or {"source": 0.7, "lang": 0.7, "topic": 1.0}
-    cells = stored(weighted(docs).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "cells")
+    cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     for d, power in smoothing.items():
         raw = cells.groupBy(d).agg(F.pow(F.sum("tokens") / total, F.lit(power)).alias("raw"))
@@ -91,8 +96,8 @@ def sample(docs: DataFrame, keep: float = 0.5, seed: int = 17) -> DataFrame:
 
     The draw depends on ``doc_id`` and ``seed`` alone, so it can be repeated, and rows that repeat
     an id are drawn together.  Texts without any tokens are never drawn."""
-    rows = weighted(docs)
-    chance = probabilities(docs, keep=keep).select(*DIMENSIONS, "weight", "probability")
+    rows = stored(weighted(docs), "weighted")
+    chance = _chances(rows, None, keep).select(*DIMENSIONS, "weight", "probability")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return rows.join(small(chance), list(DIMENSIONS)).where(drawn < F.col("probability")) \
         .select("doc_id", *DIMENSIONS, "tokens", "weight", "probability")
