@@ -53,12 +53,6 @@ def iqr_filter(losses: DataFrame, columns: tuple[str, ...] = ("csi", "angle", "l
     return kept
 
 
-def choose_test_months(seed: int) -> tuple[int, ...]:
-    """One month from each season, drawn with a seeded generator (reported by the caller)."""
-    rng = np.random.default_rng(seed)
-    return tuple(int(rng.choice(season)) for season in SEASONS)
-
-
 def seasonal_split(rows: DataFrame, test_months: tuple[int, ...] = DEFAULT_TEST_MONTHS) -> DataFrame:
     split = F.when(F.month("day").isin(*test_months), F.lit("test")).otherwise(F.lit("train"))
     return rows.select(*LOSS_COLUMNS, split.alias("split"))
