@@ -23,7 +23,6 @@ from trackloss.operators.joins import small
 
 LOSS_COLUMNS = ["plant_id", "day", "csi", "angle", "loss_pct"]
 DEFAULT_TEST_MONTHS = (2, 4, 7, 10)
-SEASONS = ((12, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11))
 MAX_DEGREE = 4
 N_FOLDS = 5
 
