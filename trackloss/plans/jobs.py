@@ -7,6 +7,8 @@ folder (see :func:`trackloss.session.work_dir`).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from trackloss.plans.fleet import Fleet
 from trackloss.sources import catalog, telemetry
 from trackloss.sources.tables import Inputs
 
+log = logging.getLogger(__name__)
+
 
 # -- sources --------------------------------------------------------------------------------
 def telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,6 +352,7 @@ def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trackloss.session import new_run_dir
     chosen = modelling.model_selection(_split(spark, tables_dir)).checkpoint(eager=True)
     path = new_run_dir(spark, "model_selection")
+    log.info("the chosen models are stored in %s/models", path)
     chosen.write.mode("overwrite").partitionBy("plant_id").parquet(path + "/models")
     return chosen
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,8 +37,8 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for written stage tables, checkpoints and stream state.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (a shared file system
-    every executor can reach).  Only where the session names none, as in local tests, a fresh
-    folder is created and registered as the checkpoint folder.
+    every executor can reach).  Only a local session that names none, as in tests, gets a fresh
+    folder, registered as the checkpoint folder; elsewhere a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -47,6 +47,8 @@ def work_dir(spark: SparkSession) -> str:
     if not configured:
         configured = current
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         # spark.checkpoint.dir is a start-up setting; at run time only the context's
         # checkpoint folder can still be set.
         configured = tempfile.mkdtemp(prefix="trackloss-")
@@ -56,11 +58,4 @@ def work_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run of a job, below :func:`work_dir`."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

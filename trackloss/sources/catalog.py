@@ -82,11 +82,12 @@ def catalog_validation(plant_sites: DataFrame, gen_units: DataFrame, loss_terms:
 def require_inputs(validation: DataFrame, required: tuple[str, ...] = ("no_gti", "no_ghi")) -> None:
     """Fail early, naming plant and input, when a plant lacks a required input.
 
-    Only the (small) list of offending plants reaches the driver."""
-    bad = validation.where(F.col("problem").isin(*required)).limit(50).collect()
-    if bad:
-        detail = ", ".join(f"plant {r.plant_id}: {r.problem}" for r in bad)
-        raise ValueError(f"inputs missing before the build: {detail}")
+    The message gives the number of problems and the first of them as examples."""
+    bad = validation.where(F.col("problem").isin(*required))
+    examples = bad.orderBy("plant_id", "problem").limit(20).collect()
+    if examples:
+        detail = ", ".join(f"plant {r.plant_id}: {r.problem}" for r in examples)
+        raise ValueError(f"{bad.count()} inputs missing before the build, such as {detail}")
 
 
 # Equivalent SQL (DuckDB) for the catalogue jobs; compared with the Spark jobs in the tests.

@@ -7,17 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloss.functions.numeric import on_ten_minute_grid, parse_reading
+from trackloss.sources.tables import path_exists
 from trackloss.sources.telemetry import TELEMETRY_KEY
 
 CLEAN_COLUMNS = TELEMETRY_KEY + ["loaded_at", "value"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def winners(raw: DataFrame) -> DataFrame:
     """One row per on-grid key: latest load, then greatest number (NULL only if all NULL)."""
     w = (raw.where(on_ten_minute_grid(F.col("ts")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -77,6 +76,12 @@ class MissingInputError(FileNotFoundError):
     """A required input table is absent."""
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system Spark resolves ``path`` to."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -89,7 +94,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, required: bool =
     """
     path = table_path(tables_dir, name)
     schema = RAW_SCHEMAS[name]
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         if required:
             raise MissingInputError(f"input table '{name}' not found at {path}")
         log.warning("optional input %s absent at %s; treated as empty", name, path)

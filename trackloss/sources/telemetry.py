@@ -47,10 +47,10 @@ def weather_ingest(weather_raw: DataFrame) -> DataFrame:
 
 def channel_names(irradiance_raw: DataFrame) -> DataFrame:
     """Sensor name of every telemetry column by position; header from the latest load."""
-    per_load = (irradiance_raw.groupBy("plant_id", "kind", "col_pos", "loaded_at")
-                .agg(F.min("source_col").alias("source_col")))
-    channels = (per_load.groupBy("plant_id", "kind", "col_pos")
-                .agg(F.max(F.struct("loaded_at", "source_col")).alias("w"))
+    # The smallest age is the latest load; a row without a load time or a header comes last.
+    age = F.expr("timestamp_ntz'2200-01-01' - coalesce(loaded_at, timestamp_ntz'1900-01-01')")
+    header = F.struct(age.alias("age"), F.col("source_col").isNull().alias("unnamed"), "source_col")
+    channels = (irradiance_raw.groupBy("plant_id", "kind", "col_pos").agg(F.min(header).alias("w"))
                 .select("plant_id", "kind", "col_pos", F.col("w.source_col").alias("source_col")))
     gti_rank = F.dense_rank().over(Window.partitionBy("plant_id", "kind").orderBy("col_pos"))
     return channels.select("plant_id", "kind", "col_pos",
