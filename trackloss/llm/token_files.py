@@ -17,7 +17,6 @@ import os
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,12 +28,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackloss.llm.chunks import bounded_batches, byte_level_cuts, dictionary, gather
+from trackloss.llm.chunks import BEFORE_WORD, bounded_batches, byte_level_cuts, dictionary, gather
 from trackloss.llm.storage import shared_path, stored
 
 SKIPPABLE, SEEKABLE, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 FRAME_TOKENS = 1 << 18
 CACHED = 800_000
+JOINED = 100
 
 MANIFEST = "shard int, path string, n_docs long, n_tokens long"
 STORED = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -127,16 +127,41 @@ def open_file(path: str):
 
 @lru_cache(maxsize=1)
 def _tokenizer(content: str):
-    """The tokenizer and the chunks encoded so far; both serve all tasks of a worker."""
+    """The tokenizer, the bytes that each id stands for, and the chunks encoded so far, for all tasks of a worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     own = Tokenizer.from_str(content)
     own.no_truncation()
     own.no_padding()
-    return own, {}
-
-
-def _encoded(tokenizer, texts: pa.Array, cache: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.zeros(own.get_vocab_size(), dtype=np.int64)
+    for token, i in own.get_vocab().items():
+        sizes[i] = len(token)  # the vocabulary writes each byte as one character
+    return own, sizes, {}
+
+
+def _joins(chunk: str) -> bool:
+    return len(chunk) > 1 and chunk[0] == " " and bool(BEFORE_WORD[ord(chunk[1]) if chunk[1] < "\x80" else chunk[1].encode()[0]])
+
+
+def _encode_chunks(tokenizer, sizes: np.ndarray, chunks: list[str]) -> Iterator[bytes]:
+    """Ids of each chunk.  Chunks are encoded many at a time, which saves most calls; one that does not
+    begin with a space and a word starts a new text, as it could grow together with the one before it."""
+    texts, part = [], []
+    for chunk in chunks:
+        if part and (len(part) == JOINED or not _joins(chunk)):
+            texts.append("".join(part))
+            part = []
+        part.append(chunk)
+    texts.append("".join(part))
+    ids = np.concatenate([np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(c.encode()) for c in chunks])) + 1
+    data, begin = ids.tobytes(), 0
+    for end in (4 * ends).tolist():
+        yield data[begin:end]
+        begin = end
+
+
+def _encoded(tokenizer, sizes: np.ndarray, texts: pa.Array, cache: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of whole texts; each distinct chunk is encoded once per worker."""
     rows, codes, chunks, _ = dictionary(texts, byte_level_cuts)
     missing = [c for c in chunks if c not in cache]
@@ -145,7 +170,7 @@ def _encoded(tokenizer, texts: pa.Array, cache: dict[str, bytes]) -> tuple[np.nd
         missing = chunks
     for k in range(0, len(missing), 10_000):
         some = missing[k: k + 10_000]
-        cache.update(zip(some, (array("i", e.ids).tobytes() for e in tokenizer.encode_batch(some, add_special_tokens=False))))
+        cache.update(zip(some, _encode_chunks(tokenizer, sizes, some)))
     lists = [cache[c] for c in chunks]
     borders = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)) // 4)]).astype(np.int64)
     ids, ends = gather(np.frombuffer(b"".join(lists), dtype=np.int32), borders, codes.astype(np.int64))
@@ -163,7 +188,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        (tokenizer, cache), writer = _tokenizer(shared.value), None
+        (tokenizer, sizes, cache), writer = _tokenizer(shared.value), None
         shard = TaskContext.get().partitionId()
         path = f"{folder}/part-{shard:05d}-{uuid.uuid4().hex[:12]}.zst"
         system, name = fs.FileSystem.from_uri(path)
@@ -173,7 +198,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
                 system.create_dir(os.path.dirname(name), recursive=True)
                 out = system.open_output_stream(name, compression=None)
                 writer = TokenFileWriter(out, width)
-            ids, borders = _encoded(tokenizer, batch.column("text"), cache)
+            ids, borders = _encoded(tokenizer, sizes, batch.column("text"), cache)
             for doc_id, begin, end in zip(batch.column("doc_id").to_pylist(), borders[:-1], borders[1:]):
                 writer.add(-1 if doc_id is None else doc_id, np.append(ids[begin:end], end_id))
         if writer is not None:
