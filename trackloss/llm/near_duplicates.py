@@ -38,7 +38,8 @@ def _key(values: np.ndarray) -> int:
     return int(mixed(np.array([values.sum(dtype=np.uint64) + np.uint64(len(values))]))[0].astype(np.int64))
 
 
-def _bitmap(values: np.ndarray) -> bytes:
+def bitmap(values: np.ndarray) -> bytes:
+    """Bits that the values of a set switch on, packed."""
     bits = np.zeros(BITMAP_BITS, dtype=bool)
     bits[(values & np.uint64(BITMAP_BITS - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
@@ -54,7 +55,7 @@ def describe(docs: DataFrame) -> DataFrame:
             sets = shingle_sets(batch.column("text"), WORDS)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_key(s) if len(s) else None for s in sets], pa.int64()), pa.array([_bitmap(s) for s in sets], pa.binary()),
+                pa.array([_key(s) if len(s) else None for s in sets], pa.int64()), pa.array([bitmap(s) for s in sets], pa.binary()),
                 pa.nulls(len(sets), pa.int64())], names=names)
             found, n = np.unique(np.concatenate(sets), return_counts=True)
             often, at = np.unique(np.concatenate([often, found[n > 2]]), return_inverse=True)

@@ -3,8 +3,9 @@
 Texts are cut into paragraphs by their words alone: a paragraph of 25 words starts at each position
 whose hash is the smallest within a stretch of 26.  Any passage of 50 words holds such a position, so
 documents that share it share a paragraph, whatever stands around it.  Paragraphs with a common
-MinHash band collide; different ones are compared by the Jaccard similarity of their shingles, and
-linked ones form a component.  The first occurrence of each component stays, the others are removed.
+MinHash band collide; different ones are compared by the Jaccard similarity of their shingles, first
+with one of their band and then, where that leaves them apart, with each other.  Linked ones form a
+component.  The first occurrence of each component stays, the others are removed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from trackloss.llm.chunks import bounded_batches, text_buffers
 from trackloss.llm.contraction import components_of
+from trackloss.llm.near_duplicates import bitmap, pairs_apart
 from trackloss.llm.shingles import mixed, window_hashes, word_hashes
 from trackloss.llm.storage import stored
 from trackloss.operators.joins import shuffled, small
@@ -65,6 +67,13 @@ def _contents(shingles: np.ndarray) -> np.ndarray:
     return mixed((shingles * FACTORS[: len(WITHIN)]).sum(axis=1, dtype=np.uint64)).astype(np.int64)
 
 
+def _bands(shingles: np.ndarray) -> np.ndarray:
+    """MinHash bands of each paragraph, a row per band."""
+    if not len(shingles):
+        return np.zeros((BANDS, 0), np.uint64)
+    return np.stack([mixed((shingles * FACTORS[-1 - band]).min(axis=1) + np.uint64(band)) for band in range(BANDS)])
+
+
 def collisions(docs: DataFrame, buckets: int) -> DataFrame:
     """Paragraphs whose band another document or another content shares: ``content``, ``doc_id``,
     ``begin``, ``end`` and, of different contents in a band, the smallest one as ``other``."""
@@ -76,8 +85,7 @@ def collisions(docs: DataFrame, buckets: int) -> DataFrame:
             entries = np.zeros((BANDS, len(row)), dtype=kind)
             entries["content"], entries["begin"], entries["end"] = _contents(shingles), begin, end
             entries["doc"] = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)[row]
-            for band in range(BANDS):
-                entries["band"][band] = mixed((shingles * FACTORS[-1 - band]).min(axis=1) + np.uint64(band)) if len(row) else 0
+            entries["band"] = _bands(shingles)
             entries = entries.ravel()
             bucket = ((entries["band"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -103,8 +111,24 @@ def collisions(docs: DataFrame, buckets: int) -> DataFrame:
     return packed.groupBy("bucket").applyInPandas(meet, "content long, doc_id long, begin long, end long, other long").distinct()
 
 
-def similar_contents(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between different contents of a band with a similarity of at least 3/4."""
+def _sharing(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which bands the contents of ``sets`` are in (``holders``, ``key``), and ``key``, ``n``, ``bitmap`` of each."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64).reshape(-1, len(WITHIN))
+            distinct = [np.unique(s) for s in shingles]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("content"), pa.array([len(s) for s in distinct], pa.int64()), pa.array([bitmap(s) for s in distinct], pa.binary()),
+                pa.array(list(_bands(shingles).T.astype(np.int64)), pa.list_(pa.int64()))], names=["key", "n", "bitmap", "bands"])
+
+    described = stored(sets.mapInArrow(describe, "key long, n long, bitmap binary, bands array<long>"), "described")
+    return described.select(F.explode("bands").alias("holders"), "key"), described.select("key", "n", "bitmap")
+
+
+def similar_contents(found: DataFrame, docs: DataFrame, buckets: int = 12) -> DataFrame:
+    """Links ``(a, b)`` between different contents of a band with a similarity of at least 3/4.
+
+    They join all contents that such pairs join; pairs within a group that is joined already are left out."""
     pairs = stored(found.where("content <> other").select(F.col("other").alias("a"), F.col("content").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     places = stored(found.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(shuffled(wanted), "content"), "places")
@@ -127,9 +151,17 @@ def similar_contents(found: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.join(small(places.select("doc_id").distinct()), "doc_id", "left_semi").select("text")
     sets = stored(texts.mapInArrow(collect, "content long, shingles binary").join(shuffled(places.select("content")), "content", "left_semi")
                   .dropDuplicates(["content"]), "shingles")
-    both = pairs.join(shuffled(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x"))), "a") \
-        .join(shuffled(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y"))), "b")
-    return both.select("a", "b", "x", "y").mapInPandas(decide, "a long, b long")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(shuffled(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x"))), "a") \
+            .join(shuffled(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y"))), "b")
+        return stored(both.select("a", "b", "x", "y").mapInPandas(decide, "a long, b long"), "similar")
+
+    links = verified(pairs)
+    held, classes = _sharing(sets)
+    for nearest in (True, False):
+        links = links.union(verified(pairs_apart(held, classes, links, buckets, nearest)))
+    return links
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -142,7 +174,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size * BANDS // (80 * ENTRIES_PER_BUCKET)) + 12  # about one paragraph in 80 bytes
     found = stored(collisions(docs, buckets), "collisions")
-    members = stored(components_of(similar_contents(found, docs)), "passages")
+    members = stored(components_of(similar_contents(found, docs, buckets)), "passages")
     placed = stored(found.select("content", "doc_id", "begin", "end").distinct()
                     .join(shuffled(members.withColumnRenamed("node", "content")), "content", "left")
                     .select(F.coalesce("component", "content").alias("passage_id"), "doc_id", "begin", "end"), "occurrences")
