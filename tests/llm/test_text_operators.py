@@ -103,3 +103,16 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert [html_text.main_text(p) for p in (None, "", "<p", "<script>x")] == ["", "", "", ""]
     long = "This is the text of the page and it is the part that a reader of the site came for in the first place. " * 3
     assert html_text.main_text(f"<div>{long}</div><div><a href=x>{long}</a></div>") == long.strip()
+
+
+def test_text_outside_of_article_elements_is_found():
+    """Made-up pages that use <article> for comments and teasers."""
+    text = "This is the text of the page and it is the part that a reader of the site came for in the first place."
+    remark = "I have read all of this and it was a pleasure for me to see that it is on the web at last, so thank you."
+    page = f"<div class=post><p>{text}</div>{{}}"
+    assert html_text.main_text(page.format(f"<div id=comments><article class=comment><p>{remark}</article></div>")) == text
+    assert html_text.main_text(page.format(f"<article class=comment><p>{remark}</article>")) == text
+    assert html_text.main_text(page.format(f"<article><p><a href=/2>{remark}</a></article>")) == text
+    assert html_text.main_text(f"<nav><a href=/>Home</a><article class='post category-social'><p>{text}</article>") == text
+    foreign = "Zażółć gęślą jaźń " * 9
+    assert html_text.main_text(f"<nav>Menu</nav><article><p>{foreign}</article><footer>(c)</footer>") == foreign.strip()

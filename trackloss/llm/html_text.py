@@ -2,13 +2,16 @@
 
 A page is cut into blocks at block-level tags.  The first pass calls a block good or bad by the part
 it stands in, its length, its share of stop words and its share of linked text; short blocks without
-clear signs stay open.  The second pass gives those the label of the nearest decided block.
+clear signs stay open.  An article or main element lifts the label by one step, as pages also use
+these elements for comments and teasers, or not at all.  The second pass gives open blocks the label
+of the nearest decided block.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -44,32 +47,56 @@ FEW_STOPS, MANY_STOPS, MANY_LINKS = 0.1, 0.2, 0.5
 EXTRACTED = "page_id long, url string, text string, n_chars long"
 
 
+@dataclass
+class Element:
+    """An open element, the one around it, and whether it is boilerplate by itself."""
+    tag: str = ""
+    around: Element | None = None
+    boilerplate: bool = False
+    in_main: bool = False
+    closed: bool = False
+
+
 @dataclass
 class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-    excluded: bool = False
-    in_main: bool = False
+    element: Element = field(default_factory=Element)
+
+    @property
+    def in_main(self) -> bool:
+        return self.element.in_main
+
+    @property
+    def excluded(self) -> bool:
+        """Whether an element around it is boilerplate; one that is never closed ends where an article begins."""
+        element = self.element
+        while element is not None:
+            if element.boilerplate and (element.closed or element.in_main or not self.in_main):
+                return True
+            element = element.around
+        return False
 
 
 def _is_marked(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body", "article", "main") or not attributes:
+    if tag in ("html", "body", "main") or not attributes:
         return False
-    words = {w for m in HINTS.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
+    between = r"\s+" if tag == "article" else r"[^a-z0-9]+"  # articles name their topics and settings: category-social
+    words = {w for m in HINTS.finditer(attributes) for w in re.split(between, (m[1] or m[2] or m[3] or "").lower())}
     return bool(words & MARKS) or bool(HIDDEN.search(attributes))
 
 
 def split_blocks(page: str) -> list[Block]:
     """Blocks with text in page order."""
     blocks, now = [], Block()
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, excluded, in the main part
+    open_elements = [now.element]  # the first one is the page itself
     links, at = 0, 0
 
     def end_block() -> None:
         nonlocal now
         if any(not p.isspace() for p in now.parts):
             blocks.append(now)
-        now = Block(excluded=bool(open_tags) and open_tags[-1][1], in_main=bool(open_tags) and open_tags[-1][2])
+        now = Block(element=open_elements[-1])
 
     def add(text: str) -> None:
         if text:
@@ -90,22 +117,23 @@ def split_blocks(page: str) -> list[Block]:
             add(" ")
         elif tag == "a":
             links = 0 if closing else 1
-        elif tag in INLINE and not _is_marked(tag, match[3]) and (not closing or tag not in [t for t, _, _ in open_tags[-1:]]):
+        elif tag in INLINE and not _is_marked(tag, match[3]) and (not closing or tag != open_elements[-1].tag):
             continue
         elif closing:
-            if tag in (names := [t for t, _, _ in open_tags]):
-                del open_tags[len(names) - 1 - names[::-1].index(tag):]
+            if tag in (names := [e.tag for e in open_elements]):
+                at_tag = len(names) - 1 - names[::-1].index(tag)
+                for element in open_elements[at_tag:]:
+                    element.closed = element is open_elements[at_tag] or element.tag in CLOSED_BY_ITSELF
+                del open_elements[at_tag:]
             end_block()
             links = 0
         else:
-            if open_tags and open_tags[-1][0] in CLOSED_BY_ITSELF and (open_tags[-1][0] == tag or open_tags[-1][0] == "p"):
-                open_tags.pop()
-            if tag in MAIN and not any(t in MAIN for t, _, _ in open_tags):
-                open_tags.clear()  # parts before the article that were never closed end here
-            _, excluded, in_main = open_tags[-1] if open_tags else ("", False, False)
-            excluded |= tag in BOILERPLATE or tag in SKIPPED or _is_marked(tag, match[3]) or (tag == "header" and not in_main)
+            if open_elements[-1].tag in CLOSED_BY_ITSELF and open_elements[-1].tag in (tag, "p"):
+                open_elements.pop().closed = True
+            around = open_elements[-1]
+            boilerplate = tag in BOILERPLATE or tag in SKIPPED or _is_marked(tag, match[3]) or (tag == "header" and not around.in_main)
             if tag not in VOID and tag not in ("html", "body", "head"):
-                open_tags.append((tag, excluded, in_main or tag in MAIN))
+                open_elements.append(Element(tag, around, boilerplate, around.in_main or tag in MAIN))
             end_block()
             links = 0
     add(page[at:])
@@ -113,37 +141,36 @@ def split_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _first_label(text: str, block: Block) -> bool | None:
-    """True for text, False for anything else, None if the block is too short to tell."""
-    if block.excluded or block.linked > MANY_LINKS * len(text):
+def _first_label(text: str, block: Block, excluded: bool) -> bool | None:
+    """True for text, False for anything else, None if there are no clear signs."""
+    if excluded or block.linked > MANY_LINKS * len(text):
         return False
-    if block.in_main:
-        return True
     if len(text) < SHORT:
-        return None
+        return True if block.in_main else None
     words = text.lower().split()
     stops = sum(w.strip(".,;:!?()\"'*#$%&") in STOPS for w in words) / len(words)
-    if stops >= (FEW_STOPS if len(text) >= LONG else MANY_STOPS):
+    if stops >= (FEW_STOPS if len(text) >= LONG or block.in_main else MANY_STOPS):
         return True
-    return None if stops >= FEW_STOPS else False
+    return None if stops >= FEW_STOPS or block.in_main else False
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page: its blocks in page order, one per line; empty if there is none."""
-    blocks = [(b, " ".join("".join(b.parts).split())) for b in split_blocks(page or "")]
-    if any(b.in_main and not b.excluded for b, _ in blocks):
-        blocks = [(b, t) for b, t in blocks if b.in_main]
-    labels = [_first_label(t, b) for b, t in blocks]
-    decided = [i for i, label in enumerate(labels) if label is not None]
-    before, result, k = None, [], 0
-    for i, (_, text) in enumerate(blocks):
-        while k < len(decided) and decided[k] < i:
-            before, k = decided[k], k + 1
+    """The text of a page: its blocks in page order, one per line; empty if there is none.
+
+    What stands around an article says nothing about open blocks inside it; without a decided one
+    among its own blocks they are text."""
+    blocks = [(b, " ".join("".join(b.parts).split()), b.excluded) for b in split_blocks(page or "")]
+    labels = [_first_label(t, b, excluded) for b, t, excluded in blocks]
+    everywhere = [i for i, label in enumerate(labels) if label is not None]
+    inside = [i for i in everywhere if blocks[i][0].in_main and not blocks[i][2]]
+    result = []
+    for i, (block, text, _) in enumerate(blocks):
         label = labels[i]
         if label is None:
-            after = decided[k] if k < len(decided) else None
-            near = [j for j in (before, after) if j is not None]
-            label = labels[min(near, key=lambda j: abs(j - i))] if near else False
+            decided = inside if block.in_main else everywhere
+            k = bisect(decided, i)
+            near = decided[max(k - 1, 0): k + 1]
+            label = labels[min(near, key=lambda j: abs(j - i))] if near else block.in_main
         if label:
             result.append(text)
     return "\n".join(result)
