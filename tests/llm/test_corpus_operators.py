@@ -80,6 +80,25 @@ def test_repeated_passages(docs, rows):
     assert left.columns == docs.columns and left.count() == len(rows)
 
 
+def test_shared_passages_are_found_and_cut_whole(spark):
+    """Made-up texts around passages of 51 and 120 words; two of the documents also share the 8 words before one."""
+    rng = random.Random(4)
+    fresh = (f"w{i}" for i in range(10**6))
+    some = lambda n: [next(fresh) for _ in range(n)]
+    long, brief, lead = some(120), some(51), some(8)
+    rows, own = [], []
+    for i in range(12):
+        before, behind = some(rng.randrange(60)), some(rng.randrange(60))
+        rows.append((i, " ".join([*before, *(lead if i in (4, 6) else []), *(brief if i % 2 else long), *behind])))
+        own.append([*before, *(lead if i == 4 else []), *((brief if i % 2 else long) if i < 2 else []), *behind])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in repeated_passages.remove_repeats(docs).collect()} == dict(enumerate(own))
+    found = repeated_passages.find_repeats(docs).collect()
+    spans = sorted((r.doc_id, rows[r.doc_id][1][r.begin: r.end].split()) for r in found if r.first_doc_id < 2)
+    assert spans == [(i, brief if i % 2 else long) for i in range(12)]
+    assert len({r.passage_id for r in found if r.first_doc_id < 2}) == 2
+
+
 def test_similar_paragraphs_of_a_band_are_joined(spark):
     """Made-up passages, 20 copies each with 6 of 120 words changed."""
     rng = random.Random(8)

@@ -5,7 +5,11 @@ whose hash is the smallest within a stretch of 26.  Any passage of 50 words hold
 documents that share it share a paragraph, whatever stands around it.  Paragraphs with a common
 MinHash band collide; different ones are compared by the Jaccard similarity of their shingles, first
 with one of their band and then, where that leaves them apart, with each other.  Linked ones form a
-component.  The first occurrence of each component stays, the others are removed.
+component.
+
+A shared passage goes on for at most 25 words before its first and behind its last shared paragraph.
+There, occurrences are extended by the shingles that other documents have around the same passage;
+what overlaps becomes one span.  The first document with a passage keeps it, the others lose it.
 """
 
 from __future__ import annotations
@@ -74,6 +78,17 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
     return np.stack([mixed((shingles * FACTORS[-1 - band]).min(axis=1) + np.uint64(band)) for band in range(BANDS)])
 
 
+def _packed(entries: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row for each bucket of the hashes ``keys``, with its entries as bytes."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    entries, bucket = entries[order], bucket[order]
+    begins = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else []
+    parts = np.split(entries, begins[1:]) if len(bucket) else []
+    return pa.RecordBatch.from_arrays([pa.array(bucket[begins] if len(bucket) else [], pa.int64()),
+                                       pa.array([p.tobytes() for p in parts], pa.binary())], names=["bucket", "entries"])
+
+
 def collisions(docs: DataFrame, buckets: int) -> DataFrame:
     """Paragraphs whose band another document or another content shares: ``content``, ``doc_id``,
     ``begin``, ``end`` and, of different contents in a band, the smallest one as ``other``."""
@@ -86,14 +101,7 @@ def collisions(docs: DataFrame, buckets: int) -> DataFrame:
             entries["content"], entries["begin"], entries["end"] = _contents(shingles), begin, end
             entries["doc"] = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)[row]
             entries["band"] = _bands(shingles)
-            entries = entries.ravel()
-            bucket = ((entries["band"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            entries, bucket = entries[order], bucket[order]
-            begins = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else []
-            parts = np.split(entries, begins[1:]) if len(bucket) else []
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[begins] if len(bucket) else [], pa.int64()),
-                                              pa.array([p.tobytes() for p in parts], pa.binary())], names=["bucket", "entries"])
+            yield _packed(entries.ravel(), entries["band"].ravel(), buckets)
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         e = np.frombuffer(b"".join(rows["entries"]), dtype=kind)
@@ -164,13 +172,116 @@ def similar_contents(found: DataFrame, docs: DataFrame, buckets: int = 12) -> Da
     return links
 
 
+def _spans(group: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where a new span starts among parts sorted by ``group`` and ``begin``; overlapping parts are one span."""
+    new_group = np.concatenate([[False], group[1:] != group[:-1]])
+    base = np.cumsum(new_group) << 33
+    reach = np.maximum.accumulate(base + end)
+    return np.flatnonzero(np.concatenate([[True], (base + begin)[1:] >= reach[:-1]]))
+
+
+def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from ``first`` up to ``last`` (exclusive) of each pair, and which pair they are from."""
+    sizes = np.maximum(last - first, 0)
+    pair = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(pair)) - (np.cumsum(sizes) - sizes)[pair] + first[pair], pair
+
+
+def surroundings(seeds: DataFrame, docs: DataFrame, buckets: int) -> DataFrame:
+    """Shingles around the ``seeds`` that another document has at a passage which stays in the same document.
+
+    Returns ``doc_id``, ``begin``, ``end``, ``near`` (where the passage stays) and ``first_doc_id`` of the shingle."""
+    kind = np.dtype([("key", "<u8"), ("doc", "<i8"), ("near", "<i8"), ("begin", "<u4"), ("end", "<u4")])
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text"):
+            data, offsets = text_buffers(batch.column("text"))
+            words, borders, starts = word_hashes(batch.column("text"))
+            hashes, following = window_hashes(words, SHINGLE), np.append(starts, len(data))
+            lists = batch.column("seeds")
+            row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
+            begin, end, near = (lists.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(3))
+            a, b = np.searchsorted(starts, offsets[row] + begin), np.searchsorted(starts, offsets[row] + end)
+            order = np.lexsort((a, near, row))
+            row, near, a, b = row[order], near[order], a[order], b[order]
+            if not len(row):
+                continue
+            group = np.cumsum(np.concatenate([[False], (row[1:] != row[:-1]) | (near[1:] != near[:-1])]))
+            at = _spans(group, a, b)
+            row, near, a, b = row[at], near[at], a[at], np.maximum.reduceat(b, at)
+            doc, last = batch.column("doc_id").to_numpy(zero_copy_only=False)[row], borders[row + 1] - SHINGLE + 1
+            parts = []
+            for low, high, inner in ((a - PARAGRAPH, a, False), (b - SHINGLE + 1, b + PARAGRAPH - SHINGLE + 1, False),
+                                     (a, np.where(doc == near, b - SHINGLE + 1, a), True)):
+                word, run = _ranges(np.maximum(low, borders[row]), np.minimum(high, last))
+                part = np.zeros(len(word), dtype=kind)
+                part["key"] = mixed(hashes[word] + near[run].astype(np.uint64) * FACTORS[0])
+                part["doc"], part["near"], part["begin"] = doc[run], near[run], starts[word] - offsets[row[run]]
+                if not inner:  # the inside of a passage is there to be found, not to be extended
+                    part["end"] = np.minimum(following[word + SHINGLE], offsets[row[run] + 1]) - offsets[row[run]]
+                parts.append(part)
+            entries = np.concatenate(parts)
+            yield _packed(entries, entries["key"], buckets)
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        e = np.frombuffer(b"".join(rows["entries"]), dtype=kind)
+        e = e[np.argsort(e["key"], kind="stable")]
+        begins = np.flatnonzero(np.concatenate([[True], e["key"][1:] != e["key"][:-1]]))
+        sizes = np.diff(np.append(begins, len(e)))
+        lowest, highest = np.minimum.reduceat(e["doc"], begins), np.maximum.reduceat(e["doc"], begins)
+        found = np.repeat(lowest != highest, sizes) & (e["end"] > 0)
+        e, first = e[found], np.repeat(lowest, sizes)[found]
+        return pd.DataFrame({"doc_id": e["doc"], "begin": e["begin"].astype(np.int64), "end": e["end"].astype(np.int64),
+                             "near": e["near"], "first_doc_id": first})
+
+    own = stored(seeds.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end", "first_doc_id")).alias("seeds")), "seeds")
+    packed = docs.join(shuffled(own), "doc_id").select("doc_id", "text", "seeds").mapInArrow(show, "bucket long, entries binary")
+    return packed.groupBy("bucket").applyInPandas(meet, "doc_id long, begin long, end long, near long, first_doc_id long")
+
+
+def whole_passages(seeds: DataFrame, docs: DataFrame, buckets: int) -> DataFrame:
+    """The ``seeds`` (``passage_id``, ``doc_id``, ``begin``, ``end``, ``first_doc_id``) extended and merged.
+
+    Seeds that meet in some document and stay in the same one are one passage.  Words around it that only
+    later documents share are a passage of their own, which stays in the first of these."""
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "near", "begin"], kind="stable")
+        doc, near, begin, end, first, passage, seed = (rows[c].to_numpy() for c in (
+            "doc_id", "near", "begin", "end", "first_doc_id", "passage_id", "seed"))
+        group = np.cumsum(np.concatenate([[False], (doc[1:] != doc[:-1]) | (near[1:] != near[:-1])]))
+        at = _spans(group, begin, end)
+        chain = np.repeat(np.arange(len(at)), np.diff(np.append(at, len(rows))))
+        node = np.minimum.reduceat(np.where(seed, passage, np.iinfo(np.int64).max), at)[chain]
+        links = np.unique(np.stack([node[seed], passage[seed]]), axis=1)
+        kept = np.logical_or.reduceat(seed, at)[chain]  # a shingle that no seed leads to is no part of the passage
+        order = np.flatnonzero(kept)
+        order = order[np.lexsort((begin[order], first[order], chain[order]))]
+        doc, near, begin, end, first, node, chain = (x[order] for x in (doc, near, begin, end, first, node, chain))
+        at = _spans(np.cumsum(np.concatenate([[False], (chain[1:] != chain[:-1]) | (first[1:] != first[:-1])])), begin, end) \
+            if len(order) else order
+        spans = pd.DataFrame({"doc_id": doc[at], "begin": begin[at], "end": np.maximum.reduceat(end, at) if len(at) else end, "near": near[at],
+                              "first_doc_id": first[at], "node": node[at], "other": node[at]})
+        nothing = np.full(links.shape[1], -1)
+        return pd.concat([spans, pd.DataFrame({"doc_id": nothing, "begin": nothing, "end": nothing, "near": nothing,
+                                               "first_doc_id": nothing, "node": links[0], "other": links[1]})])
+
+    parts = seeds.select("doc_id", "begin", "end", F.col("first_doc_id").alias("near"), "first_doc_id", "passage_id", F.lit(True).alias("seed")) \
+        .unionByName(surroundings(seeds, docs, buckets).withColumns({"passage_id": F.lit(0).cast("long"), "seed": F.lit(False)}))
+    merged = stored(parts.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket")).applyInPandas(
+        merge, "doc_id long, begin long, end long, near long, first_doc_id long, node long, other long"), "merged")
+    named = stored(components_of(merged.where("begin < 0").select(F.col("node").alias("a"), F.col("other").alias("b"))), "named")
+    passage = F.when(F.col("first_doc_id") == F.col("near"), F.col("component")).otherwise(F.xxhash64("component", "first_doc_id"))
+    return merged.where("begin >= 0").join(shuffled(named), "node").select(
+        "doc_id", "begin", "end", passage.alias("passage_id"), "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("kept")).distinct()
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """Occurrences of paragraphs that several documents of ``docs`` (``doc_id``, ``text``) contain.
+    """Occurrences of passages that several documents of ``docs`` (``doc_id``, ``text``) contain.
 
     Returns ``doc_id``, ``begin`` and ``end`` (bytes of the UTF-8 text), ``passage_id``, ``first_doc_id``
     (where it stays) and ``kept``.  Texts of fewer than 25 words, null ones among them, have no
     paragraphs.  Rows that repeat a ``doc_id`` count as one document, and a null id as -1."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size * BANDS // (80 * ENTRIES_PER_BUCKET)) + 12  # about one paragraph in 80 bytes
     found = stored(collisions(docs, buckets), "collisions")
@@ -180,8 +291,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                     .select(F.coalesce("component", "content").alias("passage_id"), "doc_id", "begin", "end"), "occurrences")
     first = placed.groupBy("passage_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")) \
         .where("first_doc_id <> last").drop("last")
-    return placed.join(shuffled(stored(first, "first")), "passage_id").select(
-        "doc_id", "begin", "end", "passage_id", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("kept"))
+    seeds = stored(placed.join(shuffled(stored(first, "first")), "passage_id"), "shared")
+    return whole_passages(seeds, docs, buckets)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
