@@ -174,6 +174,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.sample(docs.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    rows = [(i, "x" * 400, "a" if i % 100 > 9 else "b" if i % 100 else "c", "en") for i in range(10000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    raw = {"a": 0.9 ** 0.7, "b": 0.09 ** 0.7, "c": 0.01 ** 0.7}
+    drawn = mixing.draw(docs).groupBy("source").count().toPandas().set_index("source")["count"]
+    assert abs(drawn.sum() / len(rows) - 0.5) < 0.02
+    assert abs(drawn["c"] / drawn.sum() / (raw["c"] / sum(raw.values())) - 1) < 0.15
+    for r in mixing.shares(docs).where("dimension = 'source'").collect():
+        assert abs(r.target - raw[r.value] / sum(raw.values())) < 1e-6 and abs(r.expected / r.target - 1) < 0.01
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert exact_dedup.find_copies(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0

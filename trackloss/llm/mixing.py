@@ -2,11 +2,14 @@
 
 Token totals per combination of source, language and topic are scaled to each target in turn
 (iterative proportional fitting) until all of them hold.  The fitted over the actual total of a
-combination is the weight of its documents, and their chance to be drawn is in proportion to it.
+combination is the weight of its documents, and how often they are drawn is in proportion to it: a
+document of a small source can be drawn several times.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ from trackloss.llm.storage import stored
 from trackloss.operators.joins import small
 
 DIMENSIONS = ("source", "lang", "topic")
-ROUNDS, TOLERANCE = 4, 0.01
+SMOOTHING = {"source": 0.7, "lang": 0.7, "topic": 1.0}
+ROUNDS, TOLERANCE, SEED = 4, 0.01, 17
 
 #: Topic of a text by the first of these patterns found in it; none: general.
 TOPICS = (("legal", r"(?i)licen[sc]e|copyright|warranty"), ("technical", r"https?://|[A-Za-z_] = "),
@@ -58,7 +62,9 @@ def fit(cells: DataFrame, smoothing: dict[str, float]) -> DataFrame:
 
 
 def probabilities(docs: DataFrame, smoothing: dict[str, float] | None = None, keep: float = 0.5) -> DataFrame:
-    """Chance of every combination to be drawn: the dimensions, ``weight`` and ``probability``.
+    """How often each combination is drawn: the dimensions, ``tokens``, ``weight`` and ``probability``.
+
+    A ``probability`` above 1 is the expected number of draws of each document.
 
     The target share of a value is its actual share to the power of its dimension's ``smoothing``
     (1 keeps the shares, 0 makes them equal), and ``keep`` is the part of all tokens to draw."""
@@ -67,7 +73,7 @@ def probabilities(docs: DataFrame, smoothing: dict[str, float] | None = None, ke
 
 def _chances(rows: DataFrame, smoothing: dict[str, float] | None, keep: float) -> DataFrame:
     """:func:`probabilities` of documents that :func:`weighted` has read."""
-    smoothing = smoothing or {"source": 0.7, "lang": 0.7, "topic": 1.0}
+    smoothing = smoothing or SMOOTHING
     cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     for d, power in smoothing.items():
@@ -75,35 +81,46 @@ def _chances(rows: DataFrame, smoothing: dict[str, float] | None, keep: float) -
         norm = raw.agg(F.sum("raw")).first()[0] or 1.0
         cells = cells.join(raw.select(d, (F.col("raw") / norm * total).alias(f"to_{d}")), d)
     weights = stored(fit(cells, smoothing).select(*DIMENSIONS, "tokens", (F.col("fitted") / F.col("tokens")).alias("weight")), "weights")
-    return weights.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * _scale(weights, keep * total)))
+    return weights.withColumn("probability", F.col("weight") * keep)
+
 
+def shares(docs: DataFrame, smoothing: dict[str, float] | None = None, keep: float = 0.5) -> DataFrame:
+    """``target`` and ``expected`` share of the drawn tokens for each ``value`` of each ``dimension``."""
+    smoothing = smoothing or SMOOTHING
+    cells = probabilities(docs, smoothing, keep)
+    values = [cells.groupBy(F.lit(d).alias("dimension"), F.col(d).alias("value")).agg(
+        F.pow(F.sum("tokens"), F.lit(power)).alias("raw"), F.sum(F.col("tokens") * F.col("probability")).alias("drawn"))
+        for d, power in smoothing.items()]
+    return reduce(DataFrame.unionByName, values).select(
+        "dimension", "value", (F.col("raw") / _total("dimension", "raw")).alias("target"),
+        (F.col("drawn") / _total("dimension", "drawn")).alias("expected"))
 
-def _scale(weights: DataFrame, wanted: float) -> float:
-    """Factor on the weights at which the expected tokens are ``wanted``, no chance being above 1.
 
-    Combinations are certain from the largest weight down; the rest share what is still wanted."""
-    down = Window.orderBy(F.desc("weight"), *DIMENSIONS)
-    placed = weights.select(
-        "weight", F.coalesce(F.sum("tokens").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("certain"),
-        F.sum(F.col("tokens") * F.col("weight")).over(down.rowsBetween(0, Window.unboundedFollowing)).alias("rest"))
-    scale = (F.lit(wanted) - F.col("certain")) / F.col("rest")
-    found = placed.select("weight", scale.alias("scale")).where("scale * weight <= 1 + 1e-9").agg(F.max("scale")).first()[0]
-    return found if found is not None else 0.0
+def _drawn(docs: DataFrame, keep: float, seed: int) -> DataFrame:
+    """Documents that are drawn, and how often (``draws``)."""
+    rows = stored(weighted(docs), "weighted")
+    chance = _chances(rows, None, keep).select(*DIMENSIONS, "weight", "probability")
+    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    whole = F.floor("probability")
+    draws = (whole + (place < F.col("probability") - whole).cast("long")).cast("int")
+    return rows.join(small(chance), list(DIMENSIONS)).withColumn("draws", draws).where("draws > 0")
 
 
-def sample(docs: DataFrame, keep: float = 0.5, seed: int = 17) -> DataFrame:
-    """The drawn documents: ``doc_id``, dimensions, ``tokens``, ``weight``, ``probability``.
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row as often as ``draws`` says."""
+    return rows.withColumn("draws", F.explode(F.sequence(F.lit(1), "draws")))
+
+
+def sample(docs: DataFrame, keep: float = 0.5, seed: int = SEED) -> DataFrame:
+    """The drawn documents: ``doc_id``, dimensions, ``tokens``, ``weight``, ``probability``; a row per draw.
 
     The draw depends on ``doc_id`` and ``seed`` alone, so it can be repeated, and rows that repeat
     an id are drawn together.  Texts without any tokens are never drawn."""
-    rows = stored(weighted(docs), "weighted")
-    chance = _chances(rows, None, keep).select(*DIMENSIONS, "weight", "probability")
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    return rows.join(small(chance), list(DIMENSIONS)).where(drawn < F.col("probability")) \
-        .select("doc_id", *DIMENSIONS, "tokens", "weight", "probability")
+    return _repeated(_drawn(docs, keep, seed)).select("doc_id", *DIMENSIONS, "tokens", "weight", "probability")
 
 
 def draw(docs: DataFrame, keep: float = 0.5) -> DataFrame:
-    """The drawn rows of ``docs`` with all their columns."""
-    drawn = stored(sample(docs, keep).select("doc_id").distinct(), "drawn")
-    return docs.join(small(drawn), "doc_id", "left_semi").select(*docs.columns)
+    """The drawn rows of ``docs`` with all their columns, each as often as it is drawn."""
+    drawn = stored(_drawn(docs, keep, SEED).groupBy("doc_id").agg(F.max("draws").alias("draws")), "drawn")
+    row = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return _repeated(row.join(small(drawn), "doc_id")).select(*[F.col(f"row.`{c}`") for c in docs.columns])
