@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trackloss.llm import (bpe, exact_dedup, html_text, mixing, near_duplicates, quality, repeated_passages, token_counts, token_files,
+from trackloss.llm import (bpe, exact_dedup, html_text, merkle, mixing, near_duplicates, quality, repeated_passages, token_counts, token_files,
                            url_filter)
 
 
@@ -70,3 +71,17 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents repeat passages of other documents."""
     return repeated_passages.find_repeats(_table(spark, tables_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests and proofs of every document, checked against a copy in which half of the texts lost their line breaks."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    docs = _table(spark, tables_dir, "documents")
+    own = merkle.leaf_digest([F.col(c) for c in [*columns, "text"]])
+    altered = merkle.leaf_digest([*[F.col(c) for c in columns], F.translate("text", "\n", "")])
+    hit = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False))
+    leaves = docs.select("doc_id", "source", own.alias("leaf"), F.when(hit, altered).otherwise(own).alias("copy"))
+    listed = merkle.manifest(leaves, "source", "doc_id", "leaf")
+    return listed.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("proof")).alias("proof_sha256"),
+                         merkle.fold(F.col("copy"), F.col("proof")).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
