@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloss.llm import (bpe, exact_dedup, html_text, merkle, mixing, near_duplicates, quality, repeated_passages, token_counts, token_files,
+from trackloss.llm import (bpe, exact_dedup, fill_middle, html_text, merkle, mixing, near_duplicates, quality, repeated_passages, token_counts, token_files,
                            url_filter)
 
 
@@ -85,3 +85,10 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listed.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("proof")).alias("proof_sha256"),
                          merkle.fold(F.col("copy"), F.col("proof")).alias("folded_root")) \
         .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and the text rebuilt from that, as digests."""
+    made = fill_middle.restore(fill_middle.fill_in_middle(_table(spark, tables_dir, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2("restored", 256).alias("restored_sha256"))
