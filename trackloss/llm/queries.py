@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloss.llm import (bpe, exact_dedup, fill_middle, html_text, merkle, mixing, near_duplicates, quality, repeated_passages, token_counts, token_files,
-                           url_filter)
+from trackloss.llm import (bpe, contamination, exact_dedup, fill_middle, html_text, merkle, mixing, near_duplicates, quality,
+                           repeated_passages, token_counts, token_files, url_filter)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,10 @@ def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     made = fill_middle.restore(fill_middle.fill_in_middle(_table(spark, tables_dir, "documents")))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents contain passages of benchmark items, and how much of them."""
+    found = contamination.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
