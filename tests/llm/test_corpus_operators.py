@@ -22,9 +22,9 @@ def rows():
     words = [f"w{i}" for i in range(4000)]
     passage = " ".join(rng.choices(words, k=60))
     out = [None, "", " \n", "one two", "ONE  two", "a b c d e", "a b c d e f"]
-    for _ in range(12):
-        base = rng.choices(words, k=rng.choice([6, 9, 30, 120]))
-        for changes in (0, 0, 1, 2, 4, 8):
+    for size in [6, 9, 30, 120] * 3 + [500, 700, 1600, 5000]:
+        base = rng.choices(words, k=size)
+        for changes in (0, 0, 1, 2, 4, 8) if size < 500 else (0, size // 38, size // 36, size // 34, size // 20):
             text = list(base)
             for _ in range(changes):
                 text[rng.randrange(len(text))] = rng.choice(words)
@@ -68,6 +68,23 @@ def test_near_duplicates(docs, rows):
     assert got == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def test_bitmaps_rule_out_unlike_sets_of_any_size_but_no_similar_ones():
+    """Made-up shingle hashes: sets with the highest number of differences allowed, and sets with nothing in common."""
+    rng = np.random.default_rng(1)
+    words = lambda sets: np.stack([np.frombuffer(near_duplicates.bitmap(s), np.uint64) for s in sets])
+    for n in (3, 100, 511, 513, 700, 1500, 9000, 60_000):
+        sets = [rng.integers(0, 1 << 63, n * 8 // 7 + 1).astype(np.uint64) for _ in range(20)]
+        pairs = [(s[: n], s[n // 7:][: n]) for s in sets] + [(s[: n], s[: n * 3 // 4]) for s in sets if n % 4 == 0]
+        unlike = [(x[:n], y[:n]) for x, y in zip(sets, sets[1:])]
+        for some, want in ((pairs, True), (unlike, False)):
+            a, b = ([p[k] for p in some] for k in (0, 1))
+            n_a, n_b = (np.array([len(s) for s in side]) for side in (a, b))
+            x, y = near_duplicates.halvings(n_a), near_duplicates.halvings(n_b)
+            bits = [np.bitwise_count(near_duplicates._part(p, i < j) ^ near_duplicates._part(q, j < i)).sum()
+                    for p, q, i, j in zip(words(a), words(b), x, y)]
+            assert (near_duplicates._may_link(n_a, n_b, np.maximum(x, y), np.array(bits)) == want).all(), n
+
+
 def test_repeated_passages(docs, rows):
     seen = {}
     for i, t, *_ in rows:

@@ -28,20 +28,26 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), BETWEEN), "")
 
 
-def with_windows(texts: DataFrame, length: int) -> DataFrame:
+def _following(column: str, first: Column, at: Column, size: int) -> list[Column]:
+    """``first``, the element of the array ``column`` at ``at``, and those behind it: ``size`` in all, null past the end."""
+    return [first, *[F.get(column, at + k) for k in range(1, size)]]
+
+
+def with_marks(texts: DataFrame, length: int) -> DataFrame:
     """``texts`` (``words``: hashes) with ``marks``, the mark of each window of ``length`` words."""
     run = (length + 1) // 2
-    runs = F.transform("words", lambda _, i: F.xxhash64(F.slice("words", i + 1, run), F.lit(length)))
+    runs = F.transform("words", lambda word, i: F.xxhash64(F.lit(length), *_following("words", word, i, run)))
+    width = length - run + 1
     marks = F.transform(F.slice("runs", 1, F.greatest(F.size("words") - length + 1, F.lit(0))),
-                        lambda _, i: F.array_min(F.slice("runs", i + 1, length - run + 1)))
+                        lambda own, i: F.least(*_following("runs", own, i, width)) if width > 1 else own)
     return texts.withColumn("runs", runs).withColumn("marks", marks).drop("runs")
 
 
 def windows(texts: DataFrame, length: int) -> DataFrame:
     """All windows of ``length`` words: the columns of ``texts`` but ``words``, ``begin``, ``end``, ``mark`` and hash ``content``."""
     found = F.transform("marks", lambda mark, i: F.struct(i.alias("begin"), (i + length).alias("end"), mark.alias("mark"),
-                                                          F.xxhash64(F.slice("words", i + 1, length)).alias("content")))
-    return with_windows(texts, length).withColumn("window", F.explode(found)).select(
+                                                          F.xxhash64(*_following("words", F.get("words", i), i, length)).alias("content")))
+    return with_marks(texts, length).withColumn("window", F.explode(found)).select(
         *[c for c in texts.columns if c != "words"], "window.*")
 
 
@@ -95,17 +101,18 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     lengths = sorted(r.length for r in known.select("length").distinct().collect())  # at most WINDOW rows
     key = F.md5("text").alias("key")
     rows = docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"), key)
-    texts = docs.where("text is not null").select(key, _hashed(words_of(F.col("text"))).alias("words"))
+    texts = docs.where("text is not null").select(key, "text")
+    hashed = lambda some: some.select("key", _hashed(words_of(F.col("text"))).alias("words"))
     marks = small(known.select("mark").distinct())
     hit = matches = None
     for length in lengths:
-        own = with_windows(texts, length).select("key", F.explode(F.array_distinct("marks")).alias("mark")).join(marks, "mark", "left_semi").select("key")
+        own = with_marks(hashed(texts), length).select("key", F.explode(F.array_distinct("marks")).alias("mark")).join(marks, "mark", "left_semi").select("key")
         hit = own if hit is None else hit.unionByName(own)
     if hit is None:
         return rows.select("doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
     hit = small(stored(hit.distinct(), "hits"))
     for length in lengths:
-        own = windows(texts.join(hit, "key", "left_semi"), length) \
+        own = windows(hashed(texts.join(hit, "key", "left_semi")), length) \
             .join(small(known.where(F.col("length") == length).drop("length")), ["mark", "content"]).select("key", "begin", "end", "owners")
         matches = own if matches is None else matches.unionByName(own)
     matches = stored(matches.distinct(), "matches")

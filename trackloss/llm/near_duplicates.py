@@ -2,9 +2,15 @@
 
 Equal sets are one class.  Every class shows the signatures of :mod:`signatures`; classes that share
 one are candidates.  In a first round the holders of a signature are compared with one of them, which
-joins groups of many copies with few comparisons; in a second round all pairs that share a signature
-and are still apart are compared.  A bitmap of each set bounds the number of differences from below
-and so rules out most pairs before their sets are fetched.  What remains is decided on the sets.
+joins groups of many copies with few comparisons.  In further rounds each class that is still apart from
+others of its group is compared with the nearest of them, as long as that finds links, and in the last one
+all pairs that are still apart are compared.  Bitmaps of the sets tell how many differences there are at
+least and so rule out most pairs before their texts are fetched.  What remains is decided on the sets.
+
+A large set would fill a bitmap, so it is represented by its shingles from a part of the universe, halved
+until about ``SAMPLED`` are left.  Similar sets have about as small a share of differences there as in
+whole; the bound leaves room for eight standard deviations, which a similar pair exceeds with a chance of
+less than one in a trillion.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ from trackloss.llm.storage import stored
 from trackloss.operators.joins import shuffled, small
 
 WORDS = 5
-BITMAP_BITS = 1024
+BITMAP_BITS, SAMPLED = 1024, 512
 COMMON, PROPOSED = 1 << 18, 1 << 15
 SIGNATURES_PER_BUCKET = 500_000
 BLOCK_ROWS = 128
@@ -38,10 +44,18 @@ def _key(values: np.ndarray) -> int:
     return int(mixed(np.array([values.sum(dtype=np.uint64) + np.uint64(len(values))]))[0].astype(np.int64))
 
 
-def bitmap(values: np.ndarray) -> bytes:
-    """Bits that the values of a set switch on, packed."""
-    bits = np.zeros(BITMAP_BITS, dtype=bool)
-    bits[(values & np.uint64(BITMAP_BITS - 1)).astype(np.int64)] = True
+def halvings(n: np.ndarray) -> np.ndarray:
+    """How often the universe is halved for sets of ``n`` shingles."""
+    return np.ceil(np.log2(np.maximum(n, SAMPLED) / SAMPLED)).astype(np.int64)
+
+
+def bitmap(values: np.ndarray, parts: int = 2) -> bytes:
+    """Bits that the values of a set switch on, packed; and the same for half the part of the universe, as
+    similar sets can differ by one halving."""
+    bits = np.zeros((parts, BITMAP_BITS), dtype=bool)
+    for k, level in enumerate(range(int(halvings(np.array(len(values)))), parts + int(halvings(np.array(len(values)))))):
+        own = values[values & np.uint64((1 << level) - 1) == 0]
+        bits[k, (own >> np.uint64(level) & np.uint64(BITMAP_BITS - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
@@ -128,13 +142,17 @@ def shared_signatures(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], bu
     return packed.groupBy("bucket").applyInPandas(meet, "holders long, key long").distinct()
 
 
-def _differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Differing bits of each pair of bitmaps (rows of 64-bit words)."""
-    return np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64)
+def _may_link(n_a: np.ndarray, n_b: np.ndarray, level: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether sets can be similar whose bitmaps after ``level`` halvings differ in ``bits``."""
+    expected = most_differences(n_a, n_b) / 2.0 ** level
+    limit = np.where(level > 0, expected + 8 * np.sqrt(expected) + 20, expected)
+    return (np.minimum(n_a, n_b) * WHOLE >= np.maximum(n_a, n_b) * PART) & (bits <= limit)
 
 
-def _may_link(n_a: np.ndarray, n_b: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    return (np.minimum(n_a, n_b) * WHOLE >= np.maximum(n_a, n_b) * PART) & (bits <= most_differences(n_a, n_b))
+def _part(words: np.ndarray, halved: bool) -> np.ndarray:
+    """The bitmap for a set's own part of the universe, or for half of it."""
+    size = BITMAP_BITS // 64
+    return words[..., size:] if halved else words[..., :size]
 
 
 def _words(bitmaps: pd.Series) -> np.ndarray:
@@ -150,8 +168,12 @@ def pairs_with_first(held: DataFrame, classes: DataFrame) -> DataFrame:
     def prune(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in parts:
             if len(p):
-                bits = _differences(_words(p["bits_a"]), _words(p["bits_b"]))
-                yield p.loc[_may_link(p["n_a"].to_numpy(), p["n_b"].to_numpy(), bits), ["a", "b"]]
+                n_a, n_b, a, b = p["n_a"].to_numpy(), p["n_b"].to_numpy(), _words(p["bits_a"]), _words(p["bits_b"])
+                x, y = halvings(n_a), halvings(n_b)
+                a = np.where((x < y)[:, None], _part(a, True), _part(a, False))
+                b = np.where((y < x)[:, None], _part(b, True), _part(b, False))
+                bits = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+                yield p.loc[_may_link(n_a, n_b, np.maximum(x, y), bits), ["a", "b"]]
 
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(prune, "a long, b long")
 
@@ -160,7 +182,7 @@ def pairs_apart(held: DataFrame, classes: DataFrame, links: DataFrame, buckets:
     """Pairs ``(a, b)`` of holders that ``links`` leave in different components, where a link is possible.
 
     Only members outside a group's largest component are compared with all others; with ``nearest``,
-    each of them gives only the pair with fewest differing bits."""
+    each of them gives only pairs with fewest differing bits, one for sets of about its size."""
     joined = shuffled(stored(components_of(links), "joined").withColumnRenamed("node", "key"))
     placed = stored(held.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key")), "placed")
     several = placed.groupBy("holders").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
@@ -171,24 +193,30 @@ def pairs_apart(held: DataFrame, classes: DataFrame, links: DataFrame, buckets:
         rows = rows.sort_values("holders", kind="stable")
         group, key, part = (rows[c].to_numpy() for c in ("holders", "key", "component"))
         n, words = rows["n"].to_numpy(), _words(rows["bitmap"])
+        level = halvings(n)
         ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
         found, begin = [np.zeros((2, 0), np.int64)], 0
         for end in ends.tolist():
             names, which, sizes = np.unique(part[begin:end], return_inverse=True, return_counts=True)
             apart = begin + np.flatnonzero(which != sizes.argmax())
-            for k in range(0, len(apart), BLOCK_ROWS):
-                own = apart[k: k + BLOCK_ROWS, None]
-                bits = np.zeros((len(own), end - begin), dtype=np.int64)
-                for w in range(words.shape[1]):
-                    bits += np.bitwise_count(words[own, w] ^ words[begin:end, w])
-                possible = _may_link(n[own], n[begin:end], bits) & (part[own] != part[begin:end])
-                if nearest:
-                    y = np.where(possible, bits, BITMAP_BITS + 1).argmin(axis=1)
-                    x = np.flatnonzero(possible[np.arange(len(own)), y])
-                    y = y[x]
-                else:
-                    x, y = np.nonzero(possible)
-                found.append(np.stack([key[own[x, 0]], key[begin + y]]))
+            for x_level in np.unique(level[apart]).tolist():
+                own_level = apart[level[apart] == x_level]
+                for y_level in (x_level - 1, x_level, x_level + 1):
+                    others = begin + np.flatnonzero(level[begin:end] == y_level)
+                    xs, ys = _part(words, x_level < y_level), _part(words, y_level < x_level)
+                    for k in range(0, len(own_level) if len(others) else 0, BLOCK_ROWS):
+                        own = own_level[k: k + BLOCK_ROWS, None]
+                        bits = np.zeros((len(own), len(others)), dtype=np.int64)
+                        for w in range(BITMAP_BITS // 64):
+                            bits += np.bitwise_count(xs[own, w] ^ ys[others, w])
+                        possible = _may_link(n[own], n[others], np.array(max(x_level, y_level)), bits) & (part[own] != part[others])
+                        if nearest:
+                            y = np.where(possible, bits, BITMAP_BITS + 1).argmin(axis=1)
+                            x = np.flatnonzero(possible[np.arange(len(own)), y])
+                            y = y[x]
+                        else:
+                            x, y = np.nonzero(possible)
+                        found.append(np.stack([key[own[x, 0]], key[others[y]]]))
             begin = end
         a, b = np.concatenate(found, axis=1)
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
@@ -197,6 +225,18 @@ def pairs_apart(held: DataFrame, classes: DataFrame, links: DataFrame, buckets:
     return members.groupBy(F.pmod("holders", F.lit(buckets)).alias("bucket")).applyInPandas(compare, "a long, b long").distinct()
 
 
+def all_links(links: DataFrame, held: DataFrame, classes: DataFrame, buckets: int, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``links`` and further ones, until no two classes that share a group and are similar are left apart.
+
+    Each round with the nearest ones at least halves the number of components that can be joined, so few
+    pairs remain for the last round, which compares all."""
+    nearest = True
+    while nearest:
+        more = verify(pairs_apart(held, classes, links, buckets, nearest=True))
+        links, nearest = links.union(more), not more.isEmpty()
+    return links.union(verify(pairs_apart(held, classes, links, buckets, nearest=False)))
+
+
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose sets have a similarity of at least 3/4, by the sets themselves."""
     pairs = stored(pairs, "pairs")
@@ -246,9 +286,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     buckets = total // (2 * SIGNATURES_PER_BUCKET) + 1
     held = stored(shared_signatures(docs, _common_shingles(described), max(buckets, 12)), "holders")
 
-    links = verified(pairs_with_first(held, classes), classes, docs)
-    for nearest in (True, False):
-        links = links.union(verified(pairs_apart(held, classes, links, max(buckets, 12), nearest), classes, docs))
+    links = all_links(verified(pairs_with_first(held, classes), classes, docs), held, classes, max(buckets, 12),
+                      lambda pairs: verified(pairs, classes, docs))
     groups = stored(components_of(links), "groups")
     home = classes.join(shuffled(groups.withColumnRenamed("node", "key")), "key", "left") \
         .select("key", "first_doc", F.coalesce("component", "key").alias("component"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from trackloss.llm.chunks import bounded_batches, text_buffers
 from trackloss.llm.contraction import components_of
-from trackloss.llm.near_duplicates import bitmap, pairs_apart
+from trackloss.llm.near_duplicates import all_links, bitmap
 from trackloss.llm.shingles import mixed, window_hashes, word_hashes
 from trackloss.llm.storage import stored
 from trackloss.operators.joins import shuffled, small
@@ -126,7 +126,7 @@ def _sharing(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64).reshape(-1, len(WITHIN))
             distinct = [np.unique(s) for s in shingles]
             yield pa.RecordBatch.from_arrays([
-                batch.column("content"), pa.array([len(s) for s in distinct], pa.int64()), pa.array([bitmap(s) for s in distinct], pa.binary()),
+                batch.column("content"), pa.array([len(s) for s in distinct], pa.int64()), pa.array([bitmap(s, 1) for s in distinct], pa.binary()),
                 pa.array(list(_bands(shingles).T.astype(np.int64)), pa.list_(pa.int64()))], names=["key", "n", "bitmap", "bands"])
 
     described = stored(sets.mapInArrow(describe, "key long, n long, bitmap binary, bands array<long>"), "described")
@@ -165,11 +165,7 @@ def similar_contents(found: DataFrame, docs: DataFrame, buckets: int = 12) -> Da
             .join(shuffled(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y"))), "b")
         return stored(both.select("a", "b", "x", "y").mapInPandas(decide, "a long, b long"), "similar")
 
-    links = verified(pairs)
-    held, classes = _sharing(sets)
-    for nearest in (True, False):
-        links = links.union(verified(pairs_apart(held, classes, links, buckets, nearest)))
-    return links
+    return all_links(verified(pairs), *_sharing(sets), buckets, verified)
 
 
 def _spans(group: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
