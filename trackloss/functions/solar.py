@@ -58,7 +58,8 @@ def solar_geometry(ts_utc: Column, latitude: Column, longitude: Column) -> dict[
     hour_angle = ((utc_minutes + 4.0 * longitude + eot_min) / 4.0 - 180.0) * DEG
     lat = latitude * DEG
     cos_z = F.sin(lat) * F.sin(decl) + F.cos(lat) * F.cos(decl) * F.cos(hour_angle)
-    cos_z = F.greatest(F.least(cos_z, F.lit(1.0)), F.lit(-1.0))
+    # least() and greatest() skip nulls, so an unknown place would pass for the sun overhead.
+    cos_z = F.when(cos_z.isNotNull(), F.greatest(F.least(cos_z, F.lit(1.0)), F.lit(-1.0)))
     return {
         "cos_zenith": cos_z,
         "zenith_deg": F.degrees(F.acos(cos_z)),
@@ -92,18 +93,28 @@ def erbs_diffuse_fraction(ghi: Column, cos_zenith: Column, extra_irradiance: Col
             .otherwise(F.lit(0.165)))
 
 
+def beam_and_diffuse(ghi: Column, cos_zenith: Column, zenith_deg: Column, extra_irradiance: Column) -> tuple[Column, Column]:
+    """Direct normal and diffuse horizontal irradiance that make up ``ghi`` (0 or more)."""
+    beam_ok = (zenith_deg <= 87.0) & (cos_zenith > 0)
+    dhi = F.when(beam_ok, ghi * erbs_diffuse_fraction(ghi, cos_zenith, extra_irradiance)).otherwise(ghi)
+    return F.when(beam_ok, (ghi - dhi) / cos_zenith).otherwise(F.lit(0.0)), dhi
+
+
+def plane_irradiance(ghi: Column, dni: Column, dhi: Column, theta: Column, cos_zenith: Column, sun_west: Column,
+                     albedo: float = DEFAULT_PV.albedo) -> Column:
+    """Irradiance on a tracker row at the rotation ``theta`` (radians, positive faces west)."""
+    cos_aoi = F.cos(theta) * cos_zenith + F.sin(theta) * sun_west
+    return (dni * F.greatest(cos_aoi, F.lit(0.0)) + dhi * (1.0 + F.cos(theta)) / 2.0
+            + ghi * albedo * (1.0 - F.cos(theta)) / 2.0)
+
+
 def stuck_plane_irradiance(ghi: Column, angle_deg: Column, cos_zenith: Column, zenith_deg: Column,
                            sun_west: Column, extra_irradiance: Column,
                            albedo: float = DEFAULT_PV.albedo) -> Column:
     """Irradiance on a tracker row held at ``angle_deg`` (positive faces west), from GHI."""
     g = F.greatest(ghi, F.lit(0.0))
-    beam_ok = (zenith_deg <= 87.0) & (cos_zenith > 0)
-    dhi = F.when(beam_ok, g * erbs_diffuse_fraction(g, cos_zenith, extra_irradiance)).otherwise(g)
-    dni = F.when(beam_ok, (g - dhi) / cos_zenith).otherwise(F.lit(0.0))
-    theta = angle_deg * DEG
-    cos_aoi = F.cos(theta) * cos_zenith + F.sin(theta) * sun_west
-    return (dni * F.greatest(cos_aoi, F.lit(0.0)) + dhi * (1.0 + F.cos(theta)) / 2.0
-            + g * albedo * (1.0 - F.cos(theta)) / 2.0)
+    dni, dhi = beam_and_diffuse(g, cos_zenith, zenith_deg, extra_irradiance)
+    return plane_irradiance(g, dni, dhi, angle_deg * DEG, cos_zenith, sun_west, albedo)
 
 
 def ac_power_kw(plane_irradiance: Column, amb_temp: Column, wind_speed: Column,

@@ -78,12 +78,17 @@ def _moments(train: DataFrame, by: list[str], degree: int) -> DataFrame:
          .select(*by, ((F.col("csi") - F.col("mc")) / _std_scale("sc")).alias("u"),
                  ((F.col("angle") - F.col("ma")) / _std_scale("sa")).alias("v"),
                  F.col("loss_pct").alias("y")))
+    return moment_sums(r, by, degree).join(st, "plant_id")
+
+
+def moment_sums(rows: DataFrame, by: list[str], degree: int) -> DataFrame:
+    """Per group the sums that a least-squares polynomial of ``y`` in ``u`` and ``v`` needs; they add up."""
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("y") * F.col("y")).alias("yy")]
     for p, q in monomials(2 * degree):
         aggs.append(F.sum(F.pow("u", p) * F.pow("v", q)).alias(f"m_{p}_{q}"))
     for p, q in monomials(degree):
         aggs.append(F.sum(F.col("y") * F.pow("u", p) * F.pow("v", q)).alias(f"b_{p}_{q}"))
-    return r.groupBy(*by).agg(*aggs).join(st, "plant_id")
+    return rows.groupBy(*by).agg(*aggs)
 
 
 def _solve(g: np.ndarray, b: np.ndarray, n: float, ridge: float = 0.0) -> np.ndarray | None:

@@ -46,15 +46,21 @@ class Fleet:
 
     def __init__(self, spark: SparkSession, tables_dir: str, loss_source: str = "computed",
                  reuse: str | None = "checkpoint", overrides: dict[str, DataFrame] | None = None,
-                 days: DataFrame | None = None):
+                 days: DataFrame | None = None, supplied: dict[str, DataFrame] | None = None):
         """``days`` (plant_id, day) restricts the computation to those plant-days (and needs
         their neighbours included for the smoothing); the grid keeps the calendar of the
-        whole input so that restricted and full runs agree on those days."""
+        whole input so that restricted and full runs agree on those days.
+
+        ``supplied`` replaces built-in physics by tables of the user, such as a better simulator's
+        output: ``clearsky`` (plant_id, ts, clearsky_ghi), ``expected`` (plant_id, ts, pac; with a
+        ``variant`` of avg or original, or for both) and ``stuck`` (plant_id, angle, ts, pac).  Stages
+        whose only use was to compute a supplied table, and their inputs, are not read."""
         self.spark = spark
         self.inputs = Inputs(spark, tables_dir, overrides)
         self.loss_source = loss_source
         self.reuse = reuse
         self.days = days
+        self.supplied = dict(supplied or {})
         if reuse == "checkpoint":
             work_dir(spark)
 
@@ -127,6 +133,8 @@ class Fleet:
 
     @cached_property
     def clearsky(self) -> DataFrame:
+        if "clearsky" in self.supplied:
+            return self.supplied["clearsky"].select("plant_id", "ts", "clearsky_ghi")
         return timeseries.clearsky(self.position)
 
     @cached_property
@@ -185,10 +193,16 @@ class Fleet:
     # -- power and losses -----------------------------------------------------------------
     @cached_property
     def expected(self) -> DataFrame:
+        if "expected" in self.supplied:
+            given = self.supplied["expected"]
+            variant = F.col("variant") if "variant" in given.columns else F.explode(F.array(F.lit("avg"), F.lit("original")))
+            return given.select("plant_id", variant.alias("variant"), F.lit(None).cast("int").alias("angle"), "ts", "pac")
         return power.expected_power(self.reference, self.weather, self.blocks)
 
     @cached_property
     def stuck(self) -> DataFrame:
+        if "stuck" in self.supplied:
+            return self.supplied["stuck"].select("plant_id", F.lit("avg").alias("variant"), "angle", "ts", "pac")
         return power.stuck_power(self.smoothed, self.position, self.weather, self.blocks)
 
     @cached_property

@@ -12,10 +12,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloss.operators import (classification, losses, modelling, power, quality, reports, screening,
-                                 timeseries)
+from trackloss.operators import (classification, equations, losses, modelling, outages, power, quality, reports,
+                                 screening, sensors, timeseries)
 from trackloss.plans.fleet import Fleet
-from trackloss.sources import catalog, telemetry
+from trackloss.session import new_run_dir
+from trackloss.sources import catalog, equation_store, telemetry
 from trackloss.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
@@ -349,7 +350,6 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The searched model per plant, saved as a term table below the working folder."""
-    from trackloss.session import new_run_dir
     chosen = modelling.model_selection(_split(spark, tables_dir)).checkpoint(eager=True)
     path = new_run_dir(spark, "model_selection")
     log.info("the chosen models are stored in %s/models", path)
@@ -390,6 +390,60 @@ def apply_fitted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return losses.outage_loss(profiles, i.loss_archive, terms)
 
 
+def publish_loss_equations(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The better of the configured and the freshly fitted equation of every plant, published as the next
+    version in ``root`` (by default a folder of its own), which outage estimates can read."""
+    split = _split(spark, tables_dir)
+    better = equations.better_equations(split, Inputs(spark, tables_dir).loss_terms, modelling.polynomial_fit(split))
+    root = root or new_run_dir(spark, "equations")
+    return equation_store.read_terms(spark, root, equation_store.publish(better, root))
+
+
+def shared_loss_equation(spark: SparkSession, tables_dir: str, degree: int = 3, root: str | None = None) -> DataFrame:
+    """An equation for every plant that is learned from all other plants, published in ``root`` as above."""
+    i = Inputs(spark, tables_dir)
+    plants = i.plant_sites.select("plant_id").unionByName(i.loss_archive.select("plant_id"))
+    shared = equations.shared_equations(_split(spark, tables_dir), plants, degree)
+    root = root or new_run_dir(spark, "shared-equations")
+    return equation_store.read_terms(spark, root, equation_store.publish(shared, root))
+
+
+# -- outages and sensors against the measurements -------------------------------------------
+def estimate_stuck_angles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed angle that explains each half-day best in which a sensor wasn't tracking."""
+    f = Fleet.shared(spark, tables_dir)
+    return outages.stuck_angles(f.split, f.flags, f.status, f.position)
+
+
+def outage_loss_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated outage losses beside the losses that the AC meter shows."""
+    f = Fleet.shared(spark, tables_dir)
+    return outages.loss_validation(f.outage_loss, f.expected, f.masked, f.inputs.outage_profiles)
+
+
+def outage_energy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected energy and energy lost to outages per plant and month, and for the fleet."""
+    f = Fleet.shared(spark, tables_dir)
+    return outages.energy_report(f.outage_loss, f.expected, f.grid, f.inputs.outage_profiles)
+
+
+def sensor_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly gain of each tracker-plane sensor against its peers, and its drift."""
+    f = Fleet.shared(spark, tables_dir)
+    return sensors.calibration(f.masked, f.intervals)
+
+
+def clock_offset_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes by which the clock of each plant's readings runs ahead of the sun, per month."""
+    f = Fleet.shared(spark, tables_dir)
+    return sensors.clock_offsets(f.telemetry, f.clearsky)
+
+
+def loss_from_tables(spark: SparkSession, tables_dir: str, clearsky: DataFrame, expected: DataFrame, stuck: DataFrame) -> DataFrame:
+    """The loss table from the user's own clear-sky and power tables (see :class:`Fleet`)."""
+    return Fleet(spark, tables_dir, supplied={"clearsky": clearsky, "expected": expected, "stuck": stuck}).loss_table
+
+
 # -- quality and freshness ------------------------------------------------------------------
 def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULLs, junk, off-grid, repeats, missing slots and late loads per column and day."""
@@ -423,7 +477,6 @@ def scenario_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_loss_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stage table for every plant into a fresh warehouse folder; stored row counts."""
     from trackloss.plans import builds
-    from trackloss.session import new_run_dir
     return builds.build_loss_warehouse(spark, tables_dir, new_run_dir(spark, "warehouse"))
 
 
@@ -435,7 +488,6 @@ def warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_telemetry_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine, clear-sky and both telemetry variants written and read back."""
     from trackloss.plans import builds
-    from trackloss.session import new_run_dir
     return builds.build_telemetry_tables(spark, tables_dir, new_run_dir(spark, "telemetry"))
 
 
