@@ -2,9 +2,9 @@
 
 Equal sets are one class.  Every class shows the signatures of :mod:`signatures`; classes that share
 one are candidates.  In a first round the holders of a signature are compared with one of them, which
-joins groups of many copies with few comparisons.  In further rounds each class that is still apart from
-others of its group is compared with the nearest of them, as long as that finds links, and in the last one
-all pairs that are still apart are compared.  Bitmaps of the sets tell how many differences there are at
+joins groups of many copies with few comparisons.  In the next one each class that is still apart from
+others of its group is compared with the nearest of them, and in the last one all pairs that are still
+apart are compared.  Bitmaps of the sets tell how many differences there are at
 least and so rule out most pairs before their texts are fetched.  What remains is decided on the sets.
 
 A large set would fill a bitmap, so it is represented by its shingles from a part of the universe, halved
@@ -226,15 +226,10 @@ def pairs_apart(held: DataFrame, classes: DataFrame, links: DataFrame, buckets:
 
 
 def all_links(links: DataFrame, held: DataFrame, classes: DataFrame, buckets: int, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``links`` and further ones, until no two classes that share a group and are similar are left apart.
-
-    Each round with the nearest ones at least halves the number of components that can be joined, so few
-    pairs remain for the last round, which compares all."""
-    nearest = True
-    while nearest:
-        more = verify(pairs_apart(held, classes, links, buckets, nearest=True))
-        links, nearest = links.union(more), not more.isEmpty()
-    return links.union(verify(pairs_apart(held, classes, links, buckets, nearest=False)))
+    """``links`` and further ones, until no two classes that share a group and are similar are left apart."""
+    for nearest in (True, False):
+        links = links.union(verify(pairs_apart(held, classes, links, buckets, nearest)))
+    return links
 
 
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
