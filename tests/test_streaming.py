@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from trackloss.sources.tables import RAW_SCHEMAS
 from trackloss.sources.telemetry import telemetry_ingest
@@ -31,6 +30,9 @@ def made_up_raw():
     rows.append((1, "gti", ts, 0, "POA 1", "555", ts + dt.timedelta(days=5)))         # exact repeat
     rows.append((1, "gti", D + dt.timedelta(hours=11, seconds=7), 0, "POA 1", "1", D + dt.timedelta(hours=12)))
     rows.append((1, "ghi", D + dt.timedelta(days=1, hours=8), 0, "GHI", " 12,5", D + dt.timedelta(days=1, hours=9)))
+    rows.append((1, "gti", D + dt.timedelta(hours=13, seconds=7), 0, "POA 1", "1", D + dt.timedelta(days=9)))   # late and off the grid
+    rows.append((1, "gti", D + dt.timedelta(days=40, seconds=7), 0, "POA 1", "1", D + dt.timedelta(days=60)))  # all that its day has
+    rows.append((1, "ghi", D + dt.timedelta(days=70), 0, "GHI", "5", D + dt.timedelta(days=70, hours=1)))  # its day is still open
     return rows
 
 
@@ -64,13 +66,13 @@ def test_stream_ingest_equals_batch_cleaning_across_restart(spark):
     want = telemetry_ingest(spark.createDataFrame(rows, RAW_SCHEMAS["irradiance_raw"]))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     quarantined = spark.read.parquet(paths["quarantine"])
-    assert quarantined.count() == 5
+    assert quarantined.count() == 7
     assert set(r.reason for r in quarantined.collect()) == {"off_grid", "not_numeric"}
 
 
 def brute_force_totals(rows):
     df = pd.DataFrame(rows, columns=["plant_id", "kind", "ts", "col_pos", "source_col", "reading", "loaded_at"])
-    df = df[(df.ts.dt.minute % 10 == 0) & (df.ts.dt.second == 0)].copy()
+    df["on_grid"] = (df.ts.dt.minute % 10 == 0) & (df.ts.dt.second == 0)
     df["value"] = pd.to_numeric(df.reading.str.strip(), errors="coerce")
     df.loc[~df.reading.str.strip().str.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?").fillna(False), "value"] = None
     df["day"] = df.ts.dt.normalize()
@@ -78,7 +80,7 @@ def brute_force_totals(rows):
     df["counted"] = df.loaded_at <= close
     out = {}
     for key, g in df.groupby(["plant_id", "kind", "col_pos", "day"]):
-        c = g[g.counted].sort_values(["loaded_at", "value"], na_position="first")
+        c = g[g.counted & g.on_grid].sort_values(["loaded_at", "value"], na_position="first")
         winners = c.groupby("ts").tail(1)
         vals = winners.value.dropna()
         out[(key[0], key[1], key[2], key[3].date())] = (
@@ -89,15 +91,17 @@ def brute_force_totals(rows):
 def test_daily_totals_stream_matches_brute_force(spark):
     run = tempfile.mkdtemp(prefix="run-")
     rows = made_up_raw()
-    later = max(r[6] for r in rows) + dt.timedelta(days=400)
-    flush = [(-1, "gti", later, 0, "flush", "0", later)]  # made-up row that closes every day
     landing = f"{run}/landing"
-    n = land(spark, rows, landing, 4)
+    half = len(rows) // 2
+    n = land(spark, rows[:half], landing, 4)
     daily_totals.start_daily_totals(spark, landing + "/*", f"{run}/out", f"{run}/ckpt").awaitTermination()
-    land(spark, flush, landing, 1, start=n)
+    land(spark, rows[half:], landing, 2, start=n)
     daily_totals.start_daily_totals(spark, landing + "/*", f"{run}/out", f"{run}/ckpt").awaitTermination()
     got = {(r.plant_id, r.kind, r.col_pos, r.day): (r.total, r.n_values, r.n_ignored)
-           for r in daily_totals.current_totals(spark, f"{run}/out").where(F.col("plant_id") != -1).collect()}
+           for r in daily_totals.current_totals(spark, f"{run}/out", closed_only=False).collect()}
+    still_open = dt.date(2024, 7, 10)
+    closed = {r.day for r in daily_totals.current_totals(spark, f"{run}/out").collect()}
+    assert closed == {day for *_, day in got} - {still_open}
     want = brute_force_totals(rows)
     assert set(got) == set(want)
     for k, (t, nv, ni) in want.items():

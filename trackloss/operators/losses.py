@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloss.functions.numeric import round2
-from trackloss.functions.polynomial import evaluate_terms, terms_by_plant
+from trackloss.functions.polynomial import bounded, evaluate_terms, terms_by_plant
 from trackloss.operators.joins import shuffled, small
 
 
@@ -67,7 +67,7 @@ def predict_loss(rows: DataFrame, terms: DataFrame, csi: str = "csi", angle: str
     """Adds ``predicted``: the plant's loss model at each row's csi and angle, unclamped."""
     packed = terms_by_plant(terms)
     j = rows.join(small(packed), "plant_id", how)
-    return j.withColumn("predicted", evaluate_terms(F.col("terms"), F.col(csi), F.col(angle))).drop("terms")
+    return j.withColumn("predicted", evaluate_terms(F.col("terms"), F.col(csi), F.col(angle), bounded(terms))).drop("terms")
 
 
 def outage_loss(profiles: DataFrame, losses: DataFrame, terms: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackloss.functions.numeric import round2
-from trackloss.functions.polynomial import evaluate_terms, terms_by_plant
+from trackloss.functions.polynomial import BOUNDS, bounded, evaluate_terms, terms_by_plant
 from trackloss.operators.joins import small
 
 LOSS_COLUMNS = ["plant_id", "day", "csi", "angle", "loss_pct"]
@@ -192,22 +192,18 @@ def assign_folds(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     return r.select(*LOSS_COLUMNS, "n", fold.cast("int").alias("fold"))
 
 
-def _packed(coefs: DataFrame, keys: list[str]) -> DataFrame:
-    return (coefs.groupBy(*keys)
-            .agg(F.collect_list(F.struct(F.col("csi_power").alias("cp"), F.col("angle_power").alias("ap"),
-                                         F.col("coef"))).alias("terms")))
-
-
-def cross_validate(split_rows: DataFrame, specs: list[tuple[str, int, float]]) -> DataFrame:
-    """Mean held-out R² over five contiguous folds for each spec, per plant."""
+def cross_validate(split_rows: DataFrame, specs: list[tuple[str, int, float]], tree_depths: tuple[int, ...] = ()) -> DataFrame:
+    """Mean held-out R² over five contiguous folds for each spec and tree depth, per plant."""
     folded = assign_folds(training_rows(split_rows)).where(F.col("n") >= N_FOLDS)
     top = max(d for _, d, _ in specs)
     coefs = _fit_all(_moments(folded, ["plant_id", "fold"], top), specs, with_folds=True)
-    packed = _packed(coefs.where(F.col("fold") >= 0), ["plant_id", "model", "degree", "ridge", "fold"])
+    if tree_depths:
+        coefs = coefs.unionByName(fit_trees(folded, tree_depths), allowMissingColumns=True)
+    packed = terms_by_plant(coefs.where(F.col("fold") >= 0), ("plant_id", "model", "degree", "ridge", "fold"))
     fold_mean = F.avg("loss_pct").over(Window.partitionBy("plant_id", "fold"))
     rows = folded.select(*LOSS_COLUMNS, "fold", fold_mean.alias("ybar"))
     scored = rows.join(small(packed), ["plant_id", "fold"])
-    err = F.col("loss_pct") - evaluate_terms(F.col("terms"), F.col("csi"), F.col("angle"))
+    err = F.col("loss_pct") - evaluate_terms(F.col("terms"), F.col("csi"), F.col("angle"), bounded(coefs))
     per_fold = (scored.groupBy("plant_id", "model", "degree", "ridge", "fold")
                 .agg(F.sum(err * err).alias("sse"), F.sum((F.col("loss_pct") - F.col("ybar")) ** 2).alias("sst")))
     r2 = 1.0 - F.col("sse") / F.when(F.col("sst") > 0, F.col("sst"))
@@ -254,7 +250,7 @@ def regression_metrics(split_rows: DataFrame, models: dict[str, DataFrame]) -> D
     for name, terms in models.items():
         packed = terms_by_plant(terms)
         rows = test.join(small(packed), "plant_id")
-        pred = evaluate_terms(F.col("terms"), F.col("csi"), F.col("angle"))
+        pred = evaluate_terms(F.col("terms"), F.col("csi"), F.col("angle"), bounded(terms))
         ybar = F.avg("loss_pct").over(Window.partitionBy("plant_id"))
         scored = rows.select("plant_id", "loss_pct", (F.col("loss_pct") - pred).alias("e"), ybar.alias("ybar"))
         m = (scored.groupBy("plant_id")
@@ -338,19 +334,87 @@ SEARCH_GRID: list[tuple[str, int, float]] = (
 )
 
 
-def model_selection(split_rows: DataFrame, grid: list[tuple[str, int, float]] | None = None) -> DataFrame:
-    """Grid of linear, polynomial and ridge-regularised polynomial models under the same
-    contiguous folds; the best mean CV R² per plant, refitted on all training rows."""
+TREE_DEPTHS = (2, 3, 4, 6)
+#: Histogram of a plant: bins of 0.01 csi and 5 degrees; what lies beyond belongs to the outer bins.
+CSI_BINS, ANGLE_BINS, ANGLE_STEP = 101, 37, 5.0
+SMALLEST_LEAF = 10
+
+
+def grow_tree(n: np.ndarray, y: np.ndarray, depth: int) -> list[tuple[int, int, int, int, float]]:
+    """Leaves of a regression tree as half-open ranges of bins and their mean.
+
+    ``n`` and ``y`` hold the number of rows and their sum per bin of csi and angle.  Every split cuts a
+    rectangle of bins where that lowers the squared error most; leaves keep ``SMALLEST_LEAF`` rows."""
+    def split(c0: int, c1: int, a0: int, a1: int, left: int) -> list[tuple[int, int, int, int, float]]:
+        own_n, own_y = n[c0:c1, a0:a1], y[c0:c1, a0:a1]
+        rows, total = own_n.sum(), own_y.sum()
+        best, cut = 1e-9 * abs(total), None
+        for axis in (0, 1) if left else ():
+            below_n, below_y = (np.cumsum(v.sum(axis=1 - axis))[:-1] for v in (own_n, own_y))
+            fits = (below_n >= SMALLEST_LEAF) & (rows - below_n >= SMALLEST_LEAF)
+            if fits.any():
+                above_n = np.where(fits, rows - below_n, 1)
+                gain = np.where(fits, below_y ** 2 / np.where(fits, below_n, 1) + (total - below_y) ** 2 / above_n - total ** 2 / rows, -np.inf)
+                if gain.max() > best:
+                    best, cut = gain.max(), (axis, int(gain.argmax()) + 1)
+        if cut is None:
+            return [(c0, c1, a0, a1, total / max(rows, 1))]
+        axis, at = cut
+        if axis == 0:
+            return split(c0, c0 + at, a0, a1, left - 1) + split(c0 + at, c1, a0, a1, left - 1)
+        return split(c0, c1, a0, a0 + at, left - 1) + split(c0, c1, a0 + at, a1, left - 1)
+
+    return split(0, n.shape[0], 0, n.shape[1], depth)
+
+
+TREE_SCHEMA = T.StructType(COEF_SCHEMA.fields + [T.StructField(c, T.DoubleType()) for c in BOUNDS])
+
+
+def fit_trees(folded: DataFrame, depths: tuple[int, ...]) -> DataFrame:
+    """Regression trees of each depth per plant, on all rows (fold -1) and without each fold.
+
+    Rows are first counted into the bins of their plant and fold, so a plant of any size is a table of
+    bounded size when its trees grow.  A leaf is a constant term in its region; ``degree`` is the depth."""
+    place = lambda value, bins: F.least(F.greatest(F.rint(value), F.lit(0.0)), F.lit(bins - 1.0)).cast("int")
+    cells = folded.where(F.col("csi").isNotNull() & F.col("angle").isNotNull() & F.col("loss_pct").isNotNull()).groupBy(
+        "plant_id", "fold", place(F.col("csi") * 100.0, CSI_BINS).alias("c"),
+        place(F.col("angle") / ANGLE_STEP + ANGLE_BINS // 2, ANGLE_BINS).alias("a")).agg(F.count("*").alias("n"), F.sum("loss_pct").alias("y"))
+
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
+        sums = np.zeros((2, N_FOLDS, CSI_BINS, ANGLE_BINS))
+        for k, column in enumerate(("n", "y")):
+            np.add.at(sums[k], (rows["fold"], rows["c"], rows["a"]), rows[column].astype(float))
+        edge = lambda k, last, of: None if k in (0, last) else of(k - 0.5)
+        csi, angle = lambda k: k / 100.0, lambda k: (k - ANGLE_BINS // 2) * ANGLE_STEP
+        out = []
+        for depth in depths:
+            for fold in range(-1, N_FOLDS):
+                n, y = sums.sum(axis=1) - (sums[:, fold] if fold >= 0 else 0)
+                for c0, c1, a0, a1, mean in grow_tree(n, y, depth):
+                    out.append((rows["plant_id"].iloc[0], "RegressionTree", depth, 0.0, fold, 0, 0, mean, edge(c0, CSI_BINS, csi),
+                                edge(c1, CSI_BINS, csi), edge(a0, ANGLE_BINS, angle), edge(a1, ANGLE_BINS, angle)))
+        return pd.DataFrame(out, columns=TREE_SCHEMA.fieldNames())
+
+    return cells.groupBy("plant_id").applyInPandas(grow, TREE_SCHEMA)
+
+
+def model_selection(split_rows: DataFrame, grid: list[tuple[str, int, float]] | None = None,
+                    tree_depths: tuple[int, ...] = TREE_DEPTHS) -> DataFrame:
+    """Linear, polynomial and ridge-regularised polynomial models and regression trees under the same
+    contiguous folds; the best mean CV R² per plant, refitted on all training rows.
+
+    The result is a term table that predicts by itself (see :mod:`trackloss.functions.polynomial`)."""
     grid = grid or SEARCH_GRID
-    cv = cross_validate(split_rows, grid)
+    cv = cross_validate(split_rows, grid, tree_depths)
     best = F.row_number().over(Window.partitionBy("plant_id").orderBy(
-        F.col("mean_cv_r2").desc_nulls_last(), "degree", "ridge"))
+        F.col("mean_cv_r2").desc_nulls_last(), "degree", "ridge", "model"))
     chosen = (cv.where(F.col("mean_cv_r2").isNotNull()).withColumn("rk", best).where(F.col("rk") == 1)
               .select("plant_id", "model", "degree", "ridge", "mean_cv_r2"))
     train = training_rows(split_rows)
-    full = _fit_all(_moments(train, ["plant_id"], MAX_DEGREE), grid, with_folds=False).where(F.col("fold") == -1)
-    return (full.join(chosen, ["plant_id", "model", "degree", "ridge"])
-            .select("plant_id", "model", "degree", "ridge", "mean_cv_r2", "csi_power", "angle_power", "coef"))
+    full = _fit_all(_moments(train, ["plant_id"], MAX_DEGREE), grid, with_folds=False)
+    full = full.unionByName(fit_trees(train.withColumn("fold", F.lit(0)), tree_depths), allowMissingColumns=True)
+    return (full.where(F.col("fold") == -1).join(chosen, ["plant_id", "model", "degree", "ridge"])
+            .select("plant_id", "model", "degree", "ridge", "mean_cv_r2", "csi_power", "angle_power", "coef", *BOUNDS))
 
 
 # Equivalent SQL (DuckDB) over the stored loss table; compared with the Spark jobs in the tests.

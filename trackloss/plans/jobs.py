@@ -7,11 +7,10 @@ folder (see :func:`trackloss.session.work_dir`).
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackloss.functions.polynomial import BOUNDS
 from trackloss.operators import (classification, equations, losses, modelling, outages, power, quality, reports,
                                  screening, sensors, timeseries)
 from trackloss.plans.fleet import Fleet
@@ -19,8 +18,6 @@ from trackloss.session import new_run_dir
 from trackloss.sources import catalog, equation_store, telemetry
 from trackloss.sources.tables import Inputs
 
-log = logging.getLogger(__name__)
-
 
 # -- sources --------------------------------------------------------------------------------
 def telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,13 +345,12 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modelling.model_leaderboard(metrics, degrees)
 
 
-def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The searched model per plant, saved as a term table below the working folder."""
-    chosen = modelling.model_selection(_split(spark, tables_dir)).checkpoint(eager=True)
-    path = new_run_dir(spark, "model_selection")
-    log.info("the chosen models are stored in %s/models", path)
-    chosen.write.mode("overwrite").partitionBy("plant_id").parquet(path + "/models")
-    return chosen
+def model_selection(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The best model of several families per plant, stored as a term table in ``path`` (by default a new
+    folder below the working folder) and read back from there."""
+    path = path or new_run_dir(spark, "model_selection")
+    modelling.model_selection(_split(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def compare_loss_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,7 +360,7 @@ def compare_loss_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = modelling.regression_metrics(split, {"linear": modelling.linear_terms(lin),
                                                    "polynomial": poly.drop("degree")})
     searched = modelling.model_selection(split).checkpoint(eager=True)
-    s_terms = searched.select("plant_id", "csi_power", "angle_power", "coef")
+    s_terms = searched.select("plant_id", "csi_power", "angle_power", "coef", *BOUNDS)
     s_metrics = modelling.regression_metrics(split, {"searched": s_terms})
     s_rows = (s_metrics.join(searched.select("plant_id", "model", "degree").distinct()
                              .withColumnRenamed("model", "family"), "plant_id")

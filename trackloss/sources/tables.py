@@ -72,6 +72,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Tables without which a fleet can still be worked on: plants can lack outage records and weather.
+OPTIONAL = ("outage_profiles", "weather_raw")
+
+
 class MissingInputError(FileNotFoundError):
     """A required input table is absent."""
 
@@ -90,7 +94,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, required: bool =
     """Read one input table with its declared schema.
 
     A missing required input fails at once, naming the table and folder; a missing optional
-    input (outage records) is logged and read as an empty table.
+    input (outage records, weather) is logged and read as an empty table.
     """
     path = table_path(tables_dir, name)
     schema = RAW_SCHEMAS[name]
@@ -119,5 +123,5 @@ class Inputs:
         if name in self.overrides:
             return self.overrides[name]
         if name in RAW_SCHEMAS:
-            return read_table(self.spark, self.tables_dir, name, required=name != "outage_profiles")
+            return read_table(self.spark, self.tables_dir, name, required=name not in OPTIONAL)
         raise AttributeError(name)

@@ -3,8 +3,8 @@
 Each micro-batch is reduced to one row per 10-minute slot: its winning reading and how many rows were
 ignored.  These rows are written under the batch's id, so a repeated batch replaces itself, and the
 totals are aggregates over all of them.  A row counts only if it was loaded no later than the end of
-its day plus 48 hours; its slot keeps the latest load (then the greatest number), exactly as the batch
-cleaning.  Nothing depends on the order in which files land, and a row that comes late by any time
+its day plus 48 hours and lies on the 10-minute grid; its slot keeps the latest load (then the greatest
+number), exactly as the batch cleaning.  Late rows are counted as ignored, on the grid or not.  Nothing depends on the order in which files land, and a row that comes late by any time
 only adds to the day's count of ignored rows.
 """
 
@@ -32,22 +32,20 @@ def _micros(col: F.Column) -> F.Column:
 
 
 def prepare(raw: DataFrame) -> DataFrame:
-    """On-grid rows with parsed values, the event-time column and the day's close time."""
-    r = raw.where(on_ten_minute_grid(F.col("ts")))
+    """Rows with parsed values, whether they are on the grid, and the day's close time."""
     day = F.to_date("ts")
     close_us = _micros(F.date_add(day, 1).cast("timestamp_ntz")) + CLOSE_HOURS * 3_600_000_000
-    return r.select("plant_id", "kind", "col_pos", day.alias("day"),
+    return raw.select("plant_id", "kind", "col_pos", day.alias("day"), on_ten_minute_grid(F.col("ts")).alias("on_grid"),
                     _micros(F.col("ts")).alias("ts_us"), _micros(F.col("loaded_at")).alias("loaded_us"),
-                    parse_reading(F.col("reading")).alias("value"), close_us.alias("close_us"),
-                    F.timestamp_micros(_micros(F.col("loaded_at"))).alias("event_time"))
+                    parse_reading(F.col("reading")).alias("value"), close_us.alias("close_us"))
 
 
 def slot_winners(prepared: DataFrame) -> DataFrame:
     """Per slot the winning ``reading``, the number of ignored rows and the newest load time."""
-    counted = F.col("loaded_us") <= F.col("close_us")
+    on_time = F.col("loaded_us") <= F.col("close_us")
     return prepared.groupBy(*KEY, "close_us", "ts_us").agg(
-        F.max(F.when(counted, F.struct("loaded_us", "value"))).alias("reading"),
-        F.count_if(~counted).alias("n_ignored"), F.max("loaded_us").alias("newest_us"))
+        F.max(F.when(on_time & F.col("on_grid"), F.struct("loaded_us", "value"))).alias("reading"),
+        F.count_if(~on_time).alias("n_ignored"), F.max("loaded_us").alias("newest_us"))
 
 
 def totals(slots: DataFrame) -> DataFrame:
@@ -71,7 +69,10 @@ def start_daily_totals(spark: SparkSession, landing_dir: str, out_dir: str, chec
 
 
 def current_totals(spark: SparkSession, out_dir: str, closed_only: bool = True) -> DataFrame:
-    """Totals of everything that has arrived; a day is closed once a row loaded after its close has come."""
+    """Totals of everything that has arrived.
+
+    A day is closed once a row loaded after its close has come.  When the input has ended no more rows
+    can come, and all days are final: read them with ``closed_only=False``."""
     slots = spark.read.parquet(out_dir)
     found = totals(slots)
     if closed_only:

@@ -27,7 +27,11 @@ from trackloss.sources.tables import RAW_SCHEMAS
 __all__ = ["raw_telemetry_stream", "process_batch", "start_clean_ingest", "read_clean"]
 
 
-def raw_telemetry_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: Bounds the size of a batch after a long stop; in normal running a batch takes all files that have landed.
+FILES_PER_BATCH = 1000
+
+
+def raw_telemetry_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return (spark.readStream.schema(RAW_SCHEMAS["irradiance_raw"])
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_dir))
@@ -48,13 +52,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_di
 
 
 def start_clean_ingest(spark: SparkSession, landing_dir: str, clean_dir: str, quarantine_dir: str,
-                       checkpoint_dir: str, max_files_per_trigger: int = 1, available_now: bool = True):
+                       checkpoint_dir: str, max_files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True,
+                       interval: str = "1 minute"):
     """Start the ingest stream; returns the ``StreamingQuery``."""
     stream = raw_telemetry_stream(spark, landing_dir, max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: process_batch(spark, df, bid, clean_dir, quarantine_dir))
               .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
-
-
