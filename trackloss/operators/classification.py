@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloss.operators.screening import GROUP, HALF
-from trackloss.operators.joins import shuffled
+from trackloss.operators.joins import shuffled, small
 
 SENSOR_HALF = HALF + ["sensor"]
 
@@ -88,6 +88,18 @@ def sensor_status(split: DataFrame, screened: DataFrame) -> DataFrame:
     return j.select("plant_id", "day", "half", "period_ts", "kind", "sensor", status.alias("status"))
 
 
+def status_of_empty_days(limits: DataFrame, channels: DataFrame) -> DataFrame:
+    """The status of every irradiance sensor on days of ``limits`` without any reading: unavailable."""
+    noon = F.timestamp_add("HOUR", F.lit(12), F.col("day").cast("timestamp_ntz"))
+    after_noon = F.timestamp_add("MINUTE", F.lit(10), noon)
+    halves = F.array_compact(F.array(
+        F.when(F.col("start_ts") <= noon, F.struct(F.lit("morning").alias("half"), F.col("start_ts").alias("period_ts"))),
+        F.when(F.col("end_ts") >= after_noon, F.struct(F.lit("afternoon").alias("half"), after_noon.alias("period_ts")))))
+    sensors = channels.where(F.col("kind").isin("gti", "ghi")).select("plant_id", "kind", "sensor")
+    return limits.withColumn("part", F.explode(halves)).join(small(sensors), "plant_id").select(
+        "plant_id", "day", "part.half", "part.period_ts", "kind", "sensor", F.lit("unavailable").alias("status"))
+
+
 def status_intervals(status: DataFrame) -> DataFrame:
     """Morning runs from midnight to one second before the afternoon's start (or 23:59:59);
     the afternoon from its first timestamp to 23:59:59."""

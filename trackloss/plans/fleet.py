@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trackloss.session import work_dir
 from trackloss.operators import classification, losses, power, screening, timeseries
+from trackloss.operators.joins import small
 from trackloss.sources import catalog, telemetry
 from trackloss.sources.tables import Inputs
 
@@ -46,7 +47,8 @@ class Fleet:
 
     def __init__(self, spark: SparkSession, tables_dir: str, loss_source: str = "computed",
                  reuse: str | None = "checkpoint", overrides: dict[str, DataFrame] | None = None,
-                 days: DataFrame | None = None, supplied: dict[str, DataFrame] | None = None):
+                 days: DataFrame | None = None, supplied: dict[str, DataFrame] | None = None,
+                 busy_only: bool = False):
         """``days`` (plant_id, day) restricts the computation to those plant-days (and needs
         their neighbours included for the smoothing); the grid keeps the calendar of the
         whole input so that restricted and full runs agree on those days.
@@ -54,24 +56,35 @@ class Fleet:
         ``supplied`` replaces built-in physics by tables of the user, such as a better simulator's
         output: ``clearsky`` (plant_id, ts, clearsky_ghi), ``expected`` (plant_id, ts, pac; with a
         ``variant`` of avg or original, or for both) and ``stuck`` (plant_id, angle, ts, pac).  Stages
-        whose only use was to compute a supplied table, and their inputs, are not read."""
+        whose only use was to compute a supplied table, and their inputs, are not read.
+
+        ``busy_only`` puts only irradiance, and only days with readings, on the grid.  All stages from the
+        sensor status on are the same as without; the telemetry variants lack the other rows."""
         self.spark = spark
         self.inputs = Inputs(spark, tables_dir, overrides)
         self.loss_source = loss_source
         self.reuse = reuse
         self.days = days
         self.supplied = dict(supplied or {})
+        self.busy_only = busy_only
         if reuse == "checkpoint":
             work_dir(spark)
 
     @classmethod
-    def shared(cls, spark: SparkSession, tables_dir: str, loss_source: str = "computed") -> "Fleet":
-        key = (spark.sparkContext.applicationId, id(spark), tables_dir, loss_source)
+    def shared(cls, spark: SparkSession, tables_dir: str, loss_source: str = "computed", busy_only: bool = False) -> "Fleet":
+        key = (spark.sparkContext.applicationId, id(spark), tables_dir, loss_source, busy_only)
         state = input_state(spark, tables_dir)
         if key not in cls._instances or cls._instances[key][0] != state:
-            cls._instances[key] = (state, cls(spark, tables_dir, loss_source))
+            cls._instances[key] = (state, cls(spark, tables_dir, loss_source, busy_only=busy_only))
         return cls._instances[key][1]
 
+    @classmethod
+    def for_status(cls, spark: SparkSession, tables_dir: str) -> "Fleet":
+        """The shared instance for jobs that need the sensor status and what follows from it: the full one
+        if its telemetry is on the grid already, else one that skips days without readings."""
+        full = cls.shared(spark, tables_dir)
+        return full if "variants" in vars(full) else cls.shared(spark, tables_dir, busy_only=True)
+
     @classmethod
     def forget(cls) -> None:
         """Drop the shared instances, so that the next job computes every stage anew."""
@@ -146,11 +159,28 @@ class Fleet:
         return self._keep(timeseries.period_limits(self.landmarks))
 
     # -- telemetry variants ---------------------------------------------------------------
+    @cached_property
+    def busy_days(self) -> DataFrame:
+        """Plant-days with irradiance readings and the days beside them, which the smoothing needs.
+
+        Days on which the sun isn't up at noon are listed too: on all others an irradiance sensor without
+        readings has a gap in both halves and so is unavailable."""
+        noon = F.timestamp_add("HOUR", F.lit(12), F.col("day").cast("timestamp_ntz"))
+        up = (F.col("sunrise") <= noon) & (F.col("sunset") >= F.timestamp_add("MINUTE", F.lit(10), noon))
+        read = self.telemetry.where(F.col("kind").isin("gti", "ghi")).select("plant_id", F.to_date("ts").alias("day")).distinct()
+        days = read.unionByName(self.landmarks.where(~up).select("plant_id", "day"))
+        around = F.explode(F.array(*[F.date_add("day", k) for k in (-1, 0, 1)])).alias("day")
+        return self._keep(days.select("plant_id", around).distinct())
+
     @cached_property
     def variants(self) -> DataFrame:
         """Both telemetry variants side by side (``original`` masked, ``avg`` smoothed), so the
         grid-sized table is materialised once."""
-        masked = timeseries.night_mask(self.grid, self.limits, self.telemetry, self.channels)
+        grid, telemetry_rows, channels = self.grid, self.telemetry, self.channels
+        if self.busy_only:
+            grid = grid.join(small(self.busy_days), ["plant_id", "day"], "left_semi")
+            telemetry_rows, channels = (df.where(F.col("kind").isin("gti", "ghi")) for df in (telemetry_rows, channels))
+        masked = timeseries.night_mask(grid, self.limits, telemetry_rows, channels)
         return self._keep(timeseries.with_centered_mean(masked))
 
     @cached_property
@@ -180,7 +210,11 @@ class Fleet:
 
     @cached_property
     def status(self) -> DataFrame:
-        return self._keep(classification.sensor_status(self.split, self.screened))
+        status = classification.sensor_status(self.split, self.screened)
+        if self.busy_only:
+            empty = self.limits.join(small(self.busy_days), ["plant_id", "day"], "left_anti")
+            status = status.unionByName(classification.status_of_empty_days(empty, self.channels))
+        return self._keep(status)
 
     @cached_property
     def intervals(self) -> DataFrame:

@@ -157,46 +157,46 @@ def classify_by_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every irradiance sensor per half-day."""
-    return Fleet.shared(spark, tables_dir).status
+    return Fleet.for_status(spark, tables_dir).status
 
 
 def status_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each status stretched over its part of the day."""
-    return Fleet.shared(spark, tables_dir).intervals
+    return Fleet.for_status(spark, tables_dir).intervals
 
 
 def reference_gti(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median of the available tracker-plane sensors per plant, variant and timestamp."""
-    return Fleet.shared(spark, tables_dir).reference
+    return Fleet.for_status(spark, tables_dir).reference
 
 
 def approx_reference_gti(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reference irradiance with an approximate median above 50 sensors."""
-    f = Fleet.shared(spark, tables_dir)
+    f = Fleet.for_status(spark, tables_dir)
     return classification.reference_gti_from_variants(f.intervals, f.variants, approximate_above=50)
 
 
 # -- power ----------------------------------------------------------------------------------
 def align_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reference irradiance, wind and temperature aligned on timestamp."""
-    f = Fleet.shared(spark, tables_dir)
+    f = Fleet.for_status(spark, tables_dir)
     return power.align_conditions(f.reference, f.weather)
 
 
 def expected_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plant AC power with working trackers, both variants."""
-    return Fleet.shared(spark, tables_dir).expected
+    return Fleet.for_status(spark, tables_dir).expected
 
 
 def stuck_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plant AC power with every tracker stuck at each angle from −60 to 60 degrees."""
-    return Fleet.shared(spark, tables_dir).stuck
+    return Fleet.for_status(spark, tables_dir).stuck
 
 
 def plant_power_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-block power of the working-tracker scenario (both variants) and every stuck angle,
     summed per plant, variant, angle and timestamp."""
-    f = Fleet.shared(spark, tables_dir)
+    f = Fleet.for_status(spark, tables_dir)
     expected = power.expected_conditions(f.reference, f.weather)
     stuck = power.stuck_conditions(f.smoothed, f.position, f.weather)
     units = power.unit_power(expected, f.blocks).unionByName(power.unit_power(stuck, f.blocks))
@@ -206,17 +206,17 @@ def plant_power_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- losses ---------------------------------------------------------------------------------
 def clear_sky_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clear-sky index per plant-day, when GHI is available all day."""
-    return Fleet.shared(spark, tables_dir).csi
+    return Fleet.for_status(spark, tables_dir).csi
 
 
 def eligible_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plant-days usable for loss estimation."""
-    return Fleet.shared(spark, tables_dir).eligible
+    return Fleet.for_status(spark, tables_dir).eligible
 
 
 def loss_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percent of daily energy lost per eligible plant-day and stuck angle."""
-    return Fleet.shared(spark, tables_dir).loss_table
+    return Fleet.for_status(spark, tables_dir).loss_table
 
 
 def predict_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def approx_loss_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_availability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Half-days available, stowed or unavailable per sensor and month."""
-    return reports.sensor_availability_summary(Fleet.shared(spark, tables_dir).status)
+    return reports.sensor_availability_summary(Fleet.for_status(spark, tables_dir).status)
 
 
 def irradiance_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,7 +281,7 @@ def irradiance_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status intervals with a display description over the report range."""
-    f = Fleet.shared(spark, tables_dir)
+    f = Fleet.for_status(spark, tables_dir)
     return reports.status_timeline(f.intervals, timeseries.data_extent(f.telemetry))
 
 
@@ -407,7 +407,7 @@ def shared_loss_equation(spark: SparkSession, tables_dir: str, degree: int = 3,
 # -- outages and sensors against the measurements -------------------------------------------
 def estimate_stuck_angles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed angle that explains each half-day best in which a sensor wasn't tracking."""
-    f = Fleet.shared(spark, tables_dir)
+    f = Fleet.for_status(spark, tables_dir)
     return outages.stuck_angles(f.split, f.flags, f.status, f.position)
 
 
@@ -437,7 +437,7 @@ def clock_offset_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loss_from_tables(spark: SparkSession, tables_dir: str, clearsky: DataFrame, expected: DataFrame, stuck: DataFrame) -> DataFrame:
     """The loss table from the user's own clear-sky and power tables (see :class:`Fleet`)."""
-    return Fleet(spark, tables_dir, supplied={"clearsky": clearsky, "expected": expected, "stuck": stuck}).loss_table
+    return Fleet(spark, tables_dir, supplied={"clearsky": clearsky, "expected": expected, "stuck": stuck}, busy_only=True).loss_table
 
 
 # -- quality and freshness ------------------------------------------------------------------
