@@ -17,23 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloss.llm import fuse_filter
-from trackloss.llm.storage import stored
-from trackloss.operators.joins import shuffled, small
+from trackloss.llm.storage import stored, with_row_key, without_rows
+from trackloss.operators.joins import shuffled
 
 WHITE = " \t\n\x0b\x0c\r"
 KEYS_PER_FILTER = 4096
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_chars`` of the original text and SHA-256 ``digest`` of the text without white space."""
+    """``doc_id``, ``n_chars`` of the original text and SHA-256 ``digest`` of the text without white space; and
+    ``row_key``, if ``docs`` has one."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.length(text).alias("n_chars"),
+    key = F.col("row_key") if "row_key" in docs.columns else F.lit(None).cast("binary").alias("row_key")
+    return docs.select("doc_id", key, F.length(text).alias("n_chars"),
                        F.unhex(F.sha2(F.translate(text, WHITE, ""), 256)).alias("digest"))
 
 
 def _groups(prints: DataFrame) -> DataFrame:
     """One row per distinct text: its rows and the best of them (longest text, then smallest id)."""
-    return prints.groupBy("digest").agg(F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"))).alias("best"),
+    return prints.groupBy("digest").agg(F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"), "row_key")).alias("best"),
                                         F.count("*").alias("n"))
 
 
@@ -80,6 +82,15 @@ def _batches(prints: DataFrame, count: int) -> Iterator[DataFrame]:
         yield prints.where(F.pmod(F.xxhash64("doc_id", "digest"), F.lit(count)) == k)
 
 
+def _all_groups(prints: DataFrame, batches: int) -> DataFrame:
+    """One row per distinct text, with the rows taken in batch by batch."""
+    groups = None
+    for batch in _batches(prints, batches):
+        own = stored(_groups(batch), "batch")
+        groups = own if groups is None else stored(merge_batch(groups, own), "snapshot")
+    return groups
+
+
 def find_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``) the row of equal text that stays.
 
@@ -89,17 +100,18 @@ def find_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     ``doc_id``; a null id comes last.  Rows that repeat the id that stays are all marked as kept.
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``."""
     prints = stored(fingerprints(docs), "fingerprints")
-    groups = None
-    for batch in _batches(prints, batches):
-        own = stored(_groups(batch), "batch")
-        groups = own if groups is None else stored(merge_batch(groups, own), "snapshot")
+    groups = _all_groups(prints, batches)
     keep = (-F.col("best.minus_id")).alias("keep_id")
     return prints.join(shuffled(groups.select("digest", keep, F.col("n").alias("group_size"))), "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; all columns stay."""
-    dropped = stored(find_copies(docs).where("not kept").select("doc_id").distinct(), "dropped")
-    return docs.join(small(dropped), "doc_id", "left_anti").select(*docs.columns)
+def drop_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
+    """One row of ``docs`` for each distinct text, chosen as above; all columns stay.
+
+    Of rows that repeat id and text, any one stays."""
+    keyed = with_row_key(docs)
+    prints = stored(fingerprints(keyed), "fingerprints")
+    staying = _all_groups(prints, batches).select("best.row_key")
+    return without_rows(keyed, prints.join(shuffled(staying), "row_key", "left_anti")).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -40,6 +40,9 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsore
          "sharing", "social", "related", "newsletter", "subscribe", "breadcrumb", "breadcrumbs", "popup", "modal", "contentinfo",
          "complementary", "alert", "disclaimer", "widget", "pagination"}
 
+#: A class name with one of these words tells how a page is laid out, not what the element is: with-sidebar, has-banner.
+LAYOUT = {"has", "with", "without", "no", "is", "left", "right", "layout", "page"}
+
 STOPS = frozenset(STOP_WORDS)
 SHORT, LONG = 70, 200
 FEW_STOPS, MANY_STOPS, MANY_LINKS = 0.1, 0.2, 0.5
@@ -81,9 +84,10 @@ class Block:
 def _is_marked(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "main") or not attributes:
         return False
-    between = r"\s+" if tag == "article" else r"[^a-z0-9]+"  # articles name their topics and settings: category-social
-    words = {w for m in HINTS.finditer(attributes) for w in re.split(between, (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & MARKS) or bool(HIDDEN.search(attributes))
+    names = [name for m in HINTS.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    # Articles name their topics and settings: category-social.
+    parts = [{name} if tag == "article" else set(re.split(r"[^a-z0-9]+", name)) for name in names]
+    return any(p & MARKS and not p & LAYOUT for p in parts) or bool(HIDDEN.search(attributes))
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -141,14 +145,21 @@ def split_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _first_label(text: str, block: Block, excluded: bool) -> bool | None:
-    """True for text, False for anything else, None if there are no clear signs."""
+def _stop_share(words: list[str]) -> float:
+    return sum(w.strip(".,;:!?()\"'*#$%&") in STOPS for w in words) / max(len(words), 1)
+
+
+def _first_label(text: str, block: Block, excluded: bool, known: bool) -> bool | None:
+    """True for text, False for anything else, None if there are no clear signs.
+
+    Stop words are a sign only on pages in a language whose stop words are ``known``."""
     if excluded or block.linked > MANY_LINKS * len(text):
         return False
     if len(text) < SHORT:
         return True if block.in_main else None
-    words = text.lower().split()
-    stops = sum(w.strip(".,;:!?()\"'*#$%&") in STOPS for w in words) / len(words)
+    if not known:
+        return True if len(text) >= LONG or block.in_main else None
+    stops = _stop_share(text.lower().split())
     if stops >= (FEW_STOPS if len(text) >= LONG or block.in_main else MANY_STOPS):
         return True
     return None if stops >= FEW_STOPS or block.in_main else False
@@ -160,7 +171,8 @@ def main_text(page: str | None) -> str:
     What stands around an article says nothing about open blocks inside it; without a decided one
     among its own blocks they are text."""
     blocks = [(b, " ".join("".join(b.parts).split()), b.excluded) for b in split_blocks(page or "")]
-    labels = [_first_label(t, b, excluded) for b, t, excluded in blocks]
+    known = _stop_share(" ".join(t for b, t, excluded in blocks if not excluded).lower().split()) >= FEW_STOPS / 2
+    labels = [_first_label(t, b, excluded, known) for b, t, excluded in blocks]
     everywhere = [i for i, label in enumerate(labels) if label is not None]
     inside = [i for i in everywhere if blocks[i][0].in_main and not blocks[i][2]]
     result = []

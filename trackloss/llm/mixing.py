@@ -1,7 +1,8 @@
 """Sampling documents so that the token shares of sources, languages and topics meet their targets.
 
 Token totals per combination of source, language and topic are scaled to each target in turn
-(iterative proportional fitting) until all of them hold.  The fitted over the actual total of a
+(iterative proportional fitting) until all of them hold, or as nearly as they can: ten small sources in one
+language can't all grow while that language must not.  ``shares`` lists what is reached.  The fitted over the actual total of a
 combination is the weight of its documents, and how often they are drawn is in proportion to it: a
 document of a small source can be drawn several times.
 """
@@ -19,6 +20,8 @@ from trackloss.operators.joins import small
 DIMENSIONS = ("source", "lang", "topic")
 SMOOTHING = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 ROUNDS, TOLERANCE, SEED = 4, 0.01, 17
+#: Fitting ends when a pass leaves more than this part of the error: targets that contradict each other never hold.
+LEAST_GAIN = 0.95
 
 #: Topic of a text by the first of these patterns found in it; none: general.
 TOPICS = (("legal", r"(?i)licen[sc]e|copyright|warranty"), ("technical", r"https?://|[A-Za-z_] = "),
@@ -48,7 +51,7 @@ def _total(dimension: str, column: str) -> Column:
 
 def fit(cells: DataFrame, smoothing: dict[str, float]) -> DataFrame:
     """Raked total ``fitted`` of each cell (dimensions, ``tokens``, targets ``to_<dimension>``)."""
-    now = cells.withColumn("fitted", F.col("tokens"))
+    now, before = cells.withColumn("fitted", F.col("tokens")), None
     while True:
         for _ in range(ROUNDS):
             for d in smoothing:
@@ -57,8 +60,9 @@ def fit(cells: DataFrame, smoothing: dict[str, float]) -> DataFrame:
         off = [F.max(F.abs(F.col(f"is_{d}") / F.col(f"to_{d}") - 1)) for d in smoothing]
         shares = now.select("*", *[_total(d, "fitted").alias(f"is_{d}") for d in smoothing])
         error = shares.agg(F.greatest(*off, F.lit(0.0)).alias("error")).first().error
-        if error is None or error <= TOLERANCE:
+        if error is None or error <= TOLERANCE or (before is not None and error > LEAST_GAIN * before):
             return now
+        before = error
 
 
 def probabilities(docs: DataFrame, smoothing: dict[str, float] | None = None, keep: float = 0.5) -> DataFrame:
@@ -96,14 +100,18 @@ def shares(docs: DataFrame, smoothing: dict[str, float] | None = None, keep: flo
         (F.col("drawn") / _total("dimension", "drawn")).alias("expected"))
 
 
+def _draws(key: Column, seed: int) -> Column:
+    """How often a document is drawn, given its ``probability``: whole draws are certain, and the rest is a chance."""
+    place = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    whole = F.floor("probability")
+    return (whole + (place < F.col("probability") - whole).cast("long")).cast("int")
+
+
 def _drawn(docs: DataFrame, keep: float, seed: int) -> DataFrame:
     """Documents that are drawn, and how often (``draws``)."""
     rows = stored(weighted(docs), "weighted")
     chance = _chances(rows, None, keep).select(*DIMENSIONS, "weight", "probability")
-    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    whole = F.floor("probability")
-    draws = (whole + (place < F.col("probability") - whole).cast("long")).cast("int")
-    return rows.join(small(chance), list(DIMENSIONS)).withColumn("draws", draws).where("draws > 0")
+    return rows.join(small(chance), list(DIMENSIONS)).withColumn("draws", _draws(F.col("doc_id"), seed)).where("draws > 0")
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
@@ -120,7 +128,11 @@ def sample(docs: DataFrame, keep: float = 0.5, seed: int = SEED) -> DataFrame:
 
 
 def draw(docs: DataFrame, keep: float = 0.5) -> DataFrame:
-    """The drawn rows of ``docs`` with all their columns, each as often as it is drawn."""
-    drawn = stored(_drawn(docs, keep, SEED).groupBy("doc_id").agg(F.max("draws").alias("draws")), "drawn")
-    row = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return _repeated(row.join(small(drawn), "doc_id")).select(*[F.col(f"row.`{c}`") for c in docs.columns])
+    """The drawn rows of ``docs`` with all their columns, each as often as it is drawn.
+
+    Every row is drawn by itself; one without an id by its text."""
+    chance = _chances(stored(weighted(docs), "weighted"), None, keep).select(*DIMENSIONS, "probability")
+    own = weighted(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text", "source", "lang")).drop("tokens")
+    key = F.coalesce(F.col("doc_id.doc_id").cast("long"), F.xxhash64("doc_id.text"))
+    drawn = own.join(small(chance), list(DIMENSIONS)).withColumn("draws", _draws(key, SEED)).where("draws > 0")
+    return _repeated(drawn).select(*[F.col(f"doc_id.`{c}`") for c in docs.columns])

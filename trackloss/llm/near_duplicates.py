@@ -27,7 +27,7 @@ from trackloss.llm.chunks import bounded_batches
 from trackloss.llm.contraction import components_of
 from trackloss.llm.shingles import mixed, shingle_sets
 from trackloss.llm.signatures import PART, WHOLE, most_differences, signatures
-from trackloss.llm.storage import stored
+from trackloss.llm.storage import stored, with_row_key, without_rows
 from trackloss.operators.joins import shuffled, small
 
 WORDS = 5
@@ -63,12 +63,12 @@ def describe(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``n``, ``key``, ``bitmap`` of its set; and, in rows of their own, the
     ``shingle``s that are common somewhere, with the number of documents (``n``) that have them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n", "key", "bitmap", "shingle"]
+        names = ["doc_id", "row_key", "n", "key", "bitmap", "shingle"]
         often, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in bounded_batches(batches, "text"):
             sets = shingle_sets(batch.column("text"), WORDS)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                batch.column("doc_id").cast(pa.int64()), batch.column("row_key").cast(pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_key(s) if len(s) else None for s in sets], pa.int64()), pa.array([bitmap(s) for s in sets], pa.binary()),
                 pa.nulls(len(sets), pa.int64())], names=names)
             found, n = np.unique(np.concatenate(sets), return_counts=True)
@@ -79,10 +79,10 @@ def describe(docs: DataFrame) -> DataFrame:
                 often, counts = often[top], counts[top]
         top = np.argsort(-counts, kind="stable")[:PROPOSED]
         nothing = len(top)
-        yield pa.RecordBatch.from_arrays([pa.nulls(nothing, pa.int64()), pa.array(counts[top]), pa.nulls(nothing, pa.int64()),
+        yield pa.RecordBatch.from_arrays([pa.nulls(nothing, pa.int64()), pa.nulls(nothing, pa.binary()), pa.array(counts[top]), pa.nulls(nothing, pa.int64()),
                                           pa.nulls(nothing, pa.binary()), pa.array(often[top].astype(np.int64))], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, key long, bitmap binary, shingle long")
+    return docs.select("doc_id", "row_key", "text").mapInArrow(run, "doc_id long, row_key binary, n long, key long, bitmap binary, shingle long")
 
 
 def _common_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -272,9 +272,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest ``doc_id`` that can be reached over pairs of documents with a
     similarity of at least 3/4.  A null or empty text, or one of white space only, has no shingles and
     is alone.  Repeated rows have equal sets and so share a component."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows, named = _named_sets(docs)
+    return rows.join(shuffled(named), "key", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _named_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``row_key``, ``n`` and set ``key`` of every row; ``component`` and ``component_id`` of every set."""
+    row_key = F.col("row_key") if "row_key" in docs.columns else F.lit(None).cast("binary").alias("row_key")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key, "text")
     described = stored(describe(docs), "described")
-    rows = described.where("shingle is null").select("doc_id", "n", "key", "bitmap")
+    rows = described.where("shingle is null").select("doc_id", "row_key", "n", "key", "bitmap")
     classes = stored(rows.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("first_doc"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")), "classes")
     total = classes.agg(F.sum("n")).first()[0] or 0
@@ -287,12 +295,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     home = classes.join(shuffled(groups.withColumnRenamed("node", "key")), "key", "left") \
         .select("key", "first_doc", F.coalesce("component", "key").alias("component"))
     smallest = stored(home.groupBy("component").agg(F.min("first_doc").alias("component_id")), "smallest")
-    named = stored(home.join(shuffled(smallest), "component").select("key", "component_id"), "named")
-    return rows.join(shuffled(named), "key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = stored(home.join(shuffled(smallest), "component").select("key", "component", "component_id"), "named")
+    return rows.drop("bitmap"), named
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near duplicates; all columns stay."""
-    dropped = stored(near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
-    return docs.join(small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each group of near duplicates, that of the smallest ``doc_id``; all columns stay.
+
+    Rows without shingles are near duplicates of nothing and all stay."""
+    keyed = with_row_key(docs)
+    rows, named = _named_sets(keyed)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    placed = rows.join(shuffled(named), "key").select("component", "doc_id", "row_key")
+    first = placed.groupBy("component").agg(F.min(order).alias("first")).select("first.row_key")
+    return without_rows(keyed, placed.join(shuffled(first), "row_key", "left_anti")).select(*[F.col(f"`{c}`") for c in docs.columns])

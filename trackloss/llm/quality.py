@@ -20,6 +20,9 @@ STOP_WORDS = (
     "el", "los", "las", "y", "por", "con", "una", "su", "para", "es", "del", "se", "no", "al", "lo", "de",
 )
 
+#: Languages of these words.  A text in another one, by its column ``lang``, isn't judged by them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+
 #: (metric, smallest allowed value, largest allowed value); None leaves a side open.
 RULES: tuple[tuple[str, float | None, float | None], ...] = (
     ("n_words", 50, None),
@@ -31,12 +34,15 @@ RULES: tuple[tuple[str, float | None, float | None], ...] = (
 )
 
 
-def verdict(rules: tuple[tuple[str, float | None, float | None], ...] = RULES) -> Column:
-    """One boolean expression: every metric lies within its range."""
+def verdict(lang: Column, rules: tuple[tuple[str, float | None, float | None], ...] = RULES) -> Column:
+    """One boolean expression: every metric lies within its range.
+
+    The stop word ratio is only held against texts whose language is unknown or has a list."""
     tests = [F.lit(True)]
     for metric, low, high in rules:
         if low is not None:
-            tests.append(F.col(metric) >= low)
+            other = F.coalesce(~lang.isin(*STOP_WORD_LANGUAGES), F.lit(False)) if metric == "stop_word_ratio" else F.lit(False)
+            tests.append(other | (F.col(metric) >= low))
         if high is not None:
             tests.append(F.col(metric) <= high)
     result = tests[0]
@@ -103,15 +109,16 @@ def measure(docs: DataFrame, *keep: str) -> DataFrame:
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """Metrics and verdict of every row of ``docs`` (``doc_id``, ``text``).
+    """Metrics and verdict of every row of ``docs`` (``doc_id``, ``text`` and, if there is one, ``lang``).
 
     ``base_failed``: under 50 words, or more than half of them in repeated three-word windows;
     ``kept``: within the ranges of :data:`RULES`.  Null and empty texts fail; repeated rows are
     judged alike."""
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measure(docs, "doc_id").select(
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    return measure(docs.select("doc_id", "text", lang.alias("lang")), "doc_id", "lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), (~base_failed & verdict()).alias("kept"), "n_stop_words", "n_lines")
+        base_failed.alias("base_failed"), (~base_failed & verdict(F.col("lang"))).alias("kept"), "n_stop_words", "n_lines")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
@@ -120,4 +127,5 @@ def keep_good(docs: DataFrame) -> DataFrame:
     Kept rows come out of an array of one row: a plain filter would be moved below the steps of
     :func:`measure` and repeat them all."""
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    return measure(packed, "row").select(F.inline(F.when(verdict(), F.array("row"))))
+    lang = F.col("row.lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    return measure(packed, "row").select(F.inline(F.when(verdict(lang), F.array("row"))))

@@ -65,8 +65,10 @@ def absolute(link: Column, page: Column) -> Column:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """``(url, target)`` of canonical links and redirects in the head of each page."""
+    head = F.regexp_replace(F.split("html", r"(?i)</head|<body", 2)[0], r"(?s)<!--.*?(?:-->|$)", "")
+    tag = r"""(?i)<(?:link|meta)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
     tags = pages.where("url is not null and html is not null").select(
-        "url", F.explode(F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))).alias("tag"))
+        "url", F.explode(F.regexp_extract_all(head, F.lit(tag), F.lit(0))).alias("tag"))
     canonical = F.when(F.lower(_attribute(F.col("tag"), "rel")) == "canonical", _attribute(F.col("tag"), "href"))
     redirect = F.when(F.lower(_attribute(F.col("tag"), "http-equiv")) == "refresh", F.regexp_extract(
         _attribute(F.col("tag"), "content"), r"(?i)url\s*=\s*['\"]?([^'\"]+)", 1))
