@@ -59,7 +59,8 @@ def solar_geometry(ts_utc: Column, latitude: Column, longitude: Column) -> dict[
     lat = latitude * DEG
     cos_z = F.sin(lat) * F.sin(decl) + F.cos(lat) * F.cos(decl) * F.cos(hour_angle)
     # least() and greatest() skip nulls, so an unknown place would pass for the sun overhead.
-    cos_z = F.when(cos_z.isNotNull(), F.greatest(F.least(cos_z, F.lit(1.0)), F.lit(-1.0)))
+    known = latitude.isNotNull() & longitude.isNotNull() & ts_utc.isNotNull()
+    cos_z = F.when(known, F.greatest(F.least(cos_z, F.lit(1.0)), F.lit(-1.0)))
     return {
         "cos_zenith": cos_z,
         "zenith_deg": F.degrees(F.acos(cos_z)),
