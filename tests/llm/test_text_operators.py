@@ -1,7 +1,6 @@
 """Operators that judge, encode and store texts, against direct computations on small made-up rows."""
 
 import io
-import os
 import re
 import zlib
 from collections import Counter
