@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from trackloss.operators import modelling, power, reports, timeseries
 
 at = lambda hour, minute=0, day=3: dt.datetime(2024, 6, day, hour, minute)
