@@ -71,18 +71,18 @@ def test_near_duplicates(docs, rows):
 def test_bitmaps_rule_out_unlike_sets_of_any_size_but_no_similar_ones():
     """Made-up shingle hashes: sets with the highest number of differences allowed, and sets with nothing in common."""
     rng = np.random.default_rng(1)
-    words = lambda sets: np.stack([np.frombuffer(near_duplicates.bitmap(s), np.uint64) for s in sets])
-    for n in (3, 100, 511, 513, 700, 1500, 9000, 60_000):
+    words = lambda s: np.frombuffer(near_duplicates.bitmap(s), np.uint64)[None]
+    for n in (3, 68, 100, 300, 511, 513, 600, 700, 1200, 1500, 9000, 60_000):
         sets = [rng.integers(0, 1 << 63, n * 8 // 7 + 1).astype(np.uint64) for _ in range(20)]
         pairs = [(s[: n], s[n // 7:][: n]) for s in sets] + [(s[: n], s[: n * 3 // 4]) for s in sets if n % 4 == 0]
         unlike = [(x[:n], y[:n]) for x, y in zip(sets, sets[1:])]
         for some, want in ((pairs, True), (unlike, False)):
             a, b = ([p[k] for p in some] for k in (0, 1))
             n_a, n_b = (np.array([len(s) for s in side]) for side in (a, b))
-            x, y = near_duplicates.halvings(n_a), near_duplicates.halvings(n_b)
-            bits = [np.bitwise_count(near_duplicates._part(p, i < j) ^ near_duplicates._part(q, j < i)).sum()
-                    for p, q, i, j in zip(words(a), words(b), x, y)]
-            assert (near_duplicates._may_link(n_a, n_b, np.maximum(x, y), np.array(bits)) == want).all(), n
+            x, y = near_duplicates.scales(n_a), near_duplicates.scales(n_b)
+            bits = [np.bitwise_count(near_duplicates.comparable(words(p), i, j) ^ near_duplicates.comparable(words(q), j, i)).sum()
+                    for p, q, i, j in zip(a, b, x.tolist(), y.tolist())]
+            assert (near_duplicates._may_link(n_a, n_b, near_duplicates.halvings(np.maximum(x, y)), np.array(bits)) == want).all(), n
 
 
 def test_repeated_passages(docs, rows):

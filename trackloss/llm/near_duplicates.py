@@ -7,15 +7,16 @@ others of its group is compared with the nearest of them, and in the last one al
 apart are compared.  Bitmaps of the sets tell how many differences there are at
 least and so rule out most pairs before their texts are fetched.  What remains is decided on the sets.
 
-A large set would fill a bitmap, so it is represented by its shingles from a part of the universe, halved
-until about ``SAMPLED`` are left.  Similar sets have about as small a share of differences there as in
-whole; the bound leaves room for eight standard deviations, which a similar pair exceeds with a chance of
+Bitmaps grow with their sets, so that few shingles hide each other.  The largest size holds ``SAMPLED``
+shingles; a larger set is represented by its shingles from a part of the universe, halved until about as
+many are left.  Similar sets have about as small a share of differences there as in whole; the bound leaves room for eight standard deviations, which a similar pair exceeds with a chance of
 less than one in a trillion.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,9 @@ from trackloss.llm.storage import stored, with_row_key, without_rows
 from trackloss.operators.joins import shuffled, small
 
 WORDS = 5
-BITMAP_BITS, SAMPLED = 1024, 512
+#: Bitmaps have 8 bits or more for each shingle; those of scale 0 hold up to 64, and each further scale twice as many.
+LEAST_BITS, MOST_BITS, SAMPLED = 512, 4096, 512
+FULL = 3
 COMMON, PROPOSED = 1 << 18, 1 << 15
 SIGNATURES_PER_BUCKET = 500_000
 BLOCK_ROWS = 128
@@ -44,19 +47,45 @@ def _key(values: np.ndarray) -> int:
     return int(mixed(np.array([values.sum(dtype=np.uint64) + np.uint64(len(values))]))[0].astype(np.int64))
 
 
-def halvings(n: np.ndarray) -> np.ndarray:
-    """How often the universe is halved for sets of ``n`` shingles."""
-    return np.ceil(np.log2(np.maximum(n, SAMPLED) / SAMPLED)).astype(np.int64)
+def scales(n: np.ndarray) -> np.ndarray:
+    """Scale of the bitmap for sets of ``n`` shingles; similar sets are at most one scale apart."""
+    first = SAMPLED >> FULL
+    return np.ceil(np.log2(np.maximum(n, first) / first)).astype(np.int64)
 
 
-def bitmap(values: np.ndarray, parts: int = 2) -> bytes:
-    """Bits that the values of a set switch on, packed; and the same for half the part of the universe, as
-    similar sets can differ by one halving."""
-    bits = np.zeros((parts, BITMAP_BITS), dtype=bool)
-    for k, level in enumerate(range(int(halvings(np.array(len(values)))), parts + int(halvings(np.array(len(values)))))):
-        own = values[values & np.uint64((1 << level) - 1) == 0]
-        bits[k, (own >> np.uint64(level) & np.uint64(BITMAP_BITS - 1)).astype(np.int64)] = True
-    return np.packbits(bits).tobytes()
+def halvings(scale: np.ndarray) -> np.ndarray:
+    """How often the universe is halved at a scale."""
+    return np.maximum(scale - FULL, 0)
+
+
+def bitmap(values: np.ndarray) -> bytes:
+    """Bits that the values of a set switch on, packed."""
+    scale = int(scales(np.array(len(values))))
+    level, size = max(scale - FULL, 0), min(LEAST_BITS << scale, MOST_BITS)
+    own = values[values & np.uint64((1 << level) - 1) == 0]
+    bits = np.zeros(size, dtype=bool)
+    bits[(own >> np.uint64(level) & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _even_bits(words: np.ndarray) -> np.ndarray:
+    """The bits at even places, moved together."""
+    words = words & np.uint64(0x5555555555555555)
+    for shift, mask in ((1, 0x3333333333333333), (2, 0x0F0F0F0F0F0F0F0F), (4, 0x00FF00FF00FF00FF), (8, 0x0000FFFF0000FFFF),
+                        (16, 0x00000000FFFFFFFF)):
+        words = (words | words >> np.uint64(shift)) & np.uint64(mask)
+    return np.ascontiguousarray(words.astype(np.uint32)).view(np.uint64)
+
+
+def comparable(words: np.ndarray, scale: int, other: int) -> np.ndarray:
+    """Bitmaps of ``scale``, a row each, in the form in which they compare with those of the scale ``other``.
+
+    The larger scale folds its bitmaps in half.  Where it also halves the universe, the shingles that
+    remain are at the even places of the smaller scale's bitmaps."""
+    if scale > other:
+        half = words.shape[1] // 2
+        return words[:, :half] | words[:, half:]
+    return _even_bits(words) if FULL <= scale < other else words
 
 
 def describe(docs: DataFrame) -> DataFrame:
@@ -149,12 +178,6 @@ def _may_link(n_a: np.ndarray, n_b: np.ndarray, level: np.ndarray, bits: np.ndar
     return (np.minimum(n_a, n_b) * WHOLE >= np.maximum(n_a, n_b) * PART) & (bits <= limit)
 
 
-def _part(words: np.ndarray, halved: bool) -> np.ndarray:
-    """The bitmap for a set's own part of the universe, or for half of it."""
-    size = BITMAP_BITS // 64
-    return words[..., size:] if halved else words[..., :size]
-
-
 def _words(bitmaps: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(bitmaps), dtype=np.uint64).reshape(len(bitmaps), -1)
 
@@ -168,12 +191,16 @@ def pairs_with_first(held: DataFrame, classes: DataFrame) -> DataFrame:
     def prune(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in parts:
             if len(p):
-                n_a, n_b, a, b = p["n_a"].to_numpy(), p["n_b"].to_numpy(), _words(p["bits_a"]), _words(p["bits_b"])
-                x, y = halvings(n_a), halvings(n_b)
-                a = np.where((x < y)[:, None], _part(a, True), _part(a, False))
-                b = np.where((y < x)[:, None], _part(b, True), _part(b, False))
-                bits = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-                yield p.loc[_may_link(n_a, n_b, np.maximum(x, y), bits), ["a", "b"]]
+                n_a, n_b = p["n_a"].to_numpy(), p["n_b"].to_numpy()
+                x, y = scales(n_a), scales(n_b)
+                keep = np.zeros(len(p), dtype=bool)
+                for own, other in {(i, j) for i, j in zip(x.tolist(), y.tolist()) if abs(i - j) < 2}:
+                    at = np.flatnonzero((x == own) & (y == other))
+                    a = comparable(_words(p["bits_a"].iloc[at]), own, other)
+                    b = comparable(_words(p["bits_b"].iloc[at]), other, own)
+                    bits = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+                    keep[at] = _may_link(n_a[at], n_b[at], halvings(max(own, other)), bits)
+                yield p.loc[keep, ["a", "b"]]
 
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(prune, "a long, b long")
 
@@ -192,26 +219,33 @@ def pairs_apart(held: DataFrame, classes: DataFrame, links: DataFrame, buckets:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("holders", kind="stable")
         group, key, part = (rows[c].to_numpy() for c in ("holders", "key", "component"))
-        n, words = rows["n"].to_numpy(), _words(rows["bitmap"])
-        level = halvings(n)
+        n = rows["n"].to_numpy()
+        scale, place, tables = scales(n), np.zeros(len(n), np.int64), {}
+        for one in np.unique(scale).tolist():
+            at = np.flatnonzero(scale == one)
+            place[at], tables[one] = np.arange(len(at)), _words(rows["bitmap"].iloc[at])
+        words = cache(lambda own, other: comparable(tables[own], own, other))
         ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
         found, begin = [np.zeros((2, 0), np.int64)], 0
         for end in ends.tolist():
             names, which, sizes = np.unique(part[begin:end], return_inverse=True, return_counts=True)
             apart = begin + np.flatnonzero(which != sizes.argmax())
-            for x_level in np.unique(level[apart]).tolist():
-                own_level = apart[level[apart] == x_level]
-                for y_level in (x_level - 1, x_level, x_level + 1):
-                    others = begin + np.flatnonzero(level[begin:end] == y_level)
-                    xs, ys = _part(words, x_level < y_level), _part(words, y_level < x_level)
-                    for k in range(0, len(own_level) if len(others) else 0, BLOCK_ROWS):
-                        own = own_level[k: k + BLOCK_ROWS, None]
-                        bits = np.zeros((len(own), len(others)), dtype=np.int64)
-                        for w in range(BITMAP_BITS // 64):
-                            bits += np.bitwise_count(xs[own, w] ^ ys[others, w])
-                        possible = _may_link(n[own], n[others], np.array(max(x_level, y_level)), bits) & (part[own] != part[others])
+            for x_scale in np.unique(scale[apart]).tolist():
+                outside = apart[scale[apart] == x_scale]
+                for y_scale in (x_scale - 1, x_scale, x_scale + 1):
+                    others = begin + np.flatnonzero(scale[begin:end] == y_scale)
+                    if not len(others):
+                        continue
+                    ys = words(y_scale, x_scale)[place[others]].T.copy()
+                    for k in range(0, len(outside), BLOCK_ROWS):
+                        own = outside[k: k + BLOCK_ROWS, None]
+                        xs = words(x_scale, y_scale)[place[own[:, 0]]]
+                        bits = np.zeros((len(own), len(others)), dtype=np.int16)
+                        for w in range(len(ys)):
+                            bits += np.bitwise_count(xs[:, w, None] ^ ys[w])
+                        possible = _may_link(n[own], n[others], halvings(max(x_scale, y_scale)), bits) & (part[own] != part[others])
                         if nearest:
-                            y = np.where(possible, bits, BITMAP_BITS + 1).argmin(axis=1)
+                            y = np.where(possible, bits, MOST_BITS + 1).argmin(axis=1)
                             x = np.flatnonzero(possible[np.arange(len(own)), y])
                             y = y[x]
                         else:
