@@ -123,6 +123,24 @@ def _common_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return values[order], np.log2(np.maximum(rows["n"].to_numpy(np.float64)[order], 1)).astype(np.int64)
 
 
+def holder_groups(marks: np.ndarray, keys: np.ndarray) -> pd.DataFrame:
+    """``holders`` and ``key`` of the keys that have a mark in common, once for marks with the same keys."""
+    order = np.lexsort((keys, marks))
+    marks, keys = marks[order], keys[order]
+    new = np.concatenate([[True], (marks[1:] != marks[:-1]) | (keys[1:] != keys[:-1])])[: len(marks)]
+    marks, keys = marks[new], keys[new]
+    begins = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]])[: len(marks)])
+    sizes = np.diff(np.append(begins, len(marks)))
+    sums = np.add.reduceat(mixed(keys.astype(np.uint64)), begins) if len(begins) else np.zeros(0, np.uint64)
+    holders = mixed(sums + sizes.astype(np.uint64)).astype(np.int64)
+    _, first = np.unique(holders, return_index=True)
+    first = first[sizes[first] > 1]
+    taken = np.zeros(len(begins), dtype=bool)
+    taken[first] = True
+    rows_taken = np.repeat(taken, sizes)
+    return pd.DataFrame({"holders": np.repeat(holders, sizes)[rows_taken], "key": keys[rows_taken]})
+
+
 def shared_signatures(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], buckets: int) -> DataFrame:
     """``(holders, key)``: the classes that hold a signature in common, a group for each distinct set of
     holders.  Signatures travel in packed arrays, a row per bucket and batch."""
@@ -153,19 +171,7 @@ def shared_signatures(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], bu
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         marks = np.frombuffer(b"".join(rows["marks"]), dtype=np.uint64)
         keys = np.frombuffer(b"".join(rows["keys"]), dtype=np.int64)
-        order = np.lexsort((keys, marks))
-        marks, keys = marks[order], keys[order]
-        new = np.concatenate([[True], (marks[1:] != marks[:-1]) | (keys[1:] != keys[:-1])])
-        marks, keys = marks[new], keys[new]
-        begins = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
-        sizes = np.diff(np.append(begins, len(marks)))
-        holders = mixed(np.add.reduceat(mixed(keys.astype(np.uint64)), begins) + sizes.astype(np.uint64)).astype(np.int64)
-        _, first = np.unique(holders, return_index=True)
-        first = first[sizes[first] > 1]
-        taken = np.zeros(len(begins), dtype=bool)
-        taken[first] = True
-        rows_taken = np.repeat(taken, sizes)
-        return pd.DataFrame({"holders": np.repeat(holders, sizes)[rows_taken], "key": keys[rows_taken]})
+        return holder_groups(marks, keys)
 
     packed = docs.select("text").mapInArrow(show, "bucket long, marks binary, keys binary")
     return packed.groupBy("bucket").applyInPandas(meet, "holders long, key long").distinct()

@@ -24,19 +24,19 @@ from pyspark.sql import functions as F
 
 from trackloss.llm.chunks import bounded_batches, text_buffers
 from trackloss.llm.contraction import components_of
-from trackloss.llm.near_duplicates import all_links, bitmap
+from trackloss.llm.near_duplicates import all_links, bitmap, holder_groups, pairs_with_first
 from trackloss.llm.shingles import mixed, window_hashes, word_hashes
 from trackloss.llm.storage import stored
 from trackloss.operators.joins import shuffled, small
 
 SHINGLE, PARAGRAPH, STRETCH = 5, 25, 26
 PART, WHOLE = 3, 4
-#: One hash a band: a pair with a similarity of 0.75 collides with a chance of 98 %, of 0.9 with 99.9 %.
-BANDS = 3
+#: A pair with a similarity of 0.75 shares a band with a chance of 98.7 %, one of 0.3 with 20 %.
+BANDS, HASHES = 8, 3
 ENTRIES_PER_BUCKET = 300_000
 
 WITHIN = np.arange(PARAGRAPH - SHINGLE + 1)
-FACTORS = np.random.default_rng(7).integers(1, 1 << 63, len(WITHIN) + BANDS, dtype=np.uint64) | np.uint64(1)
+FACTORS = np.random.default_rng(7).integers(1, 1 << 63, len(WITHIN) + BANDS * HASHES, dtype=np.uint64) | np.uint64(1)
 
 
 def anchors(hashes: np.ndarray) -> np.ndarray:
@@ -73,9 +73,11 @@ def _contents(shingles: np.ndarray) -> np.ndarray:
 
 def _bands(shingles: np.ndarray) -> np.ndarray:
     """MinHash bands of each paragraph, a row per band."""
-    if not len(shingles):
-        return np.zeros((BANDS, 0), np.uint64)
-    return np.stack([mixed((shingles * FACTORS[-1 - band]).min(axis=1) + np.uint64(band)) for band in range(BANDS)])
+    bands = np.zeros((BANDS, len(shingles)), np.uint64)
+    for k in range(BANDS * HASHES if len(shingles) else 0):
+        band = k // HASHES
+        bands[band] = mixed(bands[band] + (shingles * FACTORS[len(WITHIN) + k]).min(axis=1) + np.uint64(band))
+    return bands
 
 
 def _packed(entries: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -89,57 +91,63 @@ def _packed(entries: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBat
                                        pa.array([p.tobytes() for p in parts], pa.binary())], names=["bucket", "entries"])
 
 
+def occurrences(docs: DataFrame) -> DataFrame:
+    """Every paragraph: ``content``, ``doc_id``, ``begin`` and ``end``."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text"):
+            row, begin, end, shingles = paragraphs(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array(_contents(shingles)), batch.column("doc_id").take(pa.array(row)), pa.array(begin, pa.int64()),
+                                              pa.array(end, pa.int64())], names=["content", "doc_id", "begin", "end"])
+
+    return docs.select("doc_id", "text").mapInArrow(place, "content long, doc_id long, begin long, end long")
+
+
 def collisions(docs: DataFrame, buckets: int) -> DataFrame:
-    """Paragraphs whose band another document or another content shares: ``content``, ``doc_id``,
-    ``begin``, ``end`` and, of different contents in a band, the smallest one as ``other``."""
-    kind = np.dtype([("band", "<u8"), ("content", "<i8"), ("doc", "<i8"), ("begin", "<u4"), ("end", "<u4")])
+    """``(holders, key)``: the different contents that several documents have in a band, a group for each
+    distinct set of them.
+
+    Half of a band's hash chooses the bucket and the other half tells bands apart in it."""
+    kind = np.dtype([("band", "<u4"), ("doc", "<u4"), ("content", "<i8")])
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
-            row, begin, end, shingles = paragraphs(batch.column("text"))
-            entries = np.zeros((BANDS, len(row)), dtype=kind)
-            entries["content"], entries["begin"], entries["end"] = _contents(shingles), begin, end
-            entries["doc"] = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)[row]
-            entries["band"] = _bands(shingles)
-            yield _packed(entries.ravel(), entries["band"].ravel(), buckets)
+            row, _, _, shingles = paragraphs(batch.column("text"))
+            bands = _bands(shingles)
+            entries = np.zeros(bands.shape, dtype=kind)
+            entries["content"], entries["band"] = _contents(shingles), bands & np.uint64(0xFFFFFFFF)
+            entries["doc"] = (mixed(batch.column("doc_id").to_numpy().astype(np.uint64)) >> np.uint64(32))[row]
+            yield _packed(entries.ravel(), bands.ravel(), buckets)
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         e = np.frombuffer(b"".join(rows["entries"]), dtype=kind)
-        e = e[np.lexsort((e["content"], e["band"]))]
+        e = e[np.argsort(e["band"], kind="stable")]
         begins = np.flatnonzero(np.concatenate([[True], e["band"][1:] != e["band"][:-1]]))
-        sizes = np.diff(np.append(begins, len(e)))
-        lowest, highest = np.minimum.reduceat(e["doc"], begins), np.maximum.reduceat(e["doc"], begins)
-        several = np.repeat(lowest != highest, sizes)
-        other = np.repeat(e["content"][begins], sizes)
-        e, other = e[several], other[several]
-        return pd.DataFrame({"content": e["content"], "doc_id": e["doc"], "begin": e["begin"].astype(np.int64),
-                             "end": e["end"].astype(np.int64), "other": other})
+        several = np.minimum.reduceat(e["doc"], begins) != np.maximum.reduceat(e["doc"], begins)
+        e = e[np.repeat(several, np.diff(np.append(begins, len(e))))]
+        return holder_groups(e["band"], e["content"])
 
     packed = docs.select("doc_id", "text").mapInArrow(show, "bucket long, entries binary")
-    return packed.groupBy("bucket").applyInPandas(meet, "content long, doc_id long, begin long, end long, other long").distinct()
+    return packed.groupBy("bucket").applyInPandas(meet, "holders long, key long").distinct()
 
 
-def _sharing(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Which bands the contents of ``sets`` are in (``holders``, ``key``), and ``key``, ``n``, ``bitmap`` of each."""
+def _described(sets: DataFrame) -> DataFrame:
+    """``key``, ``n`` and ``bitmap`` of the contents in ``sets``."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64).reshape(-1, len(WITHIN))
-            distinct = [np.unique(s) for s in shingles]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("content"), pa.array([len(s) for s in distinct], pa.int64()), pa.array([bitmap(s) for s in distinct], pa.binary()),
-                pa.array(list(_bands(shingles).T.astype(np.int64)), pa.list_(pa.int64()))], names=["key", "n", "bitmap", "bands"])
+            distinct = [np.unique(np.frombuffer(s, np.uint64)) for s in batch.column("shingles").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("content"), pa.array([len(s) for s in distinct], pa.int64()),
+                                              pa.array([bitmap(s) for s in distinct], pa.binary())], names=["key", "n", "bitmap"])
 
-    described = stored(sets.mapInArrow(describe, "key long, n long, bitmap binary, bands array<long>"), "described")
-    return described.select(F.explode("bands").alias("holders"), "key"), described.select("key", "n", "bitmap")
+    return sets.mapInArrow(describe, "key long, n long, bitmap binary")
 
 
-def similar_contents(found: DataFrame, docs: DataFrame, buckets: int = 12) -> DataFrame:
+def similar_contents(places: DataFrame, docs: DataFrame, buckets: int = 12) -> DataFrame:
     """Links ``(a, b)`` between different contents of a band with a similarity of at least 3/4.
 
     They join all contents that such pairs join; pairs within a group that is joined already are left out."""
-    pairs = stored(found.where("content <> other").select(F.col("other").alias("a"), F.col("content").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    places = stored(found.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(shuffled(wanted), "content"), "places")
+    held = stored(collisions(docs, buckets), "collisions")
+    wanted = small(stored(held.select(F.col("key").alias("content")).distinct(), "wanted"))
+    sources = stored(places.join(wanted, "content", "left_semi").groupBy("content").agg(F.min("doc_id").alias("doc_id")), "sources")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
@@ -156,8 +164,8 @@ def similar_contents(found: DataFrame, docs: DataFrame, buckets: int = 12) -> Da
                 keep.append(WHOLE * both >= PART * (len(x) + len(y) - both))
             yield p.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
-    texts = docs.join(small(places.select("doc_id").distinct()), "doc_id", "left_semi").select("text")
-    sets = stored(texts.mapInArrow(collect, "content long, shingles binary").join(shuffled(places.select("content")), "content", "left_semi")
+    texts = docs.join(small(sources.select("doc_id").distinct()), "doc_id", "left_semi").select("text")
+    sets = stored(texts.mapInArrow(collect, "content long, shingles binary").join(wanted, "content", "left_semi")
                   .dropDuplicates(["content"]), "shingles")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -165,7 +173,8 @@ def similar_contents(found: DataFrame, docs: DataFrame, buckets: int = 12) -> Da
             .join(shuffled(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y"))), "b")
         return stored(both.select("a", "b", "x", "y").mapInPandas(decide, "a long, b long"), "similar")
 
-    return all_links(verified(pairs), *_sharing(sets), buckets, verified)
+    classes = stored(_described(sets), "described")
+    return all_links(verified(pairs_with_first(held, classes)), held, classes, buckets, verified)
 
 
 def _spans(group: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -231,7 +240,8 @@ def surroundings(seeds: DataFrame, docs: DataFrame, buckets: int) -> DataFrame:
                              "near": e["near"], "first_doc_id": first})
 
     own = stored(seeds.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end", "first_doc_id")).alias("seeds")), "seeds")
-    packed = docs.join(shuffled(own), "doc_id").select("doc_id", "text", "seeds").mapInArrow(show, "bucket long, entries binary")
+    sharing = docs.join(small(own.select("doc_id")), "doc_id", "left_semi")  # other texts need not travel
+    packed = sharing.join(shuffled(own), "doc_id").select("doc_id", "text", "seeds").mapInArrow(show, "bucket long, entries binary")
     return packed.groupBy("bucket").applyInPandas(meet, "doc_id long, begin long, end long, near long, first_doc_id long")
 
 
@@ -280,10 +290,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size * BANDS // (80 * ENTRIES_PER_BUCKET)) + 12  # about one paragraph in 80 bytes
-    found = stored(collisions(docs, buckets), "collisions")
-    members = stored(components_of(similar_contents(found, docs, buckets)), "passages")
-    placed = stored(found.select("content", "doc_id", "begin", "end").distinct()
-                    .join(shuffled(members.withColumnRenamed("node", "content")), "content", "left")
+    places = stored(occurrences(docs), "paragraphs")
+    members = stored(components_of(similar_contents(places, docs, buckets)), "passages")
+    placed = stored(places.join(small(members.withColumnRenamed("node", "content")), "content", "left")
                     .select(F.coalesce("component", "content").alias("passage_id"), "doc_id", "begin", "end"), "occurrences")
     first = placed.groupBy("passage_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")) \
         .where("first_doc_id <> last").drop("last")
