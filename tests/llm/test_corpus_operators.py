@@ -116,11 +116,11 @@ def test_shared_passages_are_found_and_cut_whole(spark):
     assert len({r.passage_id for r in found if r.first_doc_id < 2}) == 2
 
 
-def test_similar_paragraphs_of_a_band_are_joined(spark):
+def test_similar_paragraphs_are_joined(spark):
     """Made-up passages, 20 copies each with 6 of 120 words changed."""
     rng = random.Random(8)
     words, texts = [f"w{i}" for i in range(3000)], []
-    for _ in range(8):
+    for _ in range(12):
         base = rng.choices(words, k=120)
         for _ in range(20):
             text = list(base)
@@ -128,20 +128,17 @@ def test_similar_paragraphs_of_a_band_are_joined(spark):
                 text[at] = rng.choice(words)
             texts.append(" ".join(text))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = repeated_passages.collisions(docs, 12).cache()
-    links = repeated_passages.similar_contents(found, docs)
+    links = repeated_passages.similar_contents(repeated_passages.occurrences(docs), docs)
     part = {r.node: r.component for r in contraction.components_of(links).collect()}
     row, *_, shingles = repeated_passages.paragraphs(pa.array(texts))
     names = repeated_passages._contents(shingles).tolist()
     sets, home = dict(zip(names, map(set, shingles.tolist()))), {}
     for name, i in zip(names, row.tolist()):
         home.setdefault(name, set()).add(i)
-    factors = repeated_passages.FACTORS[-repeated_passages.BANDS:]
-    lowest = {c: {(k, min(s * int(f) % (1 << 64) for s in own)) for k, f in enumerate(factors)} for c, own in sets.items()}
-    similar = [(a, b) for a in sets for b in sets if a < b and len(home[a] | home[b]) > 1 and lowest[a] & lowest[b]
+    similar = [(a, b) for a in sets for b in sets if a < b and len(home[a] | home[b]) > 1
                and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
-    apart = [(a, b) for a, b in similar if part.get(a, a) != part.get(b, b)]
-    assert similar and not apart, f"{len(apart)} of {len(similar)} similar pairs are apart"
+    joined = [(a, b) for a, b in similar if part.get(a, a) == part.get(b, b)]
+    assert len(similar) > 100 and len(joined) >= 0.95 * len(similar), f"{len(joined)} of {len(similar)} similar pairs are joined"
 
 
 def test_filter_knows_all_its_keys():
