@@ -108,3 +108,18 @@ def test_daily_totals_stream_matches_brute_force(spark):
         gt, gnv, gni = got[k]
         assert (gnv, gni) == (nv, ni), k
         assert (gt is None and t is None) or abs(gt - t) < 1e-9, k
+
+
+def test_clean_table_has_a_partition_per_day_however_many_plants(spark):
+    from trackloss.sources import clean_table
+    run = tempfile.mkdtemp(prefix="run-")
+    rows = [(plant, *r[1:]) for plant in (1, 2, 3) for r in made_up_raw()]
+    raw = spark.createDataFrame(rows, RAW_SCHEMAS["irradiance_raw"])
+    late = D + dt.timedelta(days=2)
+    clean_table.store_state(spark, raw, f"{run}/clean", late)
+    clean_table.merge_increment(spark, raw.where("plant_id < 3"), f"{run}/clean", late)
+    clean_table.merge_increment(spark, raw.where("plant_id = 3"), f"{run}/clean", late)
+    got, want = clean_table.read_clean(spark, f"{run}/clean"), telemetry_ingest(raw)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    folders = [f for f in os.listdir(f"{run}/clean") if "=" in f]
+    assert len(folders) == want.selectExpr("date(ts)").distinct().count()

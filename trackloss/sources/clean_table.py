@@ -1,5 +1,7 @@
 """The clean telemetry table: one value per (plant, kind, column, timestamp) with its load time,
-stored partitioned by plant and day, and merged in place by upserts."""
+stored partitioned by day, and merged in place by upserts.
+
+All plants share a day's partition: the number of files grows with the calendar, not with the fleet."""
 
 from __future__ import annotations
 
@@ -22,13 +24,13 @@ def winners(raw: DataFrame) -> DataFrame:
 
 
 def upsert_clean(spark: SparkSession, new_winners: DataFrame, clean_dir: str) -> None:
-    """Merge per-key winners into the clean table, reading and replacing only the touched
-    (plant, day) partitions.  Idempotent: merging the same rows again changes nothing."""
+    """Merge per-key winners into the clean table, reading and replacing only the days they
+    touch.  Idempotent: merging the same rows again changes nothing."""
     new_winners = new_winners.withColumn("day", F.to_date("ts"))
     if path_exists(spark, clean_dir):
-        touched = new_winners.select("plant_id", "day").distinct()
+        touched = new_winners.select("day").distinct()
         current = (spark.read.parquet(clean_dir)
-                   .join(touched, ["plant_id", "day"], "left_semi")
+                   .join(F.broadcast(touched), "day", "left_semi")
                    .select(*CLEAN_COLUMNS, "day"))
         merged_input = current.unionByName(new_winners.select(*CLEAN_COLUMNS, "day"))
     else:
@@ -39,8 +41,8 @@ def upsert_clean(spark: SparkSession, new_winners: DataFrame, clean_dir: str) ->
     # Written to the checkpoint folder first, so the table's own files are not being read
     # while their partitions are replaced.
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("plant_id", "day").parquet(clean_dir))
+    (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(clean_dir))
 
 
 def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ Raw files land in a folder; a file-source stream picks them up in micro-batches.
    rewritten if the batch is replayed, so a restart never doubles rows);
 2. reduces the batch to one winner per key with the same rule as the batch job (latest
    ``loaded_at``, then greatest number);
-3. upserts the winners into the clean table, partitioned by plant and day: only the
-   partitions the batch touches are read, merged and replaced (dynamic partition overwrite).
+3. upserts the winners into the clean table, partitioned by day: only the partitions the
+   batch touches are read, merged and replaced (dynamic partition overwrite).
 
 Progress lives in the stream checkpoint; the merge is idempotent, so a batch replayed after a
 failure leaves the same table.  After all files have been processed the clean table equals
