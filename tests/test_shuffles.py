@@ -19,3 +19,10 @@ def plan(df):
 @pytest.mark.parametrize("step", [screening.screen_flags, classification.classify_by_shape, classification.peer_envelope])
 def test_readings_of_a_day_are_brought_together_once(spark, step):
     assert plan(step(spark.createDataFrame([], SPLIT))).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [jobs.screened_readings, jobs.sensor_calibration, jobs.outage_loss_validation])
+def test_days_without_readings_are_left_out(spark, small_dir, job):
+    Fleet.forget()
+    job(spark, small_dir)
+    assert "variants" not in vars(Fleet.shared(spark, small_dir))
