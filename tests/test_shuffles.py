@@ -26,3 +26,8 @@ def test_days_without_readings_are_left_out(spark, small_dir, job):
     Fleet.forget()
     job(spark, small_dir)
     assert "variants" not in vars(Fleet.shared(spark, small_dir))
+
+
+def test_power_is_summed_before_the_scenarios_are_put_together(spark, small_dir):
+    rollup = plan(jobs.plant_power_rollup(spark, small_dir))
+    assert rollup.index("Union") < rollup.index("Exchange")
