@@ -31,3 +31,12 @@ def test_days_without_readings_are_left_out(spark, small_dir, job):
 def test_power_is_summed_before_the_scenarios_are_put_together(spark, small_dir):
     rollup = plan(jobs.plant_power_rollup(spark, small_dir))
     assert rollup.index("Union") < rollup.index("Exchange")
+
+
+def test_clock_check_hands_flat_arrays_to_python(spark):
+    readings = spark.createDataFrame([], "plant_id long, kind string, ts timestamp_ntz, value double")
+    sky = spark.createDataFrame([], "plant_id long, ts timestamp_ntz, clearsky_ghi double")
+    node = sensors.clock_offsets(readings, sky)._jdf.queryExecution().analyzed()
+    while node.nodeName() != "MapInPandas":
+        node = node.children().head()
+    assert "struct<" not in node.children().head().schema().simpleString().removeprefix("struct<")
