@@ -40,3 +40,13 @@ def test_clock_check_hands_flat_arrays_to_python(spark):
     while node.nodeName() != "MapInPandas":
         node = node.children().head()
     assert "struct<" not in node.children().head().schema().simpleString().removeprefix("struct<")
+
+
+def test_wide_files_are_turned_into_rows_in_small_parts():
+    stamps = pa.array([f"2024-01-01 {i}" for i in range(900)])
+    table = pa.table([stamps] + [pa.array(["1"] * 900)] * 600, names=[str(i) for i in range(601)])
+    sink = pa.BufferOutputStream()
+    pq.write_table(table, sink)
+    file = pa.RecordBatch.from_pydict({"path": ["file"], "content": [sink.getvalue().to_pybytes()]})
+    parts = [b.num_rows for b in wide_exports._cells_of_files(iter([file]))]
+    assert sum(parts) == 900 * 600 and max(parts) <= 200_000

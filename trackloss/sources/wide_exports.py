@@ -22,7 +22,8 @@ from trackloss.functions.naming import sensor_name
 from trackloss.functions.numeric import on_ten_minute_grid, parse_reading
 
 WHOLE_BYTES = 256 << 20
-BATCH_ROWS = 20_000
+#: Cells that a task turns into rows at once, however many sensors a file has.
+BATCH_CELLS = 200_000
 
 CELLS = "path string, position int, timestamp string, reading string"
 
@@ -31,7 +32,8 @@ def _cells_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """One row per sensor column and line of each file (``path``, ``content``)."""
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
-            for lines in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches(BATCH_ROWS):
+            file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+            for lines in file.iter_batches(max(1, BATCH_CELLS // len(file.schema_arrow))):
                 stamps, sensors = lines.column(0).cast(pa.string()), lines.columns[1:]
                 if sensors:
                     rows = lines.num_rows
