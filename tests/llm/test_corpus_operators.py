@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+import tracemalloc
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +87,23 @@ def test_bitmaps_rule_out_unlike_sets_of_any_size_but_no_similar_ones():
             assert (near_duplicates._may_link(n_a, n_b, near_duplicates.halvings(np.maximum(x, y)), np.array(bits)) == want).all(), n
 
 
+def test_bands_of_many_texts_take_little_memory():
+    """12 MB of made-up words in one batch, of which a part is held at a time."""
+    rng = np.random.default_rng(3)
+    words = np.array([f"w{i:05d}" for i in range(50_000)])
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(600)), "text": [" ".join(rng.choice(words, 2900)) for _ in range(600)]})
+    table = MagicMock()
+    repeated_passages.collisions(table, 12)
+    show = table.select.return_value.mapInArrow.call_args.args[0]
+    tracemalloc.start()
+    try:
+        n_bytes = sum(packed.nbytes for packed in show(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_bytes > 10 << 20 and peak < 150 << 20, (n_bytes, peak)
+
+
 def test_repeated_passages(docs, rows):
     seen = {}
     for i, t, *_ in rows:

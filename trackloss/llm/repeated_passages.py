@@ -34,6 +34,8 @@ PART, WHOLE = 3, 4
 #: A pair with a similarity of 0.75 shares a band with a chance of 98.7 %, one of 0.3 with 20 %.
 BANDS, HASHES = 8, 3
 ENTRIES_PER_BUCKET = 300_000
+#: Text handled at once; its words, shingles and bands take some fifty times as much memory.
+TEXT_BYTES = 2 << 20
 
 WITHIN = np.arange(PARAGRAPH - SHINGLE + 1)
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, len(WITHIN) + BANDS * HASHES, dtype=np.uint64) | np.uint64(1)
@@ -94,7 +96,7 @@ def _packed(entries: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBat
 def occurrences(docs: DataFrame) -> DataFrame:
     """Every paragraph: ``content``, ``doc_id``, ``begin`` and ``end``."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text"):
+        for batch in bounded_batches(batches, "text", TEXT_BYTES):
             row, begin, end, shingles = paragraphs(batch.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array(_contents(shingles)), batch.column("doc_id").take(pa.array(row)), pa.array(begin, pa.int64()),
                                               pa.array(end, pa.int64())], names=["content", "doc_id", "begin", "end"])
@@ -110,7 +112,7 @@ def collisions(docs: DataFrame, buckets: int) -> DataFrame:
     kind = np.dtype([("band", "<u4"), ("doc", "<u4"), ("content", "<i8")])
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text"):
+        for batch in bounded_batches(batches, "text", TEXT_BYTES):
             row, _, _, shingles = paragraphs(batch.column("text"))
             bands = _bands(shingles)
             entries = np.zeros(bands.shape, dtype=kind)
@@ -150,7 +152,7 @@ def similar_contents(places: DataFrame, docs: DataFrame, buckets: int = 12) -> D
     sources = stored(places.join(wanted, "content", "left_semi").groupBy("content").agg(F.min("doc_id").alias("doc_id")), "sources")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text"):
+        for batch in bounded_batches(batches, "text", TEXT_BYTES):
             *_, shingles = paragraphs(batch.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array(_contents(shingles)), pa.array([s.tobytes() for s in shingles], pa.binary())],
                                              names=["content", "shingles"])
@@ -199,7 +201,7 @@ def surroundings(seeds: DataFrame, docs: DataFrame, buckets: int) -> DataFrame:
     kind = np.dtype([("key", "<u8"), ("doc", "<i8"), ("near", "<i8"), ("begin", "<u4"), ("end", "<u4")])
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text"):
+        for batch in bounded_batches(batches, "text", TEXT_BYTES):
             data, offsets = text_buffers(batch.column("text"))
             words, borders, starts = word_hashes(batch.column("text"))
             hashes, following = window_hashes(words, SHINGLE), np.append(starts, len(data))
