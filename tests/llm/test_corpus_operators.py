@@ -87,6 +87,12 @@ def test_bitmaps_rule_out_unlike_sets_of_any_size_but_no_similar_ones():
             assert (near_duplicates._may_link(n_a, n_b, near_duplicates.halvings(np.maximum(x, y)), np.array(bits)) == want).all(), n
 
 
+def test_halved_sets_are_ruled_out_by_the_spread_of_their_differences():
+    """Sets of 600 shingles may differ in 171; half of the universe holds 86 of these, and up to 157 by chance."""
+    n = np.array([600, 600])
+    assert near_duplicates._may_link(n, n, np.array([1, 1]), np.array([157, 165])).tolist() == [True, False]
+
+
 def test_bands_of_many_texts_take_little_memory():
     """12 MB of made-up words in one batch, of which a part is held at a time."""
     rng = np.random.default_rng(3)

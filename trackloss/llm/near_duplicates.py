@@ -37,6 +37,8 @@ LEAST_BITS, MOST_BITS, SAMPLED = 512, 4096, 512
 FULL = 3
 COMMON, PROPOSED = 1 << 18, 1 << 15
 SIGNATURES_PER_BUCKET = 500_000
+#: Holders compared in one task.  A pair with many signatures in common is found once per task, so few large ones are better.
+HOLDERS_PER_BUCKET = 30_000
 BLOCK_ROWS = 128
 
 Sets = Callable[[pa.Array], list[np.ndarray]]
@@ -180,7 +182,8 @@ def shared_signatures(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], bu
 def _may_link(n_a: np.ndarray, n_b: np.ndarray, level: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Whether sets can be similar whose bitmaps after ``level`` halvings differ in ``bits``."""
     expected = most_differences(n_a, n_b) / 2.0 ** level
-    limit = np.where(level > 0, expected + 8 * np.sqrt(expected) + 20, expected)
+    deviation = np.sqrt(expected * (1 - 0.5 ** level))  # of the differences that fall into the part that is left
+    limit = np.where(level > 0, expected + 8 * deviation + 20, expected)
     return (np.minimum(n_a, n_b) * WHOLE >= np.maximum(n_a, n_b) * PART) & (bits <= limit)
 
 
@@ -329,7 +332,7 @@ def _named_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     buckets = total // (2 * SIGNATURES_PER_BUCKET) + 1
     held = stored(shared_signatures(docs, _common_shingles(described), max(buckets, 12)), "holders")
 
-    links = all_links(verified(pairs_with_first(held, classes), classes, docs), held, classes, max(buckets, 12),
+    links = all_links(verified(pairs_with_first(held, classes), classes, docs), held, classes, max(held.count() // HOLDERS_PER_BUCKET, 12),
                       lambda pairs: verified(pairs, classes, docs))
     groups = stored(components_of(links), "groups")
     home = classes.join(shuffled(groups.withColumnRenamed("node", "key")), "key", "left") \
