@@ -13,6 +13,7 @@ import pytest
 from trackloss.llm import exact_dedup, fuse_filter, mixing, near_duplicates, repeated_passages, url_filter
 from trackloss.llm import contraction
 from trackloss.llm.components import connected_components
+from trackloss.llm.shingles import shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -93,6 +94,17 @@ def test_halved_sets_are_ruled_out_by_the_spread_of_their_differences():
     assert near_duplicates._may_link(n, n, np.array([1, 1]), np.array([157, 165])).tolist() == [True, False]
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    """Words are hashed a part of the texts at a time, and the sets are the same as those of each text alone."""
+    texts = pa.array([" ".join(f"w{i * k % 9973}" for k in range(3000)) for i in range(1, 201)] + ["", None, "a b"])
+    tracemalloc.start()
+    sets = shingle_sets(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * texts.nbytes
+    assert all(np.array_equal(s, shingle_sets(texts[i: i + 1])[0]) for i, s in enumerate(sets)) and len(sets) == len(texts)
+
+
 def test_bands_of_many_texts_take_little_memory():
     """12 MB of made-up words in one batch, of which a part is held at a time."""
     rng = np.random.default_rng(3)

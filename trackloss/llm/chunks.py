@@ -91,14 +91,20 @@ def gather(values: np.ndarray, borders: np.ndarray, rows: np.ndarray) -> tuple[n
     return values[at], np.concatenate([[0], ends]).astype(np.int64)
 
 
+def bounded_ranges(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
+    """First row and end of runs of about ``max_bytes`` of text each; one long text stays whole."""
+    _, offsets = text_buffers(texts)
+    begin = 0
+    while begin < len(texts):
+        end = int(np.searchsorted(offsets, offsets[begin] + max_bytes, side="right")) - 1
+        end = min(max(end, begin + 1), len(texts))
+        yield begin, end
+        begin = end
+
+
 def bounded_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20
                     ) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``max_bytes`` of text each; one long text stays whole."""
     for batch in batches:
-        _, offsets = text_buffers(batch.column(column))
-        begin = 0
-        while begin < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[begin] + max_bytes, side="right")) - 1
-            end = min(max(end, begin + 1), batch.num_rows)
+        for begin, end in bounded_ranges(batch.column(column), max_bytes):
             yield batch.slice(begin, end - begin)
-            begin = end

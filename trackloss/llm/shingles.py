@@ -8,10 +8,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from trackloss.llm.chunks import text_buffers
+from trackloss.llm.chunks import bounded_ranges, text_buffers
 
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
+#: Text whose words are hashed at once: that takes about fifty times its size in memory.
+HASHED_BYTES = 1 << 18
 
 
 def _byte_values() -> np.ndarray:
@@ -69,12 +71,13 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
     """Distinct shingle hashes of each text, ascending.
 
     A text of fewer words is one shingle as a whole; one without words has none."""
-    words, borders, _ = word_hashes(texts)
-    windows = window_hashes(words, size)
     sets = []
-    for begin, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
-        if end - begin >= size:
-            sets.append(np.unique(windows[begin: end - size + 1]))
-        else:
-            sets.append(window_hashes(words[begin:end], end - begin) if end > begin else np.zeros(0, np.uint64))
+    for first, last in bounded_ranges(texts, HASHED_BYTES):
+        words, borders, _ = word_hashes(texts[first:last])
+        windows = window_hashes(words, size)
+        for begin, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
+            if end - begin >= size:
+                sets.append(np.unique(windows[begin: end - size + 1]))
+            else:
+                sets.append(window_hashes(words[begin:end], end - begin) if end > begin else np.zeros(0, np.uint64))
     return sets
