@@ -71,6 +71,20 @@ def test_near_duplicates(docs, rows):
     assert got == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def test_classes_that_meet_in_many_groups_are_compared_once_and_only_with_those_they_meet(spark):
+    sets = {k: np.arange(k, k + 60, dtype=np.uint64) for k in range(1, 6)}  # all are similar
+    classes = spark.createDataFrame([(k, len(s), bytearray(near_duplicates.bitmap(s))) for k, s in sets.items()], "key long, n long, bitmap binary")
+    groups = [(1, 2, 3)] * 40 + [(1, 4)] * 20 + [(2, 5)]
+    held = spark.createDataFrame([(i, k) for i, g in enumerate(groups) for k in g], "holders long, key long")
+    placed = held.withColumn("component", held.key)
+    got = {(r.cell, r.key): len(r.groups) for r in near_duplicates.cells(placed, classes).collect()}
+    assert got == {(1, 1): 60, (1, 2): 40, (1, 3): 40, (1, 4): 20, (2, 2): 1, (2, 5): 1}
+    assert near_duplicates.cells(placed, classes).count() == len(got)
+    links = spark.createDataFrame([(1, 3)], "a long, b long")
+    pairs = near_duplicates.pairs_apart(held, classes, links, 2, nearest=False)
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2), (1, 4), (2, 3), (2, 5)]
+
+
 def test_bitmaps_rule_out_unlike_sets_of_any_size_but_no_similar_ones():
     """Made-up shingle hashes: sets with the highest number of differences allowed, and sets with nothing in common."""
     rng = np.random.default_rng(1)

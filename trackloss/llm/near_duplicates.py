@@ -37,7 +37,7 @@ LEAST_BITS, MOST_BITS, SAMPLED = 512, 4096, 512
 FULL = 3
 COMMON, PROPOSED = 1 << 18, 1 << 15
 SIGNATURES_PER_BUCKET = 500_000
-#: Holders compared in one task.  A pair with many signatures in common is found once per task, so few large ones are better.
+#: Holders compared in one task.
 HOLDERS_PER_BUCKET = 30_000
 BLOCK_ROWS = 128
 
@@ -214,31 +214,57 @@ def pairs_with_first(held: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(prune, "a long, b long")
 
 
+def shares_group(groups: np.ndarray, sizes: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A test which of some members are in a group with a given one.  ``groups`` lists the groups of all
+    members, one member after another, ``sizes`` how many each has; every member has one at least."""
+    names, groups = np.unique(groups, return_inverse=True)
+    ends, own = np.cumsum(sizes), np.zeros(len(names), dtype=bool)
+    begins = ends - sizes
+
+    def test(member: int, others: np.ndarray) -> np.ndarray:
+        own[:] = False
+        own[groups[begins[member]: ends[member]]] = True
+        n = sizes[others]
+        first = np.cumsum(n) - n
+        return np.logical_or.reduceat(own[groups[np.arange(n.sum()) + np.repeat(begins[others] - first, n)]], first)
+
+    return test
+
+
+def cells(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """The groups of ``placed`` (``holders``, ``key``, ``component``) that several components meet in, by cell:
+    those with the same smallest key.  Classes that are much alike meet in many groups; each is in a cell once,
+    with its bitmap and its ``groups``."""
+    several = placed.groupBy("holders").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("key").alias("cell")) \
+        .where("low <> high").select("holders", "cell")
+    return placed.join(shuffled(several), "holders").repartition("key").groupBy("key", "component", "cell") \
+        .agg(F.collect_list("holders").alias("groups")).join(shuffled(classes.select("key", "n", "bitmap")), "key")
+
+
 def pairs_apart(held: DataFrame, classes: DataFrame, links: DataFrame, buckets: int, nearest: bool) -> DataFrame:
     """Pairs ``(a, b)`` of holders that ``links`` leave in different components, where a link is possible.
 
-    Only members outside a group's largest component are compared with all others; with ``nearest``,
+    Only members outside the largest component of a cell are compared with all others; with ``nearest``,
     each of them gives only pairs with fewest differing bits, one for sets of about its size."""
     joined = shuffled(stored(components_of(links), "joined").withColumnRenamed("node", "key"))
     placed = stored(held.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key")), "placed")
-    several = placed.groupBy("holders").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low <> high").select("holders")
-    members = placed.join(shuffled(several), "holders").join(shuffled(classes.select("key", "n", "bitmap")), "key")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("holders", kind="stable")
-        group, key, part = (rows[c].to_numpy() for c in ("holders", "key", "component"))
+        rows = rows.sort_values("cell", kind="stable")
+        cell, key, part = (rows[c].to_numpy() for c in ("cell", "key", "component"))
         n = rows["n"].to_numpy()
         scale, place, tables = scales(n), np.zeros(len(n), np.int64), {}
         for one in np.unique(scale).tolist():
             at = np.flatnonzero(scale == one)
             place[at], tables[one] = np.arange(len(at)), _words(rows["bitmap"].iloc[at])
         words = cache(lambda own, other: comparable(tables[own], own, other))
-        ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
+        ends = np.append(np.flatnonzero(cell[1:] != cell[:-1]) + 1, len(cell))
         found, begin = [np.zeros((2, 0), np.int64)], 0
         for end in ends.tolist():
             names, which, sizes = np.unique(part[begin:end], return_inverse=True, return_counts=True)
             apart = begin + np.flatnonzero(which != sizes.argmax())
+            groups = rows["groups"].iloc[begin:end]
+            meets = shares_group(np.concatenate(groups.to_list()), groups.map(len).to_numpy()) if len(apart) else None
             for x_scale in np.unique(scale[apart]).tolist():
                 outside = apart[scale[apart] == x_scale]
                 for y_scale in (x_scale - 1, x_scale, x_scale + 1):
@@ -253,19 +279,18 @@ def pairs_apart(held: DataFrame, classes: DataFrame, links: DataFrame, buckets:
                         for w in range(len(ys)):
                             bits += np.bitwise_count(xs[:, w, None] ^ ys[w])
                         possible = _may_link(n[own], n[others], halvings(max(x_scale, y_scale)), bits) & (part[own] != part[others])
-                        if nearest:
-                            y = np.where(possible, bits, MOST_BITS + 1).argmin(axis=1)
-                            x = np.flatnonzero(possible[np.arange(len(own)), y])
-                            y = y[x]
-                        else:
-                            x, y = np.nonzero(possible)
-                        found.append(np.stack([key[own[x, 0]], key[others[y]]]))
+                        for x in np.flatnonzero(possible.any(axis=1)).tolist():
+                            y = np.flatnonzero(possible[x])
+                            y = y[meets(own[x, 0] - begin, others[y] - begin)]
+                            if nearest:
+                                y = y[np.argsort(bits[x, y], kind="stable")[:1]]
+                            found.append(np.stack([np.full(len(y), key[own[x, 0]]), key[others[y]]]))
             begin = end
         a, b = np.concatenate(found, axis=1)
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
         return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
-    return members.groupBy(F.pmod("holders", F.lit(buckets)).alias("bucket")).applyInPandas(compare, "a long, b long").distinct()
+    return cells(placed, classes).groupBy(F.pmod("cell", F.lit(buckets)).alias("bucket")).applyInPandas(compare, "a long, b long").distinct()
 
 
 def all_links(links: DataFrame, held: DataFrame, classes: DataFrame, buckets: int, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
